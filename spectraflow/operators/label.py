@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.grammars import TRAILING_NUMBER_PATTERN, parse_trailing_number
 from ..functions.numeric import format_fixed, label_value
-from ..functions.sweep import cv_potential, lv_potential
+from ..functions.sweep import with_cv_potential, with_lv_potential
 
 
 def _labelled(df: DataFrame, value, decimals: int, suffix: str) -> DataFrame:
@@ -25,21 +25,16 @@ def _labelled(df: DataFrame, value, decimals: int, suffix: str) -> DataFrame:
 def label_cv(spectra: DataFrame, cv_settings: DataFrame, third_leg: str = "mirror") -> DataFrame:
     """Label each spectrum with the cyclic-sweep potential at its start time,
     four decimals and `` V`` (for example ``0.2500 V``)."""
-    c = F.col
     joined = spectra.join(cv_settings.select("run_id", "t_eq", "e_begin", "e_vertex1", "e_vertex2",
                                              "scan_rate", "n_scans"), "run_id")
-    pot = cv_potential(c("spectrum_idx"), c("n_spectra"), c("e_begin"), c("e_vertex1"), c("e_vertex2"),
-                       c("scan_rate"), c("t_eq"), c("n_scans"), third_leg)
-    out = _labelled(joined.withColumn("potential", pot), F.col("potential"), 4, " V")
+    out = _labelled(with_cv_potential(joined, "potential", third_leg=third_leg), F.col("potential"), 4, " V")
     return out.drop("t_eq", "e_begin", "e_vertex1", "e_vertex2", "scan_rate", "n_scans", "potential")
 
 
 def label_lv(spectra: DataFrame, lv_settings: DataFrame) -> DataFrame:
     """Label each spectrum with the linear-sweep potential at its start time."""
-    c = F.col
     joined = spectra.join(lv_settings.select("run_id", "t_eq", "e_begin", "e_end", "scan_rate"), "run_id")
-    pot = lv_potential(c("spectrum_idx"), c("n_spectra"), c("e_begin"), c("e_end"), c("scan_rate"), c("t_eq"))
-    out = _labelled(joined.withColumn("potential", pot), F.col("potential"), 4, " V")
+    out = _labelled(with_lv_potential(joined, "potential"), F.col("potential"), 4, " V")
     return out.drop("t_eq", "e_begin", "e_end", "scan_rate", "potential")
 
 

@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.grammars import parse_first_number, parse_trailing_number
+from ..functions.grammars import TRAILING_NUMBER_PATTERN, parse_first_number, parse_trailing_number
+from ..functions.numeric import format_fixed, label_value
+from ..functions.sweep import with_cv_potential, with_lv_potential
 from ..operators import combine as C
 from ..operators import label as L
 from ..operators import settings as ST
 from ..operators.correct import reverse_intensities
-from ..operators.select import thin_linear
 from ..operators.summary import delivery_duplicates as _dups
 from ..operators.summary import run_catalog as _catalog
+from ..session import materialize
 from ..sinks import files as sinks
 from ..sources import instruments as I
 from ..sources.tables import load
@@ -71,13 +73,15 @@ def snap_values(spectra: DataFrame, runs: DataFrame, value_col: str = "axis_valu
     very many spectra never gathers its values in one place.  NULL bounds
     mean the smallest and largest value; reversed bounds swap.
     """
-    b = spectra.filter(F.col(value_col).isNotNull()).join(
-        runs.select("run_id", "crop_start", "crop_stop"), "run_id")
+    # No filter on the value column: a filter on a derived column would be
+    # pushed below its projections with every alias inlined.  min, max and
+    # min_by skip NULLs (min_by skips NULL ordering keys) instead.
+    b = spectra.join(runs.select("run_id", "crop_start", "crop_stop"), "run_id")
     v = F.col(value_col)
     agg = b.groupBy("run_id").agg(
         F.min(v).alias("_min"), F.max(v).alias("_max"),
-        F.min_by(v, F.struct(F.abs(v - F.col("crop_start")), v)).alias("_s"),
-        F.min_by(v, F.struct(F.abs(v - F.col("crop_stop")), v)).alias("_e"),
+        F.min_by(v, F.when(v.isNotNull(), F.struct(F.abs(v - F.col("crop_start")), v))).alias("_s"),
+        F.min_by(v, F.when(v.isNotNull(), F.struct(F.abs(v - F.col("crop_stop")), v))).alias("_e"),
         F.first("crop_start", ignorenulls=True).alias("crop_start"),
         F.first("crop_stop", ignorenulls=True).alias("crop_stop"))
     s = F.when(F.col("crop_start").isNull(), F.col("_min")).otherwise(F.col("_s"))
@@ -169,41 +173,63 @@ def process_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
       labels are the file times, shifted by ``ref_s`` when it is set.
     * other runs combine their files in natural name order; ``cv`` and
       ``lv`` runs are labelled with the potential of their current sweep
-      setting, the rest keep their file names.
-    * each run's background spectrum is subtracted, the series is thinned
-      by ``skip_every`` (when set and not negative) and cropped to
-      ``crop_start``/``crop_stop`` snapped to the run's axis values.
+      setting (file names stay when a run has none), the rest keep their
+      file names.
+    * each run's background spectrum (``background_idx``, default 0) is
+      subtracted, the series is thinned by ``skip_every`` (when set and not
+      negative) and cropped to ``crop_start``/``crop_stop`` snapped to the
+      run's axis values.
+
+    Returns one row per kept spectrum and bin: ``run_id, kind, spectrum_idx,
+    label, axis_value, source_file, row_key, wavenumber, intensity``.
     """
+    c = F.col
     runs = _runs(spark, tables_dir).withColumn("kind", F.lower(F.trim("kind")))
     files = load(spark, tables_dir, "spectrum_files")
     settings = _settings(spark, tables_dir)
-    time_runs = runs.filter(F.col("kind") == "time").select("run_id")
-    series = C.combine_series(files.join(time_runs, "run_id", "left_anti"))
-    timed = C.combine_time_resolved(files.join(time_runs, "run_id", "left_semi"))
-
-    kinds = runs.select("run_id", "kind")
-    s_spec = with_counts(series.spectra.select("run_id", "spectrum_idx", "label")).join(kinds, "run_id", "left")
-    cv = ST.latest(settings, "cv")
-    lv = ST.latest(settings, "lv")
-    cv_lab = L.label_cv(s_spec.filter(F.col("kind") == "cv"), cv)
-    lv_lab = L.label_lv(s_spec.filter(F.col("kind") == "lv"), lv)
-    labelled_runs = cv_lab.select("run_id").union(lv_lab.select("run_id")).distinct()
-    plain = s_spec.join(labelled_runs, "run_id", "left_anti").withColumn(
-        "axis_value", parse_first_number(F.col("label")))
-    t_spec = with_counts(timed.spectra.select("run_id", "spectrum_idx", "label")).join(kinds, "run_id", "left")
-    t_shift = L.shift_time_labels(t_spec, runs).drop("old_label")
-    t_plain = t_spec.join(runs.filter(F.col("ref_s").isNotNull()).select("run_id"), "run_id", "left_anti")
-    t_all = t_shift.unionByName(t_plain).withColumn("axis_value", parse_trailing_number(F.col("label")))
-    spectra = (cv_lab.unionByName(lv_lab).unionByName(plain).unionByName(t_all)
-               .select("run_id", "kind", "spectrum_idx", "n_spectra", "label", "axis_value"))
-
-    thinned = spectra.join(runs.select("run_id", "skip_every"), "run_id", "left")
-    keep_all = F.col("skip_every").isNull() | (F.col("skip_every") < 0)
-    thinned = thin_linear(thinned.filter(~keep_all), F.col("skip_every")).unionByName(thinned.filter(keep_all))
-    kept = crop_spectra(thinned.drop("skip_every"), runs)
-
-    points = series.points.select("run_id", "spectrum_idx", "source_file", "row_key", "wavenumber", "intensity") \
-        .unionByName(timed.points.select("run_id", "spectrum_idx", "source_file", "row_key", "wavenumber", "intensity"))
+    time_ids = runs.filter(c("kind") == "time").select("run_id")
+    series = C.combine_series(files.join(time_ids, "run_id", "left_anti"))
+    timed = C.combine_time_resolved(files.join(time_ids, "run_id", "left_semi"))
+    spectra = materialize(series.spectra.select("run_id", "spectrum_idx", "label").unionByName(
+        timed.spectra.select("run_id", "spectrum_idx", "label")))
+    cols = ["run_id", "spectrum_idx", "source_file", "row_key", "wavenumber", "intensity"]
+    points = materialize(series.points.select(*cols).unionByName(timed.points.select(*cols)))
+
+    cv = ST.latest(settings, "cv").select("run_id", *[c(x).alias("cv_" + x) for x in (
+        "t_eq", "e_begin", "e_vertex1", "e_vertex2", "scan_rate", "n_scans")])
+    lv = ST.latest(settings, "lv").select("run_id", *[c(x).alias("lv_" + x) for x in (
+        "t_eq", "e_begin", "e_end", "scan_rate")])
+    s = (with_counts(spectra)
+         .join(runs.select("run_id", "kind", "ref_s", "skip_every"), "run_id", "left")
+         .join(cv, "run_id", "left").join(lv, "run_id", "left"))
+    i, n = c("spectrum_idx"), c("n_spectra")
+    s = with_cv_potential(s, "_cv", e_begin="cv_e_begin", e_vertex1="cv_e_vertex1", e_vertex2="cv_e_vertex2",
+                          scan_rate="cv_scan_rate", t_eq="cv_t_eq", n_scans="cv_n_scans")
+    s = with_lv_potential(s, "_lv", e_begin="lv_e_begin", e_end="lv_e_end", scan_rate="lv_scan_rate",
+                          t_eq="lv_t_eq")
+    cv_v, lv_v = c("_cv"), c("_lv")
+    use_cv = (c("kind") == "cv") & c("cv_e_begin").isNotNull()
+    use_lv = (c("kind") == "lv") & c("lv_e_begin").isNotNull()
+    shift = (c("kind") == "time") & c("ref_s").isNotNull() & c("label").rlike(TRAILING_NUMBER_PATTERN)
+    # The raw value gets its own projection: the formatter reads it several
+    # times and must not inline the sweep arithmetic into each read.
+    s = s.withColumn("_v", F.when(use_cv, cv_v).when(use_lv, lv_v)
+                     .when(shift, parse_trailing_number(c("label")) - c("ref_s")))
+    number = (F.when(use_cv | use_lv, format_fixed(c("_v"), 4)).when(shift, format_fixed(c("_v"), 3)))
+    s = s.withColumn("_num", number)
+    label = (F.when(use_cv | use_lv, F.concat(c("_num"), F.lit(" V")))
+             .when(shift, F.concat(c("_num"), F.lit("s"))).otherwise(c("label")))
+    axis = (F.when(c("_num").isNotNull(), label_value(c("_num")))
+            .when(c("kind") == "time", parse_trailing_number(c("label")))
+            .otherwise(parse_first_number(c("label"))))
+    s = s.select("run_id", "kind", "spectrum_idx", "n_spectra", "skip_every",
+                 label.alias("label"), axis.alias("axis_value"))
+
+    skip = c("skip_every").cast("bigint")
+    keep = (skip.isNull() | (skip < 0) | (F.pmod(i, F.greatest(skip, F.lit(0)) + 1) == 0) | (i == n - 1))
+    thinned = s.filter(keep).drop("skip_every", "n_spectra")
+    kept = materialize(crop_spectra(thinned, runs))
+
     corrected = subtract_run_background(points, spectra, runs)
     out = corrected.join(kept.select("run_id", "spectrum_idx", "kind", "label", "axis_value"),
                          ["run_id", "spectrum_idx"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on.  ANSI mode stays on (the Spark default); the
 # expressions in ``functions`` guard their own divisions and casts.
@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     # that a few large series files cannot exhaust a worker.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.driver.memory": "12g",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -81,3 +82,18 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint when the session names a folder.
+
+    Long pipelines reuse their combined spectra several times; a checkpoint
+    in the shared ``spark.checkpoint.dir`` keeps the plan small and lets a
+    lost executor recover from storage instead of recomputing the combine.
+    Without a configured folder the DataFrame is returned unchanged.
+    """
+    try:
+        checkpoint_root(df.sparkSession)
+    except RuntimeError:
+        return df
+    return df.checkpoint(eager=True)
