@@ -120,19 +120,28 @@ def match_grid(stats: DataFrame, tol_pos: Column | None = None, tol_neg: Column
         F.max("spectrum_idx").cast("bigint").alias("last_idx"))
 
 
-def thin_cv(stats: DataFrame, cv_settings: DataFrame) -> DataFrame:
+def thin_cv(stats: DataFrame, cv_settings: DataFrame, step: float | None = None,
+            tol_pos: float | None = None, tol_neg: float | None = None) -> DataFrame:
     """Positions kept by CV-aware thinning: both ends plus the first and last
     match of the start potential, each vertex and each grid point.
 
-    Matrices with an unmatched label, fewer than two spectra or a zero step
-    are left out.  Returns ``matrix_id, spectrum_idx``.
+    The grid step and both tolerances default to the suggested step of each
+    matrix; explicit values apply to all matrices.  Matrices with an
+    unmatched label, fewer than two spectra or a zero step are left out.
+    Returns ``matrix_id, spectrum_idx``.
     """
     c = F.col
+    if step is not None:
+        if step <= 0:
+            raise ValueError("step must be positive")
+        stats = stats.withColumn("step", F.lit(float(step)))
+    tp = None if tol_pos is None else F.lit(float(tol_pos))
+    tn = None if tol_neg is None else F.lit(float(tol_neg))
     ok = stats.filter((c("n_values") == c("n_spectra")) & (c("n_spectra") >= 2) & (c("step") > 0))
     ok = ok.join(cv_settings.select("run_id").distinct(), "run_id", "left_semi")
     ends = ok.select("matrix_id", F.explode(F.array(F.lit(0).cast("bigint"), c("n_spectra") - 1)).alias("spectrum_idx"))
-    v = match_vertices(ok, cv_settings)
-    g = match_grid(ok)
+    v = match_vertices(ok, cv_settings, tp, tn)
+    g = match_grid(ok, tp, tn)
     picks = [ends]
     for m in (v, g):
         picks.append(m.select("matrix_id", F.explode(F.array("first_idx", "last_idx")).alias("spectrum_idx")))

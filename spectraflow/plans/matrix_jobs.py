@@ -359,3 +359,97 @@ def quarantine_ragged(spark: SparkSession, tables_dir: str, out_dir: str) -> Non
     """Write the ids of matrices with ragged lines to a quarantine table."""
     shape = matrix_shape_check(spark, tables_dir)
     sinks.write_parquet(shape.filter(F.col("ragged_lines") > 0), out_dir)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LABELS_CTE = r"""
+h AS (SELECT matrix_id, run_id,
+        regexp_extract_all(',' || regexp_replace(line, '\r+$', ''), ',("(?:[^"]|"")*"|[^,]*)', 1) AS f
+      FROM matrix_lines WHERE line_no = 0),
+u AS (SELECT matrix_id, run_id, f[1] AS axis_raw, len(f) - 1 AS n_spectra,
+        unnest(f[2:]) AS raw, generate_subscripts(f[2:], 1) - 1 AS spectrum_idx FROM h),
+lab AS (SELECT matrix_id, run_id, spectrum_idx, n_spectra,
+        CASE WHEN regexp_matches(raw, '^"((?:[^"]|"")*)"$')
+             THEN replace(regexp_extract(raw, '^"((?:[^"]|"")*)"$', 1), '""', '"') ELSE raw END AS label,
+        CASE WHEN regexp_matches(axis_raw, '^"((?:[^"]|"")*)"$')
+             THEN replace(regexp_extract(axis_raw, '^"((?:[^"]|"")*)"$', 1), '""', '"') ELSE axis_raw END AS axis_name
+      FROM u)
+"""
+
+MATRIX_LABELS_SQL = "WITH " + _LABELS_CTE + r"""
+SELECT matrix_id, run_id, spectrum_idx, label, axis_name FROM lab
+"""
+
+NUMBER_MATRIX_SPECTRA_SQL = "WITH " + _LABELS_CTE + r"""
+SELECT matrix_id, run_id, spectrum_idx, label, n_spectra FROM lab
+"""
+
+PARSE_POTENTIAL_LABELS_SQL = "WITH " + _LABELS_CTE + r"""
+SELECT matrix_id, spectrum_idx, label,
+  CASE WHEN regexp_matches(label, '[-+]?\d*\.\d+|\d+')
+       THEN TRY_CAST(regexp_extract(label, '[-+]?\d*\.\d+|\d+', 0) AS DOUBLE) END AS axis_value
+FROM lab
+"""
+
+PARSE_FIRST_LABELS_SQL = "WITH " + _LABELS_CTE + r"""
+SELECT matrix_id, spectrum_idx, label,
+  CASE WHEN regexp_matches(label, '([-+]?\d*\.?\d+)')
+       THEN TRY_CAST(regexp_extract(label, '([-+]?\d*\.?\d+)', 1) AS DOUBLE) END AS axis_value
+FROM lab
+"""
+
+PARSE_TRAILING_LABELS_SQL = "WITH " + _LABELS_CTE + r"""
+SELECT matrix_id, spectrum_idx, label,
+  CASE WHEN regexp_matches(label, '([-+]?\d*\.?\d+)\s*s?$')
+       THEN TRY_CAST(regexp_extract(label, '([-+]?\d*\.?\d+)\s*s?$', 1) AS DOUBLE) END AS axis_value
+FROM lab
+"""
+
+MATRIX_AXIS_EXTENT_SQL = "WITH " + _LABELS_CTE + r""",
+v AS (SELECT matrix_id, run_id,
+        CASE WHEN regexp_matches(label, '([-+]?\d*\.?\d+)')
+             THEN TRY_CAST(regexp_extract(label, '([-+]?\d*\.?\d+)', 1) AS DOUBLE) END AS x FROM lab),
+m AS (SELECT DISTINCT matrix_id, run_id FROM h)
+SELECT m.matrix_id, m.run_id, count(v.x) AS n_values, min(v.x) AS v_min, max(v.x) AS v_max
+FROM m LEFT JOIN v USING (matrix_id, run_id) GROUP BY m.matrix_id, m.run_id
+"""
+
+THIN_MATRICES_LINEAR_SQL = "WITH " + _LABELS_CTE + r"""
+SELECT lab.matrix_id, lab.spectrum_idx, lab.label FROM lab JOIN runs r USING (run_id)
+WHERE r.skip_every IS NOT NULL AND r.skip_every >= 0
+  AND (lab.spectrum_idx % (r.skip_every + 1) = 0 OR lab.spectrum_idx = lab.n_spectra - 1)
+"""
+
+RELABEL_TIME_MATRICES_SQL = "WITH " + _LABELS_CTE + r"""
+SELECT lab.matrix_id, lab.spectrum_idx,
+  printf('%.3f', (lab.spectrum_idx + 0.5::DOUBLE) * (r.total_s / lab.n_spectra)) || 's' AS label,
+  CAST(printf('%.3f', (lab.spectrum_idx + 0.5::DOUBLE) * (r.total_s / lab.n_spectra)) AS DOUBLE) AS axis_value
+FROM lab JOIN runs r USING (run_id) WHERE r.total_s > 0
+"""
+
+RELABEL_TIME_MATRICES_START_SQL = "WITH " + _LABELS_CTE + r"""
+SELECT lab.matrix_id, lab.spectrum_idx,
+  printf('%.2f', lab.spectrum_idx * (r.total_s / lab.n_spectra)) || 's' AS label,
+  CAST(printf('%.2f', lab.spectrum_idx * (r.total_s / lab.n_spectra)) AS DOUBLE) AS axis_value
+FROM lab JOIN runs r USING (run_id) WHERE r.total_s > 0
+"""
+
+BIN_WAVENUMBERS_SQL = r"""
+WITH x AS (SELECT matrix_id, line_no,
+             TRY_CAST(regexp_replace(split_part(line, ',', 1), '[\r ]+$', '') AS DOUBLE) AS wavenumber
+           FROM matrix_lines WHERE line_no >= 1),
+k AS (SELECT *, CAST(round((wavenumber - wavenumber % 0.1::DOUBLE) / 0.1::DOUBLE) AS BIGINT)
+                - CASE WHEN wavenumber % 0.1::DOUBLE < 0 THEN 1 ELSE 0 END AS bin_key
+      FROM x WHERE wavenumber IS NOT NULL AND isfinite(wavenumber))
+SELECT matrix_id, line_no, wavenumber, bin_key, bin_key / 10.0::DOUBLE AS bin_wavenumber FROM k
+"""
+
+BIN_WAVENUMBERS_DECIMAL_SQL = r"""
+WITH x AS (SELECT matrix_id, line_no,
+             TRY_CAST(regexp_replace(split_part(line, ',', 1), '[\r ]+$', '') AS DOUBLE) AS wavenumber
+           FROM matrix_lines WHERE line_no >= 1),
+k AS (SELECT *, CAST(floor(CAST(wavenumber AS DECIMAL(24,6)) * 10) AS BIGINT) AS bin_key
+      FROM x WHERE wavenumber IS NOT NULL AND isfinite(wavenumber))
+SELECT matrix_id, line_no, wavenumber, bin_key, bin_key / 10.0::DOUBLE AS bin_wavenumber FROM k
+"""

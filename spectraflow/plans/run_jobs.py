@@ -243,3 +243,58 @@ def write_processed_runs(spark: SparkSession, tables_dir: str, out_dir: str) ->
     labels = pts.select("run_id", "spectrum_idx", "label").distinct()
     sinks.write_lines(sinks.wide_lines(pts, labels, ["run_id"]), f"{out_dir}/matrices", ["run_id"])
     sinks.write_parquet(pts, f"{out_dir}/points", ["run_id"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SWEEP_SETTINGS_VALIDATION_SQL = r"""
+WITH s AS (SELECT DISTINCT * FROM sweep_settings),
+n AS (SELECT *, lower(trim(sweep)) AS sw FROM s)
+SELECT setting_id, run_id, sw AS sweep,
+  CASE WHEN sw = 'cv' THEN coalesce(t_eq IS NOT NULL AND e_begin IS NOT NULL AND e_vertex1 IS NOT NULL
+        AND e_vertex2 IS NOT NULL AND scan_rate IS NOT NULL AND n_scans IS NOT NULL AND scan_rate > 0
+        AND t_eq >= 0 AND n_scans >= 1 AND e_begin BETWEEN least(e_vertex1, e_vertex2) AND greatest(e_vertex1, e_vertex2)
+        AND NOT (e_begin = e_vertex1 AND e_vertex1 = e_vertex2), false)
+       WHEN sw = 'lv' THEN coalesce(t_eq IS NOT NULL AND e_begin IS NOT NULL AND e_end IS NOT NULL
+        AND scan_rate IS NOT NULL AND scan_rate > 0 AND t_eq >= 0 AND e_begin <> e_end, false)
+       ELSE false END AS is_valid
+FROM n
+"""
+
+CURRENT_SWEEP_SETTINGS_SQL = r"""
+WITH v AS (""" + SWEEP_SETTINGS_VALIDATION_SQL + r"""),
+s AS (SELECT DISTINCT x.*, lower(trim(x.sweep)) AS sw FROM sweep_settings x),
+j AS (SELECT s.* FROM s JOIN (SELECT DISTINCT setting_id, is_valid FROM v) v USING (setting_id)
+      WHERE v.is_valid AND s.sw IN ('cv', 'lv'))
+SELECT run_id, sw AS sweep, setting_id, entered_at, t_eq, e_begin, e_vertex1, e_vertex2, e_end, scan_rate, n_scans
+FROM j QUALIFY row_number() OVER (PARTITION BY run_id, sw ORDER BY entered_at DESC, setting_id DESC) = 1
+"""
+
+RUN_CATALOG_SQL = r"""
+SELECT r.run_id, lower(trim(r.kind)) AS kind,
+  coalesce(f.n_file_rows, 0) AS n_file_rows, coalesce(f.n_files, 0) AS n_files,
+  coalesce(f.n_current_csv, 0) AS n_current_csv, coalesce(m.n, 0) AS n_matrices,
+  coalesce(i.n, 0) AS n_instrument_files, f.last_upload
+FROM runs r
+LEFT JOIN (SELECT run_id, count(*) AS n_file_rows, count(DISTINCT file_id) AS n_files,
+             count(DISTINCT CASE WHEN lower(file_name) LIKE '%.csv' THEN file_name END) AS n_current_csv,
+             max(uploaded_at) AS last_upload FROM spectrum_files GROUP BY run_id) f USING (run_id)
+LEFT JOIN (SELECT run_id, count(*) AS n FROM matrices GROUP BY run_id) m USING (run_id)
+LEFT JOIN (SELECT run_id, count(*) AS n FROM instrument_files GROUP BY run_id) i USING (run_id)
+"""
+
+DELIVERY_DUPLICATES_SQL = r"""
+WITH f AS (SELECT run_id, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM spectrum_files x WHERE x.run_id = s.run_id)) AS repeated_file_rows
+           FROM spectrum_files s GROUP BY run_id),
+nm AS (SELECT run_id, count(*) AS reuploaded_names FROM (
+         SELECT run_id, file_name FROM spectrum_files GROUP BY run_id, file_name HAVING count(DISTINCT file_id) >= 2)
+       GROUP BY run_id),
+st AS (SELECT run_id, count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM sweep_settings x WHERE x.run_id = s.run_id)) AS repeated_setting_rows
+       FROM sweep_settings s GROUP BY run_id),
+k AS (SELECT run_id FROM spectrum_files UNION SELECT run_id FROM sweep_settings)
+SELECT k.run_id, coalesce(f.repeated_file_rows, 0) AS repeated_file_rows,
+  coalesce(nm.reuploaded_names, 0) AS reuploaded_names, coalesce(st.repeated_setting_rows, 0) AS repeated_setting_rows
+FROM k LEFT JOIN f USING (run_id) LEFT JOIN nm USING (run_id) LEFT JOIN st USING (run_id)
+WHERE coalesce(f.repeated_file_rows, 0) <> 0 OR coalesce(nm.reuploaded_names, 0) <> 0
+   OR coalesce(st.repeated_setting_rows, 0) <> 0
+"""

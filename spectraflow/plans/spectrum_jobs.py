@@ -222,3 +222,34 @@ def merge_current_files(spark: SparkSession, tables_dir: str, current_dir: str)
         ).select("run_id", "file_name", "w.file_id", "w.uploaded_at", "upload_ids", "first_uploaded_at")
         new = new.checkpoint(eager=True)
     sinks.replace_partitions(new.withColumn("n_uploads", F.size("upload_ids").cast("bigint")), current_dir, ["run_id"])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LATEST_SPECTRUM_UPLOADS_SQL = r"""
+WITH f AS (SELECT DISTINCT * FROM spectrum_files),
+w AS (SELECT run_id, file_name, file_id, uploaded_at FROM f
+      QUALIFY row_number() OVER (PARTITION BY run_id, file_name ORDER BY uploaded_at DESC, file_id DESC) = 1),
+a AS (SELECT run_id, file_name, count(DISTINCT file_id) AS n_uploads, min(uploaded_at) AS first_uploaded_at
+      FROM f GROUP BY run_id, file_name)
+SELECT w.run_id, w.file_name, w.file_id, w.uploaded_at, a.n_uploads, a.first_uploaded_at
+FROM w JOIN a USING (run_id, file_name)
+"""
+
+DETECT_FILE_HEADERS_SQL = r"""
+WITH f AS (SELECT DISTINCT file_id, run_id, file_name, content FROM spectrum_files),
+l AS (SELECT *, lower(replace(split_part(content, chr(10), 1), chr(13), '')) AS first FROM f)
+SELECT file_id, run_id, file_name,
+  coalesce(contains(first, 'wavenumbers') OR contains(first, 'cm^-1') OR contains(first, 'absorbance')
+           OR contains(first, 'a.u.'), false) AS has_header
+FROM l
+"""
+
+PARSE_FILE_TIMES_SQL = r"""
+WITH f AS (SELECT DISTINCT file_id, run_id, file_name FROM spectrum_files),
+s AS (SELECT *, regexp_replace(file_name, '\.[^.]*$', '') AS stem FROM f)
+SELECT file_id, run_id, file_name,
+  CASE WHEN regexp_matches(stem, 't\s*=\s*([\d.]+)')
+       THEN TRY_CAST(regexp_extract(stem, 't\s*=\s*([\d.]+)', 1) AS DOUBLE) END AS file_time
+FROM s
+"""
