@@ -51,7 +51,7 @@ def _replace(df: DataFrame, path: str, partition_cols: list[str]) -> None:
 
 
 def _source(spark: SparkSession, tables_dir: str, table: str, max_files: int | None) -> DataFrame:
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet").schema
+    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}*.parquet").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
