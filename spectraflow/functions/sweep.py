@@ -63,8 +63,10 @@ def lv_potential(i: Column, n: Column, e_begin: Column, e_end: Column,
 
 
 def start_inside(e_begin: Column, e_vertex1: Column, e_vertex2: Column) -> Column:
-    """Whether the start potential lies between the vertices, inclusive."""
-    return (e_begin >= F.least(e_vertex1, e_vertex2)) & (e_begin <= F.greatest(e_vertex1, e_vertex2))
+    """Whether the start potential lies between the vertices, inclusive; NULL
+    when any of the three is NULL (``least`` and ``greatest`` skip NULLs)."""
+    inside = (e_begin >= F.least(e_vertex1, e_vertex2)) & (e_begin <= F.greatest(e_vertex1, e_vertex2))
+    return F.when(e_begin.isNotNull() & e_vertex1.isNotNull() & e_vertex2.isNotNull(), inside)
 
 
 def cv_valid(t_eq: Column, e_begin: Column, e_vertex1: Column, e_vertex2: Column,

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from ..sources.spectrum_files import current_files, parsed_files
 from .align import align, file_bins, run_grids
 from .order import natural_order, time_order, with_file_time
@@ -48,7 +49,10 @@ def combine_series(files: DataFrame, mode: str = "float", on_duplicate: str = "e
     where a file has two points in one bin is left out and reported.
     """
     parsed = parsed_files(current_files(files))
-    binned = file_bins(parsed, mode, on_duplicate)
+    # Parse once: the compact per-file bins feed the grid, the numbering,
+    # the rejects and the alignment.
+    binned = materialize(file_bins(parsed, mode, on_duplicate).select(
+        "run_id", "file_id", "file_name", "bins", "has_conflict"))
     usable = binned.filter(F.size("bins") > 0)
     grids = run_grids(usable)
     rejects = _reject(binned.filter(F.col("bins").isNull()), "unreadable").unionByName(
@@ -96,9 +100,10 @@ def combine_time_resolved(files: DataFrame, mode: str = "float", on_duplicate: s
     decimals, no unit) and ``file_time``.  Files whose rounded times collide
     are all kept, ordered by raw time.
     """
-    tr = time_resolved_files(files)
+    tr = materialize(file_bins(time_resolved_files(files), mode, on_duplicate).select(
+        "run_id", "file_id", "file_name", "file_time", "label", "time_value", "reason", "bins", "has_conflict"))
     rejects = _reject(tr.filter(F.col("reason").isNotNull()), F.col("reason"))
-    kept = file_bins(tr.filter(F.col("reason").isNull()), mode, on_duplicate)
+    kept = tr.filter(F.col("reason").isNull())
     grids = run_grids(kept)
     if on_duplicate == "error":
         rejects = rejects.unionByName(_run_rejects(grids, kept, "shared bin in run"))

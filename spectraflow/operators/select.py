@@ -33,15 +33,23 @@ def value_stats(headers: DataFrame, parser=parse_potential) -> DataFrame:
     """Count, minimum, maximum and suggested step of the parsed label values.
 
     ``step = round((max - min) / (count - 1), 4)``; NULL when fewer than two
-    values.  In-row on the header, so no shuffle.
+    values.  In-row on the header, so no shuffle.  All statistics come from
+    one let-bound struct, so a filter that Catalyst pushes below this
+    projection still parses each label once.
     """
-    h = with_values(headers, parser)
-    present = F.filter(F.col("values"), lambda v: v.isNotNull())
-    h = (h.withColumn("n_values", F.size(present).cast("bigint"))
-         .withColumn("v_min", F.array_min(present))
-         .withColumn("v_max", F.array_max(present)))
-    raw = F.try_divide(F.col("v_max") - F.col("v_min"), (F.col("n_values") - 1).cast("double"))
-    return h.withColumn("step", F.when(F.col("n_values") >= 2, round_half_even(raw, 4)))
+    def from_values(vals):
+        def from_present(present):
+            n = F.size(present).cast("bigint")
+            lo, hi = F.array_min(present), F.array_max(present)
+            raw = F.try_divide(hi - lo, (n - 1).cast("double"))
+            return F.struct(vals.alias("values"), n.alias("n_values"), lo.alias("v_min"), hi.alias("v_max"),
+                            F.when(n >= 2, round_half_even(raw, 4)).alias("step"))
+        return let(F.filter(vals, lambda v: v.isNotNull()), from_present)
+
+    st = let(F.transform(F.col("labels"), parser), from_values)
+    h = headers.withColumn("_st", st)
+    return h.select(*[c for c in headers.columns], "_st.values", "_st.n_values", "_st.v_min", "_st.v_max",
+                    "_st.step")
 
 
 def thin_linear(spectra: DataFrame, skip: Column) -> DataFrame:

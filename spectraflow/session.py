@@ -92,8 +92,11 @@ def materialize(df: DataFrame) -> DataFrame:
     lost executor recover from storage instead of recomputing the combine.
     Without a configured folder the DataFrame is returned unchanged.
     """
+    spark = df.sparkSession
     try:
-        checkpoint_root(df.sparkSession)
+        root = checkpoint_root(spark)
     except RuntimeError:
         return df
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint(eager=True)
