@@ -20,6 +20,7 @@ from ..operators.correct import first_label_position, subtract_background_wide
 from ..operators.order import sort_labels
 from ..operators.ranking import rank_within
 from ..operators.summary import cv_step_summary as _cv_step, lv_step_summary as _lv_step, matrix_shape
+from ..session import materialize
 from ..sinks import files as sinks
 from ..sources import matrices as M
 from ..sources.tables import load
@@ -199,7 +200,9 @@ def thin_skip_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cv_stats(spark, tables_dir) -> DataFrame:
-    return S.value_stats(M.headers(_lines(spark, tables_dir)), parse_potential)
+    # One row per matrix; checkpointed so that the filters of the thinning
+    # and matching jobs are not pushed into the label parsing.
+    return materialize(S.value_stats(M.headers(_lines(spark, tables_dir)), parse_potential))
 
 
 def thin_matrices_cv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,27 +71,32 @@ def run_spectrum_file_ingest(spark: SparkSession, source_dir: str, state_dir: st
     """Merge uploaded spectrum files into ``state_dir`` (files, points, rejects).
 
     ``files`` keeps the current upload per (run, name) with its content;
-    ``points`` and ``rejects`` are re-derived for the touched (run, bucket)
-    partitions, so a re-upload replaces its name's points whenever it
-    arrives.  Resumable: call again with the same folders.
+    ``points`` and ``rejects`` are re-derived for the touched buckets of
+    (run, name), so a re-upload replaces its name's points whenever it
+    arrives.  Partitions are hash buckets, not runs, so their number stays
+    fixed however many runs there are.  Resumable: call again with the same
+    folders.
     """
     files_path, points_path, rejects_path = (f"{state_dir}/files", f"{state_dir}/points",
                                              f"{state_dir}/rejects")
 
+    def key():
+        return _bucket(F.struct("run_id", "file_name"))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.filter(SFILES.is_csv_name(F.col("file_name"))).withColumn("bucket", _bucket(F.col("file_name")))
-        touched = new.select("run_id", "bucket").distinct()
+        new = batch.filter(SFILES.is_csv_name(F.col("file_name"))).withColumn("bucket", key())
+        touched = new.select("bucket").distinct()
         old = _read_or_none(spark, files_path)
         rows = new if old is None else new.unionByName(
-            old.join(touched, ["run_id", "bucket"], "left_semi").select(*new.columns))
-        current = SFILES.current_files(rows.drop("bucket")).withColumn("bucket", _bucket(F.col("file_name")))
+            old.join(touched, "bucket", "left_semi").select(*new.columns))
+        current = SFILES.current_files(rows.drop("bucket")).withColumn("bucket", key())
         current = current.checkpoint(eager=True)
         parsed = SFILES.parsed_files(current)
-        pts = SFILES.file_points(parsed).withColumn("bucket", _bucket(F.col("file_name")))
-        rej = SFILES.file_rejects(parsed).withColumn("bucket", _bucket(F.col("file_name")))
-        _replace(current, files_path, ["run_id", "bucket"])
-        _replace(pts, points_path, ["run_id", "bucket"])
-        _replace(rej, rejects_path, ["run_id", "bucket"])
+        pts = SFILES.file_points(parsed).withColumn("bucket", key())
+        rej = SFILES.file_rejects(parsed).withColumn("bucket", key())
+        _replace(current, files_path, ["bucket"])
+        _replace(pts, points_path, ["bucket"])
+        _replace(rej, rejects_path, ["bucket"])
 
     _run(_source(spark, source_dir, "spectrum_files", max_files), handle, f"{state_dir}/_stream")
 
