@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import has_checkpoint_dir, materialize
+
 
 def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, rank_col: str = "rank",
                 num_partitions: int | None = None) -> DataFrame:
@@ -23,6 +25,13 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, rank_col
     deterministic and survives recomputation after a lost executor.
     """
     spark = df.sparkSession
+    if not has_checkpoint_dir(spark):
+        # Without a shared checkpoint folder the two reads of the numbered
+        # rows below could sample different range bounds (the sampling seed
+        # depends on the RDD), so fall back to an exact window.
+        w = Window.partitionBy(*group_cols).orderBy(
+            *[F.col(c) if isinstance(c, str) else c for c in order_cols])
+        return df.withColumn(rank_col, (F.row_number().over(w) - 1).cast("bigint"))
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in group_cols] + [F.col(c) if isinstance(c, str) else c for c in order_cols]
@@ -32,6 +41,10 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, rank_col
                .sortWithinPartitions(*key_names)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))
+    # Both the counts and the join read these numbered rows; a checkpoint
+    # makes them read the very same partitions even if the range exchange
+    # were planned twice.
+    ordered = materialize(ordered)
     counts = ordered.groupBy("_pid", *group_cols).agg(F.min("_mid").alias("_first"),
                                                       F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

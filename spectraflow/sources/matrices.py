@@ -98,8 +98,8 @@ def scan_matrix_files(spark: SparkSession, path: str, glob: str = "*.[cC][sS][vV
     Each file is read whole so that line numbers are exact; ``matrix_id`` is
     a hash of the path and ``run_id`` is NULL (callers may attach one).
     """
-    raw = (spark.read.option("wholetext", "true").option("pathGlobFilter", glob)
-           .text(path).select(F.col("value"), F.col("_metadata.file_path").alias("path")))
+    raw = (spark.read.option("pathGlobFilter", glob).text(path, wholetext=True)
+           .select(F.col("value"), F.col("_metadata.file_path").alias("path")))
     return raw.select(
         F.xxhash64("path").alias("matrix_id"), F.lit(None).cast("bigint").alias("run_id"), "path",
         F.posexplode(F.split(F.col("value"), "\n")).alias("line_no", "line"),
