@@ -456,3 +456,10 @@ k AS (SELECT *, CAST(floor(CAST(wavenumber AS DECIMAL(24,6)) * 10) AS BIGINT) AS
       FROM x WHERE wavenumber IS NOT NULL AND isfinite(wavenumber))
 SELECT matrix_id, line_no, wavenumber, bin_key, bin_key / 10.0::DOUBLE AS bin_wavenumber FROM k
 """
+
+
+def write_split_csvs(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write one two-column CSV per matrix spectrum, numbered from 1 within each
+    matrix (``matrix_id=<id>/spectrum=<k>/``); repeated labels give separate files."""
+    lines = split_matrices_to_csvs(spark, tables_dir).withColumn("spectrum", F.col("spectrum_idx") + 1)
+    sinks.write_lines(lines, out_dir, ["matrix_id", "spectrum"])

@@ -75,3 +75,17 @@ def test_points_rewritten_for_changed_runs(spark, tables_dir):
     SJ.replace_run_points(spark, later, f"{points}/points", cutoff=dt.datetime(2026, 5, 1, 12, 30))
     got = {(r.run_id, r.intensity) for r in spark.read.parquet(f"{points}/points").collect()}
     assert got == {(1, 9.0), (2, 2.0)}
+
+
+def test_split_matrix_csvs_read_back(spark, tables_dir):
+    text = "Wavenumber,a,a,b\n1000.2,1,,3\n1000.1,4,5,6\n"
+    folder = write_tables(spark, tables_dir, matrix_lines=matrix(7, 1, text))
+    out = f"{fresh()}/split"
+    MJ.write_split_csvs(spark, folder, out)
+    files = scan_spectrum_folder(spark, out, glob="*.txt", recursive=True)
+    number = files.select("file_id", F.regexp_extract("folder", r"spectrum=(\d+)", 1).cast("int").alias("k"))
+    pts = SFILES.file_points(SFILES.parsed_files(files)).join(number, "file_id")
+    got = sorted((r.k, r.wavenumber, r.intensity) for r in pts.collect())
+    # An empty cell is written as "1000.2," which the folder reader does not
+    # count as a point, so NULL cells do not come back.
+    assert got == [(1, 1000.1, 4.0), (1, 1000.2, 1.0), (2, 1000.1, 5.0), (3, 1000.1, 6.0), (3, 1000.2, 3.0)]
