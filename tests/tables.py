@@ -1,4 +1,8 @@
-"""Build small lab tables for tests, with the production schemas."""
+"""Build small lab tables for tests, with the production schemas.
+
+All rows built here (runs, file names, spectra, settings) are made up for
+the tests.
+"""
 
 import datetime as dt
 
