@@ -32,8 +32,7 @@ def spectrum_file_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``row_key`` is the line's 0-based number in the file.  A file's rows
     depend only on that file, so ingesting twice gives the same rows.
     """
-    parsed = SFILES.parsed_files(SFILES.current_files(_files(spark, tables_dir)))
-    return SFILES.file_points(parsed)
+    return SFILES.file_points_fast(SFILES.current_files(_files(spark, tables_dir)))
 
 
 def spectrum_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,8 +184,8 @@ def replace_run_points(spark: SparkSession, tables_dir: str, points_dir: str,
     """Re-ingest only runs with uploads after ``cutoff`` and replace their partitions."""
     files = _files(spark, tables_dir)
     runs = changed_runs(files, cutoff)
-    parsed = SFILES.parsed_files(SFILES.current_files(files.join(runs, "run_id", "left_semi")))
-    sinks.replace_partitions(SFILES.file_points(parsed), points_dir, ["run_id"])
+    current = SFILES.current_files(files.join(runs, "run_id", "left_semi"))
+    sinks.replace_partitions(SFILES.file_points_fast(current), points_dir, ["run_id"])
 
 
 def refresh_combined_output(spark: SparkSession, tables_dir: str, combined_dir: str,

@@ -116,3 +116,41 @@ def file_rejects(parsed: DataFrame) -> DataFrame:
     ).select("run_id", "file_id", "file_name", F.col("b.line_no").alias("line_no"),
              F.lit("not a point").alias("reason"), F.col("b.text").alias("line"))
     return file_level.unionByName(line_level)
+
+
+def line_rows(files: DataFrame, keywords=HEADER_KEYWORDS) -> DataFrame:
+    """Every non-blank line of every file as a row, classified with built-ins.
+
+    The header is found from the file text itself: the first non-blank line
+    follows the run of blank lines at the start, and its number is the count
+    of line feeds in that run.  The lines are then exploded and classified
+    by code-generated expressions (no lambdas), which is the fast path for
+    outputs that are one row per line anyway.
+    Columns: the file columns, ``line_no``, ``text``, ``is_header``, ``is_point``,
+    ``wavenumber``, ``intensity``.
+    """
+    content = F.col("content")
+    lead = F.regexp_extract(content, r"^((?:[ \r]*\n)*)", 1)
+    first = trim_line(F.substring_index(F.substring(content, F.length(lead) + 1, F.lit(1 << 30)), "\n", 1))
+    df = files.filter(content.isNotNull()).withColumn(
+        "_hdr_no", (F.length(lead) - F.length(F.replace(lead, F.lit("\n"), F.lit("")))).cast("bigint")
+    ).withColumn("_hdr", (first != F.lit("")) & has_header_keyword(first, keywords))
+    ex = df.select(*[c for c in files.columns if c != "content"], "_hdr_no", "_hdr",
+                   F.posexplode(F.split(content, "\n")).alias("line_no", "_raw"))
+    ex = ex.withColumn("text", trim_line(F.col("_raw"))).filter(F.col("text") != F.lit(""))
+    ex = ex.withColumn("is_header", F.col("_hdr") & (F.col("line_no") == F.col("_hdr_no")))
+    f0 = F.substring_index(F.col("text"), ",", 1)
+    rest = F.substring(F.col("text"), F.length(f0) + 2, F.lit(1 << 30))
+    two = (F.length(F.col("text")) - F.length(F.replace(F.col("text"), F.lit(","), F.lit("")))) == 1
+    ok = two & is_decimal_or_nan(f0) & is_decimal_or_nan(rest) & ~F.col("is_header")
+    return (ex.withColumn("is_point", ok)
+            .withColumn("wavenumber", F.when(ok, parse_decimal(f0)))
+            .withColumn("intensity", F.when(ok, parse_decimal(rest)))
+            .withColumn("line_no", F.col("line_no").cast("bigint"))
+            .drop("_raw", "_hdr", "_hdr_no"))
+
+
+def file_points_fast(files: DataFrame) -> DataFrame:
+    """Points of every file through :func:`line_rows`; same rows as :func:`file_points`."""
+    return line_rows(files).filter(F.col("is_point")).select(
+        "run_id", "file_id", "file_name", F.col("line_no").alias("row_key"), "wavenumber", "intensity")

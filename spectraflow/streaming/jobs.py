@@ -92,7 +92,7 @@ def run_spectrum_file_ingest(spark: SparkSession, source_dir: str, state_dir: st
         current = SFILES.current_files(rows.drop("bucket")).withColumn("bucket", key())
         current = current.checkpoint(eager=True)
         parsed = SFILES.parsed_files(current)
-        pts = SFILES.file_points(parsed).withColumn("bucket", key())
+        pts = SFILES.file_points_fast(current).withColumn("bucket", key())
         rej = SFILES.file_rejects(parsed).withColumn("bucket", key())
         _replace(current, files_path, ["bucket"])
         _replace(pts, points_path, ["bucket"])
