@@ -1,5 +1,5 @@
 """Numeric column expressions that must agree bit for bit with the labels and
-bins the desktop tools produce.
+bins that existing lab files carry.
 
 All functions take and return :class:`pyspark.sql.Column` objects and use
 only built-in expressions, so they stay inside whole-stage code generation.

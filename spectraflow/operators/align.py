@@ -1,7 +1,7 @@
 """Align the spectra of a run on a shared 0.1 cm-1 wavenumber grid.
 
-The desktop workflow chains one full outer join per file.  Here the join is
-replaced by set logic that never shuffles points:
+A chain of full outer joins, one per file, would align the files.  Here the
+join is replaced by set logic that never shuffles points:
 
 1. each file's points are binned and collapsed per bin inside its own row
    (array expressions, no shuffle);

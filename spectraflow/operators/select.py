@@ -220,7 +220,7 @@ def crop_by_value(snapped: DataFrame) -> DataFrame:
 
 
 def crop_by_position(snapped: DataFrame) -> DataFrame:
-    """Positions between the snapped ranks, as the desktop tool applies them."""
+    """Positions between the snapped ranks of the sorted values, applied to positions in file order."""
     c = F.col
     ex = snapped.select("matrix_id", "run_id", "lo_rank", "hi_rank",
                         F.posexplode("labels").alias("spectrum_idx", "label"))
