@@ -60,7 +60,9 @@ def combine_series(files: DataFrame, mode: str = "float", on_duplicate: str = "e
     if on_duplicate == "error":
         rejects = rejects.unionByName(_run_rejects(grids, usable, "shared bin in run"))
         grids = grids.filter(~F.col("run_has_conflict"))
-    spectra = natural_order(usable.select("run_id", "file_id", "file_name", "bins"))
+    # Rank the narrow keys only, then attach the ranks to the per-file bins.
+    ranks = natural_order(usable.select("run_id", "file_id", "file_name"))
+    spectra = usable.select("run_id", "file_id", "file_name", "bins").join(ranks, ["run_id", "file_id", "file_name"])
     points = align(spectra, grids).select(
         "run_id", "spectrum_idx", F.col("file_name").alias("source_file"), "file_id",
         "row_key", "wavenumber", "intensity")
@@ -108,8 +110,9 @@ def combine_time_resolved(files: DataFrame, mode: str = "float", on_duplicate: s
     if on_duplicate == "error":
         rejects = rejects.unionByName(_run_rejects(grids, kept, "shared bin in run"))
         grids = grids.filter(~F.col("run_has_conflict"))
-    spectra = time_order(kept.select("run_id", "file_id", "file_name", "file_time", "label",
-                                      "time_value", "bins"))
+    keys = ["run_id", "file_id", "file_name", "file_time", "label", "time_value"]
+    ranks = time_order(kept.select(*keys))
+    spectra = kept.select(*keys, "bins").join(ranks, keys)
     points = align(spectra, grids).select(
         "run_id", "spectrum_idx", "label", "file_time", F.col("file_name").alias("source_file"),
         "file_id", "row_key", "wavenumber", "intensity")

@@ -304,7 +304,8 @@ def cv_difference_spectra(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_matrices_to_csvs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of one two-column CSV per matrix spectrum (header, then data lines)."""
     wide = M.wide_rows(_lines(spark, tables_dir))
-    ranked = rank_within(wide.select("matrix_id", "line_no", "wavenumber", "cells"), ["matrix_id"], ["line_no"], "_r")
+    ranks = rank_within(wide.select("matrix_id", "line_no"), ["matrix_id"], ["line_no"], "_r")
+    ranked = wide.select("matrix_id", "line_no", "wavenumber", "cells").join(ranks, ["matrix_id", "line_no"])
     cells = ranked.select("matrix_id", (F.col("_r") + 1).cast("int").alias("line_no"), "wavenumber",
                           F.posexplode("cells").alias("spectrum_idx", "intensity"))
     body = cells.select("matrix_id", F.col("spectrum_idx").cast("bigint").alias("spectrum_idx"), "line_no",
