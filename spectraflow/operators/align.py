@@ -86,7 +86,8 @@ def file_bins(parsed: DataFrame, mode: str = "float", on_duplicate: str = "error
         raise ValueError(f"on_duplicate must be one of {ON_DUPLICATE}")
     df = parsed.withColumn("_groups", collapse_bins(binned_points(F.col("parsed.points"), mode)))
     value = "mean" if on_duplicate == "mean" else "first"
-    bins = F.transform("_groups", lambda g: F.struct(g["row_key"].alias("row_key"), g[value].alias("intensity")))
+    bins = F.when(F.col("parsed").isNotNull(), F.transform(
+        "_groups", lambda g: F.struct(g["row_key"].alias("row_key"), g[value].alias("intensity"))))
     conflict = F.exists("_groups", lambda g: g["n_points"] > 1)
     return df.withColumn("bins", bins).withColumn("has_conflict", conflict) \
         .drop("parsed", "content", "_groups")

@@ -112,6 +112,13 @@ def combine_spectrum_folders_decimal(spark: SparkSession, tables_dir: str) -> Da
     return _combined(spark, tables_dir, mode="decimal")[0].select(*COMBINED_COLUMNS)
 
 
+def combine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and runs the series combine leaves out: unreadable files, files
+    without points, and every file of a run where one file has two points in
+    a bin.  Columns: ``run_id, file_id, file_name, reason``."""
+    return _combined(spark, tables_dir).rejects
+
+
 def combine_time_resolved_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time-stamped files aligned, labelled with their time and ordered by it."""
     points = C.combine_time_resolved(_files(spark, tables_dir)).points

@@ -45,6 +45,8 @@ def test_combine_aligns_on_grid_in_natural_order(spark, folder_tables):
 
 def test_combine_leaves_out_runs_with_shared_bins(spark, folder_tables):
     assert SJ.combine_spectrum_folders(spark, folder_tables).filter("run_id = 2").count() == 0
+    rej = {(r.file_id, r.reason) for r in SJ.combine_rejects(spark, folder_tables).collect()}
+    assert rej == {(6, "shared bin in run"), (7, "shared bin in run"), (8, "unreadable"), (9, "no points")}
 
 
 def test_shared_bin_first_and_mean(spark, folder_tables):
