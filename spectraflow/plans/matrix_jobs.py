@@ -464,3 +464,12 @@ def write_split_csvs(spark: SparkSession, tables_dir: str, out_dir: str) -> None
     matrix (``matrix_id=<id>/spectrum=<k>/``); repeated labels give separate files."""
     lines = split_matrices_to_csvs(spark, tables_dir).withColumn("spectrum", F.col("spectrum_idx") + 1)
     sinks.write_lines(lines, out_dir, ["matrix_id", "spectrum"])
+
+
+def write_cv_difference(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write one labelled, corrected and thinned matrix per input matrix
+    (``matrix_id=<id>/``): kept spectra in acquisition order, data lines in
+    line order."""
+    pts = cv_difference_spectra(spark, tables_dir).withColumn("row_key", F.col("line_no"))
+    labels = pts.select("matrix_id", "spectrum_idx", "label").distinct()
+    sinks.write_lines(sinks.wide_lines(pts, labels, ["matrix_id"]), out_dir, ["matrix_id"])

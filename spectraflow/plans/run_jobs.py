@@ -138,8 +138,10 @@ def time_resolved_shift_crop(spark: SparkSession, tables_dir: str) -> DataFrame:
 def series_to_cv_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode series files, flip unless rapid-scan, label with CV potentials.
 
-    One row per spectrum and axis point with the CV label; files whose run
-    has no valid cyclic setting are left out.
+    One row per spectrum and axis point.  Files whose run has a valid
+    cyclic setting take its potentials as labels (``axis_value`` is the
+    potential); the others keep their ``Spectrum k`` labels with a NULL
+    ``axis_value``, so every decodable series file still yields its matrix.
     """
     runs = _runs(spark, tables_dir).select("run_id", "rapid_scan")
     spectra = I.spectra_rows(I.decode(load(spark, tables_dir, "instrument_files"), kinds=("srs",)))
@@ -147,9 +149,11 @@ def series_to_cv_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   ~F.coalesce(F.col("rapid_scan"), F.lit(False))).drop("rapid_scan")
     cv = ST.latest(_settings(spark, tables_dir), "cv")
     labelled = L.label_cv(flipped, cv)
-    pts = I.points(labelled.withColumnRenamed("label", "_l").withColumn("label", F.col("_l")))
-    lab = labelled.select("file_id", "spectrum_idx", "axis_value")
-    return pts.join(lab, ["file_id", "spectrum_idx"]).select(
+    plain = flipped.join(cv.select("run_id"), "run_id", "left_anti").withColumn(
+        "axis_value", F.lit(None).cast("double"))
+    both = labelled.unionByName(plain)
+    pts = I.points(both)
+    return pts.join(both.select("file_id", "spectrum_idx", "axis_value"), ["file_id", "spectrum_idx"]).select(
         "file_id", "run_id", "spectrum_idx", "label", "axis_value", "row_key", "wavenumber", "intensity")
 
 
@@ -298,3 +302,43 @@ FROM k LEFT JOIN f USING (run_id) LEFT JOIN nm USING (run_id) LEFT JOIN st USING
 WHERE coalesce(f.repeated_file_rows, 0) <> 0 OR coalesce(nm.reuploaded_names, 0) <> 0
    OR coalesce(st.repeated_setting_rows, 0) <> 0
 """
+
+
+# ---------------------------------------------------------------- settings and series writers
+
+SETTINGS_BUCKETS = 16
+
+
+def merge_current_settings(spark: SparkSession, tables_dir: str, settings_dir: str) -> None:
+    """Merge the current valid settings into a table keyed by run and sweep.
+
+    Stored rows and new entries are merged with the same latest-valid rule,
+    so older entries are replaced and replays change nothing.  The table is
+    partitioned by a hash bucket of the run; only touched buckets are
+    rewritten, after a checkpoint because they are read from the same folder.
+    """
+    bucket = F.pmod(F.xxhash64("run_id"), F.lit(SETTINGS_BUCKETS)).cast("int")
+    new = ST.current(_settings(spark, tables_dir)).withColumn("bucket", bucket)
+    try:
+        old = spark.read.parquet(settings_dir).select(*new.columns)
+    except Exception:
+        old = None
+    if old is not None:
+        touched = old.join(new.select("bucket").distinct(), "bucket", "left_semi")
+        new = ST.latest(touched.unionByName(new).drop("bucket")).select(*ST.SETTING_COLUMNS) \
+            .withColumn("bucket", bucket).checkpoint(eager=True)
+    sinks.replace_partitions(new, settings_dir, ["bucket"])
+
+
+def quarantine_invalid_settings(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write every invalid setting entry, as entered, with its ``setting_id``."""
+    flags = ST.validate(_settings(spark, tables_dir)).filter(~F.col("is_valid")).select("setting_id")
+    bad = _settings(spark, tables_dir).dropDuplicates(["setting_id"]).join(flags, "setting_id", "left_semi")
+    sinks.write_parquet(bad, out_dir)
+
+
+def write_series_cv_matrices(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write :func:`series_to_cv_matrix` as one wide CSV per series file (``file_id=<id>/``)."""
+    pts = series_to_cv_matrix(spark, tables_dir)
+    labels = pts.select("file_id", "spectrum_idx", "label").distinct()
+    sinks.write_lines(sinks.wide_lines(pts, labels, ["file_id"]), out_dir, ["file_id"])

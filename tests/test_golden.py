@@ -224,3 +224,20 @@ def test_rejects_and_exports(spark, instrument_tables):
     assert [[float(x) for x in ln.split(",")] for ln in lines[1:]] == [[1002, 1, 4], [1001, 2, 5], [1000, 3, 6]]
     csv = [r.line for r in IJ.export_spectrum_csvs(spark, instrument_tables).orderBy("line_no").collect()]
     assert "wavenumbers" in csv[0].lower() and len(csv) == 4
+
+
+def test_series_labelled_with_cv_potentials(spark, tables_dir):
+    from spectraflow.plans import run_jobs as RJ
+    from tables import ts
+
+    files = [(1, 1, "/lab/cv.srs", encode([1001, 1000], [[1, 2], [3, 4], [5, 6], [7, 8]]), None),
+             (2, 2, "/lab/plain.srs", encode([1001, 1000], [[1, 2]]), None)]
+    runs = [run_row(1, rapid_scan=False), run_row(2, rapid_scan=True)]
+    settings = [(1, 1, ts(0), "cv", 0.0, 0.0, 1.0, 0.0, None, 0.5, 1)]
+    folder = write_tables(spark, tables_dir, instrument_files=files, runs=runs, sweep_settings=settings)
+    rows = RJ.series_to_cv_matrix(spark, folder).orderBy("file_id", "spectrum_idx", "row_key").collect()
+    cv = [(r.label, r.row_key, r.intensity) for r in rows if r.file_id == 1]
+    assert [x[0] for x in cv[::2]] == ["0.0000 V", "0.5000 V", "1.0000 V", "0.5000 V"]
+    assert [x[2] for x in cv[:2]] == [2.0, 1.0]  # flipped: not a rapid scan
+    plain = [(r.label, r.axis_value, r.intensity) for r in rows if r.file_id == 2]
+    assert plain == [("Spectrum 1", None, 1.0), ("Spectrum 1", None, 2.0)]

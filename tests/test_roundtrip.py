@@ -89,3 +89,28 @@ def test_split_matrix_csvs_read_back(spark, tables_dir):
     # An empty cell is written as "1000.2," which the folder reader does not
     # count as a point, so NULL cells do not come back.
     assert got == [(1, 1000.1, 4.0), (1, 1000.2, 1.0), (2, 1000.1, 5.0), (3, 1000.1, 6.0), (3, 1000.2, 3.0)]
+
+
+def test_settings_merge_and_quarantine(spark, sf001):
+    from spectraflow.plans import run_jobs as RJ
+
+    target = f"{fresh()}/settings"
+    RJ.merge_current_settings(spark, sf001, target)
+    RJ.merge_current_settings(spark, sf001, target)  # a replay changes nothing
+    cols = ["run_id", "sweep", "setting_id"]
+    got = spark.read.parquet(target).select(*cols).collect()
+    want = RJ.current_sweep_settings(spark, sf001).select(*cols).collect()
+    assert rows_of(got, cols) == rows_of(want, cols)
+    bad = f"{fresh()}/bad"
+    RJ.quarantine_invalid_settings(spark, sf001, bad)
+    invalid = {r.setting_id for r in RJ.sweep_settings_validation(spark, sf001).collect() if not r.is_valid}
+    assert {r.setting_id for r in spark.read.parquet(bad).collect()} == invalid
+
+
+def test_cv_difference_matrices_read_back(spark, sf001):
+    out = f"{fresh()}/cvdiff"
+    MJ.write_cv_difference(spark, sf001, out)
+    back = M.matrix_points(M.scan_matrix_files(spark, out, glob="*.txt"))
+    got = back.select("label", "wavenumber", "intensity").collect()
+    want = MJ.cv_difference_spectra(spark, sf001).select("label", "wavenumber", "intensity").collect()
+    assert rows_of(got, ["label", "wavenumber", "intensity"]) == rows_of(want, ["label", "wavenumber", "intensity"])
