@@ -61,8 +61,9 @@ def wide_lines(points: DataFrame, labels: DataFrame, group_cols: list[str], axis
         *group_cols, "row_key",
         F.concat(number_text(F.col("wavenumber")), F.lit(","),
                  F.array_join(F.transform("_c", lambda x: number_text(x["intensity"])), ",", "")).alias("line"))
-    body = rank_within(body, group_cols, ["row_key"], "line_no")
-    body = body.select(*group_cols, (F.col("line_no") + 1).alias("line_no"), "line")
+    ranks = rank_within(body.select(*group_cols, "row_key"), group_cols, ["row_key"], "line_no")
+    body = body.join(ranks, [*group_cols, "row_key"]).select(
+        *group_cols, (F.col("line_no") + 1).alias("line_no"), "line")
     return head.unionByName(body)
 
 
