@@ -408,3 +408,21 @@ def test_instrument_decode(spark, data_root, scale):
     got = IJ.convert_series_files(spark, folder)
     assert rows_of(got.collect(), got.columns) == rows_of(srs, got.columns)
     assert {r.file_id for r in IJ.instrument_file_rejects(spark, folder).collect()} == bad
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_matrix_shape(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    lines = table(folder, "matrix_lines")
+    want = {}
+    for mid, g in lines.groupby("matrix_id"):
+        rec = dict(zip(g.line_no, g.line))
+        labels = next(csv.reader([rec[0].rstrip("\r")]))[1:]
+        data = [rec[k].rstrip("\r") for k in sorted(rec) if k >= 1 and rec[k].rstrip("\r") != ""]
+        want[mid] = (len(labels), len(data), sum(1 for ln in data if len(ln.split(",")) != len(labels) + 1),
+                     sum(1 for ln in data for c in ln.split(",")[1:] if c == "" or c.lower() == "nan"),
+                     sum(1 for i, lab in enumerate(labels) if lab in labels[:i]),
+                     any(v.endswith("\r") for v in rec.values()))
+    got = {r.matrix_id: (r.n_labels, r.n_data_lines, r.ragged_lines, r.empty_cells, r.repeated_labels, r.has_crlf)
+           for r in MJ.matrix_shape_check(spark, folder).collect()}
+    assert got == want
