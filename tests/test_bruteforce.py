@@ -426,3 +426,21 @@ def test_matrix_shape(spark, data_root, scale):
     got = {r.matrix_id: (r.n_labels, r.n_data_lines, r.ragged_lines, r.empty_cells, r.repeated_labels, r.has_crlf)
            for r in MJ.matrix_shape_check(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_time_and_natural_file_order(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    cur = current_files(table(folder, "spectrum_files"))
+    timed, natural = [], []
+    for run_id, g in cur.groupby("run_id"):
+        files = [(r.file_id, r.file_name, file_time(r.file_name)) for r in g.itertuples()]
+        keep = [f for f in files if "static" not in f[1].lower() and f[2] is not None]
+        keep.sort(key=lambda f: (float(f"{f[2]:.2f}"), f[2], f[1]))
+        timed += [dict(run_id=run_id, file_id=f[0], file_name=f[1], file_time=f[2], label=f"{f[2]:.2f}",
+                       spectrum_idx=i) for i, f in enumerate(keep)]
+        files.sort(key=lambda f: natural_key(f[1]))
+        natural += [dict(run_id=run_id, file_id=f[0], file_name=f[1], spectrum_idx=i) for i, f in enumerate(files)]
+    for job, want in ((SJ.time_file_order, timed), (SJ.natural_file_order, natural)):
+        got = job(spark, folder)
+        assert rows_of(got.collect(), got.columns) == rows_of(want, got.columns), job.__name__
