@@ -18,6 +18,8 @@ import numpy as np
 # White space as the vocabularies' split patterns see it: Python's \s without
 # the four information separators.
 CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# Letters or digits followed by common punctuation, which no vocabulary merges either.
+PUNCTUATED = re.compile(r"([^\S\x1c-\x1f]*[^\W_]+)([.,;:!?]+)")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -50,12 +52,18 @@ class ChunkEncoder:
             pass
         if len(known) + len(chunks) > self._max:
             known.clear()
-        encode = self._library.encode
         for chunk in chunks:
             if chunk not in known:
-                known[chunk] = np.array(encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+                punctuated = PUNCTUATED.fullmatch(chunk)
+                known[chunk] = b"".join(map(self._chunk, punctuated.groups() if punctuated else (chunk,)))
         return b"".join(map(known.__getitem__, chunks))
 
+    def _chunk(self, chunk: str) -> bytes:
+        ids = self._known.get(chunk)
+        if ids is None:
+            ids = self._known[chunk] = np.array(self._library.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        return ids
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> ChunkEncoder:

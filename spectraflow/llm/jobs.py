@@ -7,7 +7,18 @@ from pyspark.sql import functions as F
 
 from ..session import job_folder
 from ..sources.tables import load
-from . import bpe, exact_duplicates, packing, quality_classifier, quality_rules, token_files, toxicity
+from . import (
+    bpe,
+    exact_duplicates,
+    language_model,
+    near_duplicates,
+    packing,
+    page_text,
+    quality_classifier,
+    quality_rules,
+    token_files,
+    toxicity,
+)
 from .encoding import vocabulary_path
 from .labelled import fold
 from .storage import Workspace
@@ -64,7 +75,29 @@ def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by rules whose cutoffs hold on all labelled documents."""
     docs, labels = load(spark, tables_dir, "documents"), load(spark, tables_dir, "labels")
-    measured = Workspace(spark, "quality-rules").store(quality_rules.measure(docs.select("doc_id", "text")), "counts")
+    measured = Workspace(spark, "quality-rules").store(
+        quality_rules.measure(docs).select("doc_id", "m"), "counts")
     judged = quality_rules.judge(measured, quality_rules.choose_cutoffs(measured, labels))
     return judged.select("doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
                          "base_failed", "kept")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    text = page_text.extract_text(load(spark, tables_dir, "pages"))
+    return text.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document, learned without the held-out tenth."""
+    docs = load(spark, tables_dir, "documents")
+    scored = language_model.score_documents(docs, fold(F.col("doc_id"), 10) != 0)
+    return scored.select("doc_id", (fold(F.col("doc_id"), 10) == 0).alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share 85 in 100 of their three-word shingles."""
+    groups = near_duplicates.group_near_duplicates(load(spark, tables_dir, "documents"), shingle_words=3, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id",
+                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -54,7 +54,7 @@ def _repeated_words(hashes: Column) -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Replace ``text`` by a struct ``m`` of counts over the whole text; a null text has no words.
+    """Add a struct ``m`` of counts over the whole text; a null text has no words.
 
     Words are runs of characters other than ASCII white space.
     """
@@ -67,7 +67,7 @@ def measure(docs: DataFrame) -> DataFrame:
         let(F.transform(w, lambda x: F.xxhash64(x)), _repeated_words).cast("bigint").alias("n_repeat_words")))
     by_line = let(lines, lambda x: F.struct(F.size(x).cast("bigint").alias("n_lines"), (
         F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines")))
-    others = [c for c in docs.columns if c not in ("text", "m", "words", "lines")]
+    others = [c for c in docs.columns if c not in ("m", "words", "lines")]
     return (docs.select(*others, counts.alias("words"), by_line.alias("lines"), kept(SPACE).alias("word_chars"),
                         kept(r"[^#*$%&|<>]+").alias("n_symbols"), kept(r"[^\p{Lu}]+").alias("n_capitals"))
             .select(*others, F.struct("words.n_words", "word_chars", "n_symbols", "n_capitals", "lines.n_lines",
