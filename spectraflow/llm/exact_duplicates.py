@@ -4,9 +4,8 @@ Texts are compared after white-space runs have become single spaces.  Arriving
 rows are streamed into a state kept on disk: per digest, the row that stays
 (smallest id), where its content lies, and how many rows have come.  The state
 is checkpointed, so later deliveries of documents could continue from it.
-Equal digests are only hits: the full text of each hit is compared with the
-content of the row that stays, and texts that differ in spite of equal digests
-are grouped by their full text instead.
+Equal digests are only hits: the full texts of a digest are compared, and
+texts that differ in spite of equal digests are grouped by their full text.
 """
 
 from __future__ import annotations
@@ -16,7 +15,12 @@ from pyspark.sql import functions as F
 
 from .storage import Workspace
 
-DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, without space reserved ahead in each of many small partitions.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 OWN_COLUMNS = ("_row", "_digest", "_order")
 
 
@@ -34,16 +38,17 @@ def update_state(spark: SparkSession, arrivals: str, schema: str, checkpoint: st
 
     One row per digest: ``_digest``, ``keeper`` (order, row) and ``n`` rows.
     """
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key)
-    spark.conf.set(key, DISK_STATE)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         seen = spark.readStream.schema(schema).parquet(arrivals).groupBy("_digest").agg(
             F.min(F.struct("_order", "_row")).alias("keeper"), F.count("*").alias("n"))
         (seen.writeStream.outputMode("update").format("noop").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     state = spark.read.format("statestore").load(checkpoint)
     aggregates = state.schema["value"].dataType.names
     return state.select(F.col("key")["_digest"].alias("_digest"), F.col("value")[aggregates[0]].alias("keeper"),
@@ -69,12 +74,11 @@ def group_exact_duplicates(docs: DataFrame, digest=sha256) -> DataFrame:
     state = work.store(update_state(spark, f"{work.root}/001-content", f"_row bigint, _digest string, _order {order}",
                                     work.path("state")), "groups")
 
-    hits = state.filter("n > 1").select("_digest", F.col("keeper._row").alias("keeper_row"))
-    texts = content.select("_row", "_digest", text.alias("content"))
-    kept_texts = texts.join(hits, F.col("_row") == F.col("keeper_row"), "left_semi").select(
-        "_digest", F.col("content").alias("kept_content"))
-    differ = work.store(texts.join(kept_texts, "_digest").filter(F.col("content") != F.col("kept_content"))
-                        .select("_digest").distinct(), "differ")
+    # The smallest and the largest text of a digest are the same bytes only if all its texts are.
+    hits = state.filter("n > 1").select("_digest")
+    texts = content.select("_digest", text.alias("content")).join(hits, "_digest", "left_semi")
+    differ = work.store(texts.groupBy("_digest").agg(F.min("content").alias("first"), F.max("content").alias("last"))
+                        .filter("first != last").select("_digest"), "differ")
 
     groups = state.select("_digest", F.lit(None).cast("string").alias("content"), "keeper", "n")
     grouped = content.join(groups.drop("content"), "_digest")
