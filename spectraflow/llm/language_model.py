@@ -30,7 +30,7 @@ CLASSES = 32
 CLASS_SIZE = 32
 HIDDEN = 24
 WINDOW = 48
-LISTED_WORDS = 60_000
+LISTED_WORDS = 120_000
 TRAINING_DOCS = 3_000
 
 
@@ -212,11 +212,11 @@ def score_documents(docs: DataFrame, training: Column, max_docs: int = TRAINING_
     frequent = counts.orderBy(F.desc("c"), "word").limit(listed).toPandas()
     frequent = frequent.sort_values("word", key=lambda w: w != END, kind="stable")  # the end mark is entry 0
     other = CLASSES * CLASS_SIZE - 1
-    entries = {w: i for i, w in enumerate(frequent["word"][:other])}
-    model = _fit(docs.filter(training), entries, max_docs)
-    logs = dict(zip(frequent["word"], np.log10(frequent["c"].to_numpy() + SMOOTHING).tolist()))
+    place = {w: i for i, w in enumerate(frequent["word"])}  # the first ``other`` places are the model's entries
+    model = _fit(docs.filter(training), {w: i for w, i in place.items() if i < other}, max_docs)
+    logs = np.log10(frequent["c"].to_numpy("f8") + SMOOTHING)
     # Words outside of the vocabulary, an unseen one included, share the probability of "other".
-    n_other, v_other = n - int(frequent["c"][:other].sum()), v - len(entries)
+    n_other, v_other = n - int(frequent["c"][:other].sum()), v - min(len(place), other)
     share, whole = (np.log10(x + SMOOTHING * (y + 1)) for x, y in ((n_other, v_other), (n, v)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,11 +226,12 @@ def score_documents(docs: DataFrame, training: Column, max_docs: int = TRAINING_
                 docs, rows = [], []
                 for text in part.column("text"):
                     words = tokens(text.as_py())
-                    known = [logs.get(w) for w in words]
-                    rare = [w for w, x in zip(words, known) if x is None]
-                    docs.append(np.fromiter((entries.get(w, other) for w in words), "i8", len(words)))
-                    inside = sum(logs[w] for w in words if w in entries)
-                    rows.append((len(words), sum(x for x in known if x is not None), inside, rare))
+                    places = [place.get(w, -1) for w in words]
+                    rare = [w for w, i in zip(words, places) if i < 0]
+                    at_place = np.array(places, "i8")
+                    inside = (at_place >= 0) & (at_place < other)
+                    docs.append(np.where(inside, at_place, other))
+                    rows.append((len(words), logs[at_place[at_place >= 0]].sum(), logs[at_place[inside]].sum(), rare))
                 size, listed_sum, inside, rare = zip(*rows)
                 outside = np.array([(d == other).sum() for d in docs])
                 gated = model.score(docs) / np.log(10) - outside * share - np.array(inside)
