@@ -39,7 +39,10 @@ FIELD_BITS = 4
 SET_BYTES = 5  # of each shingle hash that confirmation compares
 CHUNK = 4_096
 # Partners that a document may test in each turn; the last turn has no limit.
-PARTNERS = (1, 4, 32, None)
+PARTNERS = (1, 1, 4, 32, None)
+# The first turn joins most copies through the buckets of these bands alone, so
+# a large group isn't spanned anew in the buckets of all other bands.
+FIRST_BANDS = 2
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, HASHES, dtype="u8") * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -170,10 +173,10 @@ def _nodes(docs: DataFrame) -> DataFrame:
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """``key``, ``node`` and ``signature`` of all buckets with two or more documents, each set of documents once."""
-    keyed = classes.select(F.explode("bands").alias("key"), "node")
-    sizes = keyed.groupBy("key").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("who"))
-    distinct = sizes.filter("n > 1").groupBy("n", "who").agg(F.min("key").alias("key"))
+    """``key``, ``band``, ``node`` and ``signature`` of all buckets with two or more documents, each set of documents once."""
+    keyed = classes.select(F.posexplode("bands").alias("band", "key"), "node")
+    sizes = keyed.groupBy("band", "key").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("who"))
+    distinct = sizes.filter("n > 1").groupBy("n", "who").agg(F.min(F.struct("band", "key"))["key"].alias("key"))
     return keyed.join(distinct.select("key"), "key").join(classes.select("node", "signature"), "node")
 
 
@@ -280,17 +283,19 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     groups = members.withColumn("group", F.col("node"))
     tested: DataFrame | None = None
     for turn in range(len(PARTNERS)):
-        pairs = _candidates(buckets, groups, least, turn)
+        pairs = _candidates(buckets if turn else buckets.filter(F.col("band") < FIRST_BANDS), groups, least, turn)
         if tested is not None:
             pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
         new = work.store(_confirm(pairs, sets, percent), "tested")
-        if new.isEmpty():
+        if turn and new.isEmpty():
             break
         tested = new if tested is None else tested.unionByName(new)
-        links = tested.filter("linked").select("a", "b")
-        found = connected_components(links, work)
-        groups = members.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("group"))
-        groups = work.store(groups, "groups")
+        links = (new.filter("linked").join(groups.select(F.col("node").alias("a"), F.col("group").alias("one")), "a")
+                 .join(groups.select(F.col("node").alias("b"), F.col("group").alias("two")), "b")
+                 .select(F.col("one").alias("a"), F.col("two").alias("b")))
+        found = connected_components(links, work).select(F.col("node").alias("group"), "component")
+        groups = work.store(groups.join(found, "group", "left").select(
+            "node", F.coalesce("component", "group").alias("group")), "groups")
     named = classes.join(groups, "node", "left").select(
         "digest", "doc_id", F.coalesce("group", "node").alias("group"))
     smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
