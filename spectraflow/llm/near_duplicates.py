@@ -8,15 +8,17 @@ similarity of two documents is estimated by counting equal signature fields and
 correcting for fields that agree by chance.  Pairs near or above the threshold
 are confirmed on the full sets.
 
-Buckets never expand into all their pairs: the first turn tests a spanning
-tree of the most similar pairs, and later turns look only at buckets whose
-documents are still in different groups.  The last turn tests every remaining
-pair that the estimate admits, so no link within a bucket is lost.
+Buckets never expand into all their pairs.  First a spanning tree of each
+bucket's most similar pairs is confirmed, which joins most copies.  Buckets
+whose documents are still in different groups then receive the full sets, and
+every pair across groups that the estimate admits is confirmed in place, so no
+link within a bucket is lost and only links leave it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -38,9 +40,7 @@ BANDS = HASHES // ROWS
 FIELD_BITS = 4
 SET_BYTES = 5  # of each shingle hash that confirmation compares
 CHUNK = 4_096
-# Partners that a document may test in each turn; the last turn has no limit.
-PARTNERS = (1, 1, 4, 32, None)
-# The first turn joins most copies through the buckets of these bands alone, so
+# The spanning trees join most copies through the buckets of these bands alone, so
 # a large group isn't spanned anew in the buckets of all other bands.
 FIRST_BANDS = 2
 
@@ -113,37 +113,56 @@ def similarity(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return (equal - chance) / (1 - chance)
 
 
-def likely_pairs(groups: np.ndarray, signatures: np.ndarray, least: float, partners: int | None) -> list[tuple[int, int]]:
-    """Pairs of one bucket to test, as positions; all connect different groups.
-
-    With one partner they are the edges of a maximum spanning forest (Prim's
-    algorithm), else each member's most similar partners, or all of them.
+def likely_pairs(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Edges of a bucket's maximum spanning forest by estimated similarity (Prim's algorithm), as positions."""
+    n = len(signatures)
+    best, link = np.full(n, -1.0), np.zeros(n, "i8")
+    free, found, current = np.ones(n, bool), [], 0
+    for _ in range(n - 1):
+        free[current] = False
+        near = similarity(signatures[current], signatures)
+        closer = near > best
+        best[closer], link[closer] = near[closer], current
+        current = int(np.argmax(np.where(free, best, -2.0)))
+        if best[current] >= least:
+            found.append((int(link[current]), current))
+        else:
+            best[current] = -1.0
+    return found
+
+
+def remaining_links(groups: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray], least: float,
+                    percent: int) -> list[tuple[int, int]]:
+    """Links across the groups of one bucket, confirmed on the full sets; those that join nothing new are left out.
+
+    Every such link has an end outside of the largest group, so only these
+    members are compared with all others.
     """
-    n = len(groups)
-    if partners == 1:
-        best, link = np.full(n, -1.0), np.zeros(n, "i8")
-        free, found, current = np.ones(n, bool), [], 0
-        for _ in range(n - 1):
-            free[current] = False
-            near = similarity(signatures[current], signatures)
-            near[groups == groups[current]] = 2.0
-            closer = near > best
-            best[closer], link[closer] = near[closer], current
-            current = int(np.argmax(np.where(free, best, -2.0)))
-            if best[current] < least:
-                best[current] = -1.0
-            elif best[current] < 2.0:
-                found.append((int(link[current]), current))
-        return found
-    found = set()
-    for i in range(n):
-        near = similarity(signatures[i], signatures)
-        near[groups == groups[i]] = -1.0
-        others = np.flatnonzero(near >= least)
-        if partners and len(others) > partners:
-            others = others[np.argsort(-near[others], kind="stable")[:partners]]
-        found |= {(min(i, int(j)), max(i, int(j))) for j in others}
-    return sorted(found)
+    names, group = np.unique(groups, return_inverse=True)
+    outside = np.flatnonzero(group != np.bincount(group).argmax())
+    sizes = np.array([len(x) for x in sets])
+    starts = np.cumsum(sizes) - sizes
+    _, element = np.unique(np.concatenate(sets), return_inverse=True)
+    present, found = np.zeros(element.max() + 1, "i8"), []
+    for i in outside.tolist():
+        near = (similarity(signatures[i], signatures) >= least) & (group != group[i])
+        if not near.any():
+            continue
+        own = element[starts[i]:starts[i] + sizes[i]]
+        present[own] = 1
+        for j in np.flatnonzero(near).tolist() if near.sum() < 8 else [None]:
+            if j is None:
+                both = np.add.reduceat(present[element], starts)
+                linked = near & (100 * both >= percent * (sizes + sizes[i] - both))
+            else:
+                both = present[element[starts[j]:starts[j] + sizes[j]]].sum()
+                linked = np.arange(len(sets)) == (j if 100 * both >= percent * (sizes[j] + sizes[i] - both) else -1)
+            for k in np.flatnonzero(linked).tolist():
+                if group[k] != group[i]:
+                    found.append((i, k))
+                    group[group == group[k]] = group[i]
+        present[own] = 0
+    return found
 
 
 def _sketch(docs: DataFrame, size: int) -> DataFrame:
@@ -177,53 +196,58 @@ def _buckets(classes: DataFrame) -> DataFrame:
     keyed = classes.select(F.posexplode("bands").alias("band", "key"), "node")
     sizes = keyed.groupBy("band", "key").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("who"))
     distinct = sizes.filter("n > 1").groupBy("n", "who").agg(F.min(F.struct("band", "key"))["key"].alias("key"))
-    return keyed.join(distinct.select("key"), "key").join(classes.select("node", "signature"), "node")
+    return keyed.join(distinct, "key").drop("who").join(classes.select("node", "signature"), "node")
 
 
-def _candidates(buckets: DataFrame, groups: DataFrame, least: float, turn: int) -> DataFrame:
-    """Pairs of nodes to test in this turn (see :func:`likely_pairs`).
+def _split(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Buckets with several groups, in chunks of about ``CHUNK`` documents.
 
-    Large buckets are split into chunks.  From the second turn on, documents
-    outside of the bucket's largest group meet every chunk of it.
+    Members outside of a bucket's largest group are in all its chunks.
     """
     rows = buckets.join(groups, "node")
-    per_group = rows.groupBy("key", "group").agg(F.count("*").alias("n"))
-    split = per_group.groupBy("key").agg(F.sum("n").alias("size"), F.max_by("group", F.struct("n", "group")).alias("main"),
-                                         F.count("*").alias("n_groups")).filter("n_groups > 1").drop("n_groups")
+    sizes = rows.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.sum("n").alias("size"), F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("n_groups"))
     chunks = F.ceil(F.col("size") / CHUNK).cast("int")
-    own = F.array(F.pmod(F.xxhash64("node", F.lit(turn)), chunks).cast("int"))
-    everywhere = F.lit(turn > 0) & (F.col("group") != F.col("main"))
-    rows = (rows.join(split, "key").select(
-        "key", F.explode(F.when(everywhere, F.sequence(F.lit(0), chunks - 1)).otherwise(own)).alias("chunk"),
-        "node", "group", "signature").repartition("key", "chunk").sortWithinPartitions("key", "chunk", "node"))
+    own = F.array(F.pmod(F.xxhash64("node"), chunks).cast("int"))
+    return rows.join(sizes.filter("n_groups > 1"), "key").select("key", F.explode(
+        F.when(F.col("group") != F.col("main"), F.sequence(F.lit(0), chunks - 1)).otherwise(own)).alias("chunk"),
+        "node", "group", "signature")
+
 
+def _in_buckets(rows: DataFrame, choose) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` of nodes that ``choose(bucket)`` picks, given as positions in the bucket's rows."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
-        for batch in [*_with_end(batches)]:
-            table = pa.Table.from_batches([batch]) if batch is not None else None
-            table = table if rest is None else rest if table is None else pa.concat_tables([rest, table])
+        for batch in itertools.chain(batches, [None]):
+            parts = [x for x in (rest, None if batch is None else pa.Table.from_batches([batch])) if x is not None]
+            table = pa.concat_tables(parts) if parts else None
             if table is None or not table.num_rows:
                 continue
             key, chunk = table.column("key").to_numpy(), table.column("chunk").to_numpy()
             starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (chunk[1:] != chunk[:-1])])
             ends = np.r_[starts[1:], len(key)]
-            if batch is not None:
+            if batch is not None:  # the last bucket may go on in the next batch
                 rest, starts, ends = table.slice(int(starts[-1])), starts[:-1], ends[:-1]
-            node, group = table.column("node").to_numpy(), table.column("group").to_numpy()
-            packed = np.frombuffer(b"".join(table.column("signature").to_pylist()), "u8").reshape(len(key), -1)
-            found = [(node[a + i], node[a + j]) for a, b in zip(starts, ends) if b - a > 1
-                     for i, j in likely_pairs(group[a:b], packed[a:b], least, PARTNERS[turn])]
+            node = table.column("node").to_numpy()
+            found = [(node[a + i], node[a + j]) for a, b in zip(starts.tolist(), ends.tolist()) if b - a > 1
+                     for i, j in choose(table.slice(a, b - a))]
             if found:
                 one, two = np.array(found, "i8").T
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))],
                                                  names=["a", "b"])
 
-    return rows.mapInArrow(pairs, "a bigint, b bigint").distinct()
+    ordered = rows.repartition("key", "chunk").sortWithinPartitions("key", "chunk", "node")
+    return ordered.mapInArrow(pairs, "a bigint, b bigint").distinct()
+
+
+def _signatures(bucket: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(bucket.column("signature").to_pylist()), "u8").reshape(bucket.num_rows, -1)
 
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
+def _unpack(packed: bytes) -> np.ndarray:
+    out = np.zeros((len(packed) // SET_BYTES, 8), "u1")
+    out[:, :SET_BYTES] = np.frombuffer(packed, "u1").reshape(-1, SET_BYTES)
+    return out.view("<u8").ravel()
 
 
 def _shingle_table(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
@@ -242,16 +266,11 @@ def _shingle_table(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``pairs`` with ``linked``: whether 100 * intersection >= percent * union of the full sets."""
-    def unpack(packed: bytes) -> np.ndarray:
-        out = np.zeros((len(packed) // SET_BYTES, 8), "u1")
-        out[:, :SET_BYTES] = np.frombuffer(packed, "u1").reshape(-1, SET_BYTES)
-        return out.view("<u8").ravel()
-
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             linked = []
             for x, y in zip(batch.column("one"), batch.column("two")):
-                one, two = unpack(x.as_py()), unpack(y.as_py())
+                one, two = _unpack(x.as_py()), _unpack(y.as_py())
                 both = len(one) + len(two) - len(np.union1d(one, two))
                 linked.append(100 * both >= percent * (len(one) + len(two) - both))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())],
@@ -281,21 +300,23 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     # Four standard errors of the estimate below the threshold.
     least = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / HASHES) ** 0.5
     groups = members.withColumn("group", F.col("node"))
-    tested: DataFrame | None = None
-    for turn in range(len(PARTNERS)):
-        pairs = _candidates(buckets if turn else buckets.filter(F.col("band") < FIRST_BANDS), groups, least, turn)
-        if tested is not None:
-            pairs = pairs.join(tested.select("a", "b"), ["a", "b"], "left_anti")
-        new = work.store(_confirm(pairs, sets, percent), "tested")
-        if turn and new.isEmpty():
-            break
-        tested = new if tested is None else tested.unionByName(new)
-        links = (new.filter("linked").join(groups.select(F.col("node").alias("a"), F.col("group").alias("one")), "a")
-                 .join(groups.select(F.col("node").alias("b"), F.col("group").alias("two")), "b")
-                 .select(F.col("one").alias("a"), F.col("two").alias("b")))
-        found = connected_components(links, work).select(F.col("node").alias("group"), "component")
-        groups = work.store(groups.join(found, "group", "left").select(
+
+    def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+        ends = (links.join(groups.select(F.col("node").alias("a"), F.col("group").alias("one")), "a")
+                .join(groups.select(F.col("node").alias("b"), F.col("group").alias("two")), "b")
+                .select(F.col("one").alias("a"), F.col("two").alias("b")))
+        found = connected_components(work.store(ends, "links"), work).select(F.col("node").alias("group"), "component")
+        return work.store(groups.join(found, "group", "left").select(
             "node", F.coalesce("component", "group").alias("group")), "groups")
+
+    first = buckets.filter(F.col("band") < FIRST_BANDS).withColumn(
+        "chunk", F.floor(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) * F.col("n") / (CHUNK << 20)).cast("int"))
+    tree = _in_buckets(first, lambda bucket: likely_pairs(_signatures(bucket), least))
+    groups = joined(groups, _confirm(tree, sets, percent).filter("linked"))
+    rest = _in_buckets(_split(buckets, groups).join(sets, "node"), lambda bucket: remaining_links(
+        bucket.column("group").to_numpy(), _signatures(bucket), [*map(_unpack, bucket.column("shingles").to_pylist())],
+        least, percent))
+    groups = joined(groups, rest)
     named = classes.join(groups, "node", "left").select(
         "digest", "doc_id", F.coalesce("group", "node").alias("group"))
     smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
