@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # A plain decimal number as it appears in spectrum files and matrices:
 # optional sign, digits with an optional fraction, or a bare fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# The same with an optional exponent, as stored matrices may have it.
+NUMBER_PATTERN = DECIMAL_PATTERN[:-1] + r"([eE][+-]?[0-9]+)?$"
 
 # 2**27 + 1, the splitting constant of Dekker's exact product.
 _SPLITTER = 134217729.0

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # One CSV field after a leading comma: a double-quoted field (quotes doubled
 # inside) or a run of non-comma characters.  The comma is prepended to every
 # field so that no match is empty and Java's matcher never skips a character.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
-_QUOTED = r'^"((?:[^"]|"")*)"$'
+# Quantifiers are possessive: a stray quote in a long header costs no stack.
+_CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+_QUOTED = r'^"((?:[^"]++|"")*+)"$'
 
 
 def drop_trailing_cr(line: Column) -> Column:
@@ -23,10 +24,14 @@ def unquote(field: Column) -> Column:
     return F.when(field.rlike(_QUOTED), inner).otherwise(field)
 
 
+def raw_fields(line: Column) -> Column:
+    """Split a line on commas outside double quotes; quotes stay."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), F.lit(1))
+
+
 def csv_fields(line: Column) -> Column:
     """Split a line on commas outside double quotes; quotes are removed."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), F.lit(1))
-    return F.transform(raw, unquote)
+    return F.transform(raw_fields(line), unquote)
 
 
 def natural_key(name: Column) -> Column:

@@ -93,10 +93,10 @@ def _file_stem(path_col):
 
 
 def write_spectrum_csvs(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """One CSV per decodable ``.spa`` file (folder named after the file), rejects beside."""
+    """One CSV per decodable ``.spa`` file (below its id and name), rejects beside."""
     decoded = I.decode(_files(spark, tables_dir), kinds=("spa",))
     lines = spectrum_csv_lines(decoded).withColumn("name", _file_stem(F.col("path")))
-    sinks.write_lines(lines, f"{out_dir}/spectra", ["name"])
+    sinks.write_lines(lines, f"{out_dir}/spectra", ["file_id", "name"])
     sinks.write_parquet(I.rejects(decoded), f"{out_dir}/rejects")
 
 
@@ -104,5 +104,5 @@ def write_series_matrices(spark: SparkSession, tables_dir: str, out_dir: str) ->
     """One wide CSV per decodable ``.srs`` file, rejects beside."""
     decoded = I.decode(_files(spark, tables_dir), kinds=("srs",))
     lines = series_matrix_lines(decoded).withColumn("name", _file_stem(F.col("path")))
-    sinks.write_lines(lines, f"{out_dir}/matrices", ["name"])
+    sinks.write_lines(lines, f"{out_dir}/matrices", ["file_id", "name"])
     sinks.write_parquet(I.rejects(decoded), f"{out_dir}/rejects")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.arrays import let
-from ..functions.text import drop_trailing_cr
 from ..functions.grammars import parse_first_number, parse_potential, parse_trailing_number
 from ..functions.numeric import float_bin_key, decimal_bin_key, bin_wavenumber
 from ..operators import label as L
@@ -25,8 +24,6 @@ from ..sinks import files as sinks
 from ..sources import matrices as M
 from ..sources.tables import load
 
-DEFAULT_BACKGROUND_LABEL = "Ref ü"
-
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load(spark, tables_dir, "matrix_lines")
@@ -176,8 +173,7 @@ def background_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
         "matrix_id", "run_id", "bg_idx", "n_spectra", F.lit("background position out of range").alias("reason"))
 
 
-def subtract_background_by_label(spark: SparkSession, tables_dir: str,
-                                 bg_label: str = DEFAULT_BACKGROUND_LABEL) -> DataFrame:
+def subtract_background_by_label(spark: SparkSession, tables_dir: str, bg_label: str) -> DataFrame:
     """Each matrix minus the first spectrum labelled ``bg_label`` (exact match)."""
     wide = M.wide_rows(_lines(spark, tables_dir))
     b = first_label_position(F.col("labels"), F.lit(bg_label))
@@ -334,11 +330,7 @@ def write_reordered(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
                                                           F.col("spectrum_idx").alias("_new"))
     keep = order.groupBy("matrix_id").agg(F.array_sort(F.collect_list(F.struct("_new", "spectrum_idx"))).alias("_o"))
     lines = _lines(spark, tables_dir).join(keep, "matrix_id")
-    text = drop_trailing_cr(F.col("line"))
-    fields = F.when(F.col("line_no") == 0, F.regexp_extract_all(
-        F.concat(F.lit(","), text), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), F.lit(1))).otherwise(F.split(text, ","))
-    line = let(fields, lambda fs: F.concat_ws(",", F.get(fs, 0), F.array_join(F.transform(
-        "_o", lambda o: F.coalesce(F.get(fs, (o["spectrum_idx"] + 1).cast("int")), F.lit(""))), ",", "")))
+    line = sinks.pick_fields(F.transform("_o", lambda o: o["spectrum_idx"]))
     out = lines.select("matrix_id", "line_no", line.alias("line"))
     sinks.write_lines(out, out_dir, ["matrix_id"])
 

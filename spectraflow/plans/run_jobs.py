@@ -20,7 +20,7 @@ from ..operators import settings as ST
 from ..operators.correct import reverse_intensities
 from ..operators.summary import delivery_duplicates as _dups
 from ..operators.summary import run_catalog as _catalog
-from ..session import materialize
+from ..session import materialize, read_if_exists
 from ..sinks import files as sinks
 from ..sources import instruments as I
 from ..sources.tables import load
@@ -319,12 +319,9 @@ def merge_current_settings(spark: SparkSession, tables_dir: str, settings_dir: s
     """
     bucket = F.pmod(F.xxhash64("run_id"), F.lit(SETTINGS_BUCKETS)).cast("int")
     new = ST.current(_settings(spark, tables_dir)).withColumn("bucket", bucket)
-    try:
-        old = spark.read.parquet(settings_dir).select(*new.columns)
-    except Exception:
-        old = None
+    old = read_if_exists(spark, settings_dir)
     if old is not None:
-        touched = old.join(new.select("bucket").distinct(), "bucket", "left_semi")
+        touched = old.select(*new.columns).join(new.select("bucket").distinct(), "bucket", "left_semi")
         new = ST.latest(touched.unionByName(new).drop("bucket")).select(*ST.SETTING_COLUMNS) \
             .withColumn("bucket", bucket).checkpoint(eager=True)
     sinks.replace_partitions(new, settings_dir, ["bucket"])

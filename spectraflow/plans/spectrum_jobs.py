@@ -15,6 +15,7 @@ from ..functions.grammars import has_header_keyword, parse_file_time
 from ..operators import align as A
 from ..operators import combine as C
 from ..operators.order import natural_order, time_order, with_file_time
+from ..session import read_if_exists
 from ..sinks import files as sinks
 from ..sources import spectrum_files as SFILES
 from ..sources.tables import load
@@ -192,13 +193,14 @@ def replace_run_points(spark: SparkSession, tables_dir: str, points_dir: str,
     files = _files(spark, tables_dir)
     runs = changed_runs(files, cutoff)
     current = SFILES.current_files(files.join(runs, "run_id", "left_semi"))
-    sinks.replace_partitions(SFILES.file_points_fast(current), points_dir, ["run_id"])
+    sinks.replace_runs(SFILES.file_points_fast(current), points_dir, runs)
 
 
 def refresh_combined_output(spark: SparkSession, tables_dir: str, combined_dir: str,
                             cutoff: dt.datetime | None = None) -> None:
     """Overwrite only the changed runs' partitions of a combined Parquet table."""
-    sinks.replace_partitions(refresh_combined_runs(spark, tables_dir, cutoff), combined_dir, ["run_id"])
+    runs = changed_runs(_files(spark, tables_dir), cutoff)
+    sinks.replace_runs(refresh_combined_runs(spark, tables_dir, cutoff), combined_dir, runs)
 
 
 def merge_current_files(spark: SparkSession, tables_dir: str, current_dir: str) -> None:
@@ -214,12 +216,9 @@ def merge_current_files(spark: SparkSession, tables_dir: str, current_dir: str)
         F.max_by(F.struct("file_id", "uploaded_at"), F.struct("uploaded_at", "file_id")).alias("w"),
         F.collect_set("file_id").alias("upload_ids"), F.min("uploaded_at").alias("first_uploaded_at"),
     ).select("run_id", "file_name", "w.file_id", "w.uploaded_at", "upload_ids", "first_uploaded_at")
-    try:
-        old = spark.read.parquet(current_dir).select(*new.columns)
-    except Exception:
-        old = None
+    old = read_if_exists(spark, current_dir)
     if old is not None:
-        touched = old.join(new.select("run_id").distinct(), "run_id", "left_semi")
+        touched = old.select(*new.columns).join(new.select("run_id").distinct(), "run_id", "left_semi")
         both = touched.unionByName(new)
         new = both.groupBy("run_id", "file_name").agg(
             F.max_by(F.struct("file_id", "uploaded_at"), F.struct("uploaded_at", "file_id")).alias("w"),

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.arrays import let
-from ..functions.text import drop_trailing_cr
+from ..functions.text import drop_trailing_cr, raw_fields
 from ..operators.ranking import rank_within
+from ..session import materialize, read_if_exists
 
 
 def csv_quote(text: Column) -> Column:
@@ -23,8 +24,20 @@ def csv_quote(text: Column) -> Column:
 
 
 def number_text(x: Column) -> Column:
-    """Cell text: the double as Spark prints it, empty for NULL."""
-    return F.coalesce(x.cast("string"), F.lit(""))
+    """Cell text: all digits of the double as a plain decimal, empty for NULL.
+
+    Spark prints small and large values with an exponent, which spectrum
+    files don't allow; the digits are moved instead, so none is lost.
+    """
+    text = x.cast("string")
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), r"[-.]", "")
+    power = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    large = F.concat(F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0"))
+    large = F.when(F.length(digits) > power + 1, F.concat(
+        F.substring(digits, F.lit(1), power + 1), F.lit("."), F.substring(digits, power + 2, F.length(digits)))).otherwise(large)
+    plain = F.concat(F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit("")), F.when(power < 0, small).otherwise(large))
+    return F.coalesce(F.when(power.isNull(), text).otherwise(plain), F.lit(""))
 
 
 def write_lines(lines: DataFrame, path: str, group_cols: list[str], mode: str = "errorifexists") -> None:
@@ -32,11 +45,16 @@ def write_lines(lines: DataFrame, path: str, group_cols: list[str], mode: str =
 
     Rows are clustered by group and sorted by line number inside each task;
     the writer keeps that order, so each file reads back line for line.
+    Files end in ``.csv``; lines are written as they are, without quoting.
+    Every line ends with a line feed, so the empty last line that a reader
+    sees after it isn't written once more.
     """
     ordered = (lines.repartition(*[F.col(c) for c in group_cols])
                .sortWithinPartitions(*group_cols, "line_no")
                .select(*group_cols, "line"))
-    ordered.write.mode(mode).partitionBy(*group_cols).text(path)
+    (ordered.write.mode(mode).partitionBy(*group_cols)
+     .options(sep="\u0001", quote="", emptyValue="", nullValue="", ignoreLeadingWhiteSpace=False,
+              ignoreTrailingWhiteSpace=False).csv(path))
 
 
 def wide_lines(points: DataFrame, labels: DataFrame, group_cols: list[str], axis_name: str = "Wavenumber") -> DataFrame:
@@ -67,18 +85,6 @@ def wide_lines(points: DataFrame, labels: DataFrame, group_cols: list[str], axis
     return head.unionByName(body)
 
 
-def two_column_lines(points: DataFrame, group_cols: list[str], order_col: str,
-                     header: str = "Wavenumbers,Absorbance") -> DataFrame:
-    """Lines of a two-column spectrum file per group: a header the folder
-    reader recognises, then ``wavenumber,intensity`` in ``order_col`` order."""
-    head = points.select(*group_cols).distinct().select(
-        *group_cols, F.lit(0).cast("bigint").alias("line_no"), F.lit(header).alias("line"))
-    body = rank_within(points, group_cols, [order_col], "_r")
-    body = body.select(*group_cols, (F.col("_r") + 1).alias("line_no"),
-                       F.concat(number_text(F.col("wavenumber")), F.lit(","), number_text(F.col("intensity"))).alias("line"))
-    return head.unionByName(body)
-
-
 def replace_header(lines: DataFrame, new_labels: DataFrame, axis_col: str = "axis_name") -> DataFrame:
     """Matrix lines with line 0 rebuilt from ``new_labels`` and data lines unchanged.
 
@@ -87,7 +93,7 @@ def replace_header(lines: DataFrame, new_labels: DataFrame, axis_col: str = "axi
     head = new_labels.groupBy("matrix_id").agg(
         F.array_sort(F.collect_list(F.struct("spectrum_idx", "label"))).alias("_l"))
     old = lines.filter(F.col("line_no") == 0).select("matrix_id", "run_id",
-                                                    F.regexp_extract("line", r'^("(?:[^"]|"")*"|[^,\r]*)', 1).alias("_a"))
+                                                    F.get(raw_fields(drop_trailing_cr(F.col("line"))), 0).alias("_a"))
     head = head.join(old, "matrix_id").select(
         "matrix_id", "run_id", F.lit(0).alias("line_no"),
         F.concat_ws(",", F.col("_a"), F.array_join(F.transform("_l", lambda x: csv_quote(x["label"])), ",", "")).alias("line"))
@@ -103,12 +109,16 @@ def select_columns(lines: DataFrame, kept: DataFrame) -> DataFrame:
     """
     keep = kept.groupBy("matrix_id").agg(F.array_sort(F.collect_set("spectrum_idx")).alias("_k"))
     j = lines.join(keep, "matrix_id")
-    fields = F.when(F.col("line_no") == 0, F.regexp_extract_all(
-        F.concat(F.lit(","), drop_trailing_cr(F.col("line"))), F.lit(r',("(?:[^"]|"")*"|[^,]*)'), F.lit(1))) \
-        .otherwise(F.split(drop_trailing_cr(F.col("line")), ","))
-    line = let(fields, lambda fs: F.concat_ws(",", F.get(fs, 0), F.array_join(
-        F.transform("_k", lambda k: F.coalesce(F.get(fs, (k + 1).cast("int")), F.lit(""))), ",", "")))
-    return j.select("matrix_id", "run_id", "line_no", line.alias("line"))
+    return j.select("matrix_id", "run_id", "line_no", pick_fields(F.col("_k")).alias("line"))
+
+
+def pick_fields(positions: Column) -> Column:
+    """``line`` with its first field and the cells at ``positions``; an empty line stays empty."""
+    text = drop_trailing_cr(F.col("line"))
+    fields = F.when(F.col("line_no") == 0, raw_fields(text)).otherwise(F.split(text, ","))
+    picked = let(fields, lambda fs: F.concat_ws(",", F.get(fs, 0), F.array_join(
+        F.transform(positions, lambda k: F.coalesce(F.get(fs, (k + 1).cast("int")), F.lit(""))), ",", "")))
+    return F.when(text == "", text).otherwise(picked)
 
 
 def write_parquet(df: DataFrame, path: str, partition_cols: list[str] | None = None,
@@ -123,3 +133,19 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> N
     """Overwrite only the partitions present in ``df``; others stay untouched."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
+
+
+def replace_runs(df: DataFrame, path: str, runs: DataFrame) -> None:
+    """Replace the ``run_id`` partitions of all ``runs`` by the rows of ``df``.
+
+    A run that gives no rows any more gets an empty partition, so none of its
+    earlier rows stays.  Only such runs, which are rare, pass the driver.
+    """
+    df = materialize(df)
+    replace_partitions(df, path, ["run_id"])
+    stored = read_if_exists(df.sparkSession, path)
+    emptied = runs.join(df.select("run_id").distinct(), "run_id", "left_anti")
+    if stored is not None:
+        emptied = emptied.join(stored.select("run_id").distinct(), "run_id", "left_semi")
+    for row in emptied.select("run_id").distinct().toLocalIterator():
+        df.limit(0).drop("run_id").coalesce(1).write.mode("overwrite").parquet(f"{path}/run_id={row.run_id}")

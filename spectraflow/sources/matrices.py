@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.arrays import pad_to
-from ..functions.numeric import DECIMAL_PATTERN, parse_number
+from ..functions.numeric import NUMBER_PATTERN, parse_number
 from ..functions.text import csv_fields, drop_trailing_cr
 
 
@@ -52,7 +52,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
         "matrix_id", "run_id", "line_no",
         F.trim(F.get(F.col("_f"), 0)).alias("_x"),
         F.slice(F.col("_f"), 2, F.greatest(F.size("_f") - 1, F.lit(0))).alias("raw_cells"),
-    ).filter(F.col("_x").rlike(DECIMAL_PATTERN)).select(
+    ).filter(F.col("_x").rlike(NUMBER_PATTERN)).select(
         "matrix_id", "run_id", "line_no", F.col("_x").cast("double").alias("wavenumber"), "raw_cells")
 
 

@@ -131,7 +131,7 @@ def line_rows(files: DataFrame, keywords=HEADER_KEYWORDS) -> DataFrame:
     """
     content = F.col("content")
     lead = F.regexp_extract(content, r"^((?:[ \r]*\n)*)", 1)
-    first = trim_line(F.substring_index(F.substring(content, F.length(lead) + 1, F.lit(1 << 30)), "\n", 1))
+    first = trim_line(F.substring_index(F.substring(content, F.length(lead) + 1, F.length(content)), "\n", 1))
     df = files.filter(content.isNotNull()).withColumn(
         "_hdr_no", (F.length(lead) - F.length(F.replace(lead, F.lit("\n"), F.lit("")))).cast("bigint")
     ).withColumn("_hdr", (first != F.lit("")) & has_header_keyword(first, keywords))
@@ -140,7 +140,7 @@ def line_rows(files: DataFrame, keywords=HEADER_KEYWORDS) -> DataFrame:
     ex = ex.withColumn("text", trim_line(F.col("_raw"))).filter(F.col("text") != F.lit(""))
     ex = ex.withColumn("is_header", F.col("_hdr") & (F.col("line_no") == F.col("_hdr_no")))
     f0 = F.substring_index(F.col("text"), ",", 1)
-    rest = F.substring(F.col("text"), F.length(f0) + 2, F.lit(1 << 30))
+    rest = F.substring(F.col("text"), F.length(f0) + 2, F.length("text"))
     two = (F.length(F.col("text")) - F.length(F.replace(F.col("text"), F.lit(","), F.lit("")))) == 1
     ok = two & is_decimal_or_nan(f0) & is_decimal_or_nan(rest) & ~F.col("is_header")
     return (ex.withColumn("is_point", ok)

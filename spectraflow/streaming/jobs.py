@@ -4,8 +4,10 @@ Each job reads a lab table as a file stream and merges every micro-batch
 into state tables with ``foreachBatch``.  Merges are written so that the
 final state does not depend on arrival order, batching or restarts:
 
-* state tables are partitioned by a hash bucket of their key, and a batch
-  rewrites only the buckets it touches (dynamic partition overwrite);
+* files are only added to: each batch has its own partition, and readers pick
+  the latest upload of a name;
+* other state tables are partitioned by a hash bucket of their key, and a
+  batch rewrites only the buckets it touches (dynamic partition overwrite);
 * the rewritten buckets are recomputed from the stored state plus the batch
   with order-free rules (latest ``uploaded_at``/``entered_at`` wins, lines
   deduplicate on their key), so replaying a batch after a crash writes the
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import settings as ST
-from ..session import job_folder
+from ..session import job_folder, read_if_exists
 from ..sources import instruments as I
 from ..sources import matrices as M
 from ..sources import spectrum_files as SFILES
@@ -36,13 +38,6 @@ def _bucket(col, buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def _replace(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Checkpoint ``df`` (it may read ``path``) and overwrite its partitions."""
     df = df.checkpoint(eager=True)
@@ -51,11 +46,12 @@ def _replace(df: DataFrame, path: str, partition_cols: list[str]) -> None:
 
 
 def _source(spark: SparkSession, tables_dir: str, table: str, max_files: int | None) -> DataFrame:
-    schema = spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}*.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream a table that is one file, several files or a folder of part files."""
+    path = f"{tables_dir.rstrip('/')}/{table}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    return reader.parquet(path)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -66,46 +62,52 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 # ---------------------------------------------------------------- spectrum files
 
+FILE_POINTS = ("run_id bigint, file_id bigint, file_name string, row_key bigint, wavenumber double, "
+               "intensity double, batch_id bigint")
+FILE_REJECTS = "run_id bigint, file_id bigint, file_name string, line_no bigint, reason string, line string, batch_id bigint"
+FILE_NAMES = "run_id bigint, file_name string, file_id bigint, uploaded_at timestamp, batch_id bigint"
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's rows to its own partition; a replayed batch replaces only itself."""
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
 def run_spectrum_file_ingest(spark: SparkSession, source_dir: str, state_dir: str,
                              max_files: int | None = None) -> None:
-    """Merge uploaded spectrum files into ``state_dir`` (files, points, rejects).
-
-    ``files`` keeps the current upload per (run, name) with its content;
-    ``points`` and ``rejects`` are re-derived for the touched buckets of
-    (run, name), so a re-upload replaces its name's points whenever it
-    arrives.  Partitions are hash buckets, not runs, so their number stays
-    fixed however many runs there are.  Resumable: call again with the same
-    folders.
-    """
-    files_path, points_path, rejects_path = (f"{state_dir}/files", f"{state_dir}/points",
-                                             f"{state_dir}/rejects")
-
-    def key():
-        return _bucket(F.struct("run_id", "file_name"))
+    """Add uploaded spectrum files to ``state_dir``: points, rejects and file names.
 
+    Every batch only adds its own files' rows.  Which upload of a name is the
+    current one is found when reading (:func:`current_upload_rows`), so a
+    re-upload replaces earlier points and rejects whatever either held, in any
+    order of arrival.  Resumable: call again with the same folders.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.filter(SFILES.is_csv_name(F.col("file_name"))).withColumn("bucket", key())
-        touched = new.select("bucket").distinct()
-        old = _read_or_none(spark, files_path)
-        rows = new if old is None else new.unionByName(
-            old.join(touched, "bucket", "left_semi").select(*new.columns))
-        current = SFILES.current_files(rows.drop("bucket")).withColumn("bucket", key())
-        current = current.checkpoint(eager=True)
-        parsed = SFILES.parsed_files(current)
-        pts = SFILES.file_points_fast(current).withColumn("bucket", key())
-        rej = SFILES.file_rejects(parsed).withColumn("bucket", key())
-        _replace(current, files_path, ["bucket"])
-        _replace(pts, points_path, ["bucket"])
-        _replace(rej, rejects_path, ["bucket"])
+        files = SFILES.current_files(batch.filter(SFILES.is_csv_name(F.col("file_name")))).checkpoint(eager=True)
+        _write_batch(SFILES.file_points_fast(files), f"{state_dir}/points", batch_id)
+        _write_batch(SFILES.file_rejects(SFILES.parsed_files(files)), f"{state_dir}/rejects", batch_id)
+        _write_batch(files.select("run_id", "file_name", "file_id", "uploaded_at"), f"{state_dir}/files", batch_id)
 
     _run(_source(spark, source_dir, "spectrum_files", max_files), handle, f"{state_dir}/_stream")
 
 
+def current_upload_rows(spark: SparkSession, state_dir: str, output: str = "points") -> DataFrame:
+    """``points`` or ``rejects`` of the latest upload of each file name of a run."""
+    schema = {"points": FILE_POINTS, "rejects": FILE_REJECTS}[output]
+    names = spark.read.schema(FILE_NAMES).parquet(f"{state_dir}/files")
+    latest = names.groupBy("run_id", "file_name").agg(
+        F.max(F.struct("uploaded_at", "file_id", "batch_id")).alias("w")).select(
+        "run_id", "file_name", "w.file_id", "w.batch_id")
+    rows = spark.read.schema(schema).parquet(f"{state_dir}/{output}")
+    return rows.join(latest, ["run_id", "file_name", "file_id", "batch_id"], "left_semi").drop("batch_id")
+
+
 def stream_spectrum_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``spectrum_files`` into current points per run folder and return them."""
     state = job_folder(spark, "spectrum-ingest")
     run_spectrum_file_ingest(spark, tables_dir, state)
-    return spark.read.parquet(f"{state}/points").select(
+    return current_upload_rows(spark, state).select(
         "run_id", "file_id", "file_name", "row_key", "wavenumber", "intensity")
 
 
@@ -119,7 +121,7 @@ def run_settings_upsert(spark: SparkSession, source_dir: str, state_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = ST.current(batch).withColumn("bucket", _bucket(F.col("run_id")))
         touched = new.select("bucket").distinct()
-        old = _read_or_none(spark, path)
+        old = read_if_exists(spark, path)
         rows = new if old is None else new.unionByName(
             old.join(touched, "bucket", "left_semi").select(*new.columns))
         merged = ST.latest(rows.drop("bucket")).select(*ST.SETTING_COLUMNS).withColumn(
@@ -161,10 +163,8 @@ def stream_instrument_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``instrument_files`` into decoded points and return them."""
     state = job_folder(spark, "instrument-decode")
     run_instrument_decode(spark, tables_dir, state)
-    out = _read_or_none(spark, f"{state}/points")
-    if out is None:
-        return spark.createDataFrame([], "file_id long, run_id long, spectrum_idx long, label string, "
-                                         "row_key long, wavenumber double, intensity double")
+    out = spark.read.schema("file_id bigint, run_id bigint, spectrum_idx bigint, label string, row_key bigint, "
+                            "wavenumber double, intensity double").parquet(f"{state}/points")
     return out.select("file_id", "run_id", "spectrum_idx", "label", "row_key", "wavenumber", "intensity")
 
 
@@ -184,7 +184,7 @@ def run_matrix_points(spark: SparkSession, source_dir: str, state_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batch.withColumn("bucket", _bucket(F.col("matrix_id")))
         touched = new.select("bucket").distinct()
-        old = _read_or_none(spark, lines_path)
+        old = read_if_exists(spark, lines_path)
         rows = new if old is None else new.unionByName(
             old.join(touched, "bucket", "left_semi").select(*new.columns))
         lines = rows.dropDuplicates(["matrix_id", "line_no"]).checkpoint(eager=True)
@@ -199,7 +199,7 @@ def stream_matrix_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``matrix_lines`` into long matrix points and return them."""
     state = job_folder(spark, "matrix-points")
     run_matrix_points(spark, tables_dir, state)
-    out = _read_or_none(spark, f"{state}/points")
+    out = read_if_exists(spark, f"{state}/points")
     if out is None:
         return spark.createDataFrame([], "matrix_id long, run_id long, spectrum_idx long, line_no int, "
                                          "label string, wavenumber double, intensity double")

@@ -22,7 +22,7 @@ def fresh():
 def test_combined_matrices_read_back(spark, sf001):
     out = f"{fresh()}/combined"
     SJ.write_combined(spark, sf001, out)
-    back = M.matrix_points(M.scan_matrix_files(spark, f"{out}/matrices", glob="*.txt")
+    back = M.matrix_points(M.scan_matrix_files(spark, f"{out}/matrices")
                            .withColumn("run_id", F.regexp_extract("path", r"run_id=(\d+)", 1).cast("long")))
     got = back.select("run_id", "spectrum_idx", "label", "wavenumber", "intensity").collect()
     want = SJ.combine_spectrum_folders(spark, sf001).select(
@@ -37,14 +37,14 @@ def test_relabelled_matrix_keeps_data_lines(spark, tables_dir):
     new = MJ.matrix_labels(spark, folder).withColumn("label", F.concat(F.col("label"), F.lit("!")))
     out = f"{fresh()}/relabelled"
     MJ.write_relabelled(spark, folder, new, out)
-    lines = [r.value for r in spark.read.text(f"{out}/matrix_id=1").collect()]
-    assert lines == ['Wavenumber,a!,"b, c!",a!', "1000.2,1,,3", "1000.1,4,5,6", ""]
+    written = spark.read.text(f"{out}/matrix_id=1", wholetext=True).first().value
+    assert written == 'Wavenumber,a!,"b, c!",a!\n1000.2,1,,3\n1000.1,4,5,6\n'
 
 
 def test_spectrum_csvs_read_back(spark, sf001):
     out = f"{fresh()}/spectra"
     IJ.write_spectrum_csvs(spark, sf001, out)
-    files = scan_spectrum_folder(spark, f"{out}/spectra", glob="*.txt", recursive=True)
+    files = scan_spectrum_folder(spark, f"{out}/spectra", recursive=True)
     pts = SFILES.file_points(SFILES.parsed_files(files)).select("wavenumber", "intensity")
     want = IJ.convert_instrument_spectra(spark, sf001).select("wavenumber", "intensity")
     assert rows_of(pts.collect(), pts.columns) == rows_of(want.collect(), want.columns)
@@ -82,7 +82,7 @@ def test_split_matrix_csvs_read_back(spark, tables_dir):
     folder = write_tables(spark, tables_dir, matrix_lines=matrix(7, 1, text))
     out = f"{fresh()}/split"
     MJ.write_split_csvs(spark, folder, out)
-    files = scan_spectrum_folder(spark, out, glob="*.txt", recursive=True)
+    files = scan_spectrum_folder(spark, out, recursive=True)
     number = files.select("file_id", F.regexp_extract("folder", r"spectrum=(\d+)", 1).cast("int").alias("k"))
     pts = SFILES.file_points(SFILES.parsed_files(files)).join(number, "file_id")
     got = sorted((r.k, r.wavenumber, r.intensity) for r in pts.collect())
@@ -110,7 +110,31 @@ def test_settings_merge_and_quarantine(spark, sf001):
 def test_cv_difference_matrices_read_back(spark, sf001):
     out = f"{fresh()}/cvdiff"
     MJ.write_cv_difference(spark, sf001, out)
-    back = M.matrix_points(M.scan_matrix_files(spark, out, glob="*.txt"))
+    back = M.matrix_points(M.scan_matrix_files(spark, out))
     got = back.select("label", "wavenumber", "intensity").collect()
     want = MJ.cv_difference_spectra(spark, sf001).select("label", "wavenumber", "intensity").collect()
     assert rows_of(got, ["label", "wavenumber", "intensity"]) == rows_of(want, ["label", "wavenumber", "intensity"])
+
+
+def test_small_values_empty_lines_and_stray_quotes_survive(spark, tables_dir):
+    text = "Wavenumber,a,b\n1000.2,0.0004,-1.5e-7\n1.0e3,12345678.5,2e9\n"
+    stray = 'Wavenumber,"x' + ",y" * 5000 + "\n1000.1,1\n"  # damaged on purpose: one quote is never closed
+    folder = write_tables(spark, tables_dir, matrix_lines=matrix(7, 1, text) + matrix(8, 1, stray))
+    out = f"{fresh()}/split"
+    MJ.write_split_csvs(spark, folder, out)
+    files = scan_spectrum_folder(spark, out, recursive=True).filter(F.col("folder").contains("matrix_id=7"))
+    got = {(r.wavenumber, r.intensity) for r in SFILES.file_points(SFILES.parsed_files(files)).collect()}
+    assert got == {(1000.2, 0.0004), (1000.2, -1.5e-7), (1000.0, 12345678.5), (1000.0, 2e9)}
+    assert MJ.matrix_shape_check(spark, folder).count() > 0
+    kept = spark.createDataFrame([(7, 0)], "matrix_id long, spectrum_idx long")
+    MJ.write_selected(spark, folder, kept, f"{fresh()}/kept")
+
+
+def test_run_without_points_keeps_no_old_rows(spark, tables_dir):
+    folder = write_tables(spark, tables_dir, spectrum_files=[spectrum_file(1, 1, "s1.csv", "1000.05,1\n", minutes=0)])
+    points = f"{fresh()}/points"
+    SJ.write_points(spark, folder, points)
+    later = write_tables(spark, fresh(), spectrum_files=[
+        spectrum_file(1, 1, "s1.csv", "1000.05,1\n", minutes=0), spectrum_file(2, 1, "s1.csv", "junk", minutes=60)])
+    SJ.replace_run_points(spark, later, f"{points}/points")
+    assert spark.read.parquet(f"{points}/points").count() == 0

@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import rows_of
-from spectraflow.plans import matrix_jobs, run_jobs, spectrum_jobs
+from spectraflow.plans import instrument_jobs, matrix_jobs, run_jobs, spectrum_jobs
 from spectraflow.streaming import jobs as stream
+from tables import spectrum_file, write_tables
 
 
 def pieces(table, parts):
@@ -40,7 +41,42 @@ def test_stream_with_restart_matches_batch(spark, data_root, table, runner, outp
     for k, piece in enumerate(parts[2:], start=2):
         pq.write_table(piece, f"{inbox}/{table}-{k:03d}.parquet")
     runner(spark, inbox, state, max_files=1)
-    got = spark.read.parquet(f"{state}/{output}")
+    got = (stream.current_upload_rows(spark, state) if table == "spectrum_files"
+           else spark.read.parquet(f"{state}/{output}"))
     want = batch_job(spark, source)
     cols = cols or want.columns
     assert rows_of(got.collect(), cols) == rows_of(want.collect(), cols)
+
+
+def test_reupload_replaces_points_and_rejects(spark):
+    """Good files that come again as junk lose their points, and the other way round."""
+    inbox, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    # Invented uploads; "junk" stands for a damaged file.
+    first = [spectrum_file(1, 1, "a.csv", "1000.05,1\n"), spectrum_file(2, 1, "b.csv", "junk")]
+    then = [spectrum_file(3, 1, "a.csv", "junk", minutes=60), spectrum_file(4, 1, "b.csv", "1000.05,0.0004\n", minutes=60)]
+    for k, rows in enumerate((first, then)):
+        folder = write_tables(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), spectrum_files=rows)
+        spark.read.parquet(f"{folder}/spectrum_files.parquet").write.parquet(f"{inbox}/spectrum_files-{k}.parquet")
+        stream.run_spectrum_file_ingest(spark, inbox, state)
+    points = stream.current_upload_rows(spark, state).collect()
+    assert [(r.file_id, r.intensity) for r in points] == [(4, 0.0004)]
+    assert {r.file_id for r in stream.current_upload_rows(spark, state, "rejects").collect()} == {3}
+
+
+@pytest.mark.parametrize("job,batch", [
+    (stream.stream_spectrum_file_ingest, spectrum_jobs.spectrum_file_points),
+    (stream.stream_settings_upsert, run_jobs.current_sweep_settings),
+    (stream.stream_instrument_decode, instrument_jobs.convert_series_files),
+    (stream.stream_matrix_points, matrix_jobs.matrix_points),
+])
+def test_streams_read_folders_of_part_files(spark, data_root, job, batch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for table in ("spectrum_files", "sweep_settings", "instrument_files", "matrix_lines", "runs"):
+        spark.read.parquet(f"{data_root}/odd/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    got, want = job(spark, folder), batch(spark, folder)
+    if job is stream.stream_instrument_decode:
+        series = want.select("file_id").distinct()
+        got = got.join(series, "file_id", "left_semi")
+    columns = [c for c in want.columns if c in got.columns and c != "intensity"] if job is stream.stream_instrument_decode \
+        else want.columns
+    assert rows_of(got.collect(), columns) == rows_of(want.collect(), columns)
