@@ -18,8 +18,9 @@ import numpy as np
 # White space as the vocabularies' split patterns see it: Python's \s without
 # the four information separators.
 CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-# Letters or digits followed by common punctuation, which no vocabulary merges either.
-PUNCTUATED = re.compile(r"([^\S\x1c-\x1f]*[^\W_]+)([.,;:!?]+)")
+# Letters or digits followed by common punctuation, which no vocabulary merges
+# either.  Only letters that normalisation leaves as single letters are meant.
+PUNCTUATED = re.compile(r"([^\S\x1c-\x1f]*[0-9A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]+)")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
