@@ -22,6 +22,10 @@ CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 # either.  Only letters that normalisation leaves as single letters are meant.
 PUNCTUATED = re.compile(r"([^\S\x1c-\x1f]*[0-9A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]+)")
 
+# Characters whose lower case depends on their place or changes their kind, and
+# all beyond the Latin letters: texts with them are left to the library as they are.
+NOT_PLAIN = re.compile("[^\\x00-\u024f]|\u0130|<\\|")
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder`` (default: ``$TOKENIZER_DIR``)."""
@@ -35,16 +39,19 @@ class ChunkEncoder:
     anew, which changes the speed but never the ids.
     """
 
-    def __init__(self, path: str, max_chunks: int = 600_000):
+    def __init__(self, path: str, max_chunks: int = 800_000):
         from tokenizers import Tokenizer
 
         self._library = Tokenizer.from_file(path)
         self._library.no_truncation()
         self._library.no_padding()
+        self._lowers = '"Lowercase"' in self._library.to_str()[:5_000]
         self._max = max_chunks
         self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
+        if self._lowers and not NOT_PLAIN.search(text):
+            text = text.lower()  # as the library does, but before chunks are looked up
         chunks = CHUNKS.findall(text)
         known = self._known
         try:

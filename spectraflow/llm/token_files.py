@@ -85,7 +85,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = rows.groupBy("shard").agg(F.sum("n_tokens").alias("shard_tokens"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", F.coalesce(F.sum("shard_tokens").over(before), F.lit(0)).alias("shard_offset"))
-    return (rows.join(starts, "shard")
+    # One row per file: small enough to broadcast, so no ids are shuffled.
+    return (rows.join(F.broadcast(starts), "shard")
             .withColumn("start", F.col("shard_offset") + F.col("shard_start")).drop("shard_offset"))
 
 
