@@ -26,6 +26,9 @@ PUNCTUATED = re.compile(r"([^\S\x1c-\x1f]*[0-9A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]+
 # all beyond the Latin letters: texts with them are left to the library as they are.
 NOT_PLAIN = re.compile("[^\\x00-\u024f]|\u0130|<\\|")
 
+# One word of plain letters, which is one unit for the split patterns.
+PLAIN_WORD = re.compile(r" ?[A-Za-z]+")
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder`` (default: ``$TOKENIZER_DIR``)."""
@@ -46,6 +49,7 @@ class ChunkEncoder:
         self._library.no_truncation()
         self._library.no_padding()
         self._lowers = '"Lowercase"' in self._library.to_str()[:5_000]
+        self._model = self._library.model
         self._max = max_chunks
         self._known: dict[str, bytes] = {}
 
@@ -69,7 +73,12 @@ class ChunkEncoder:
     def _chunk(self, chunk: str) -> bytes:
         ids = self._known.get(chunk)
         if ids is None:
-            ids = self._known[chunk] = np.array(self._library.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+            if PLAIN_WORD.fullmatch(chunk):  # straight to the library's merges, past its text handling
+                word = chunk.strip().lower() if self._lowers else chunk.replace(" ", "Ġ")
+                found = [token.id for token in self._model.tokenize(word)]
+            else:
+                found = self._library.encode(chunk, add_special_tokens=False).ids
+            ids = self._known[chunk] = np.array(found, "<u4").tobytes()
         return ids
 
 
