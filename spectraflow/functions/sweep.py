@@ -19,49 +19,6 @@ def _ddiv(a: Column, b: Column) -> Column:
     return F.try_divide(a, b)
 
 
-def cv_potential(i: Column, n: Column, e_begin: Column, e_vertex1: Column,
-                 e_vertex2: Column, scan_rate: Column, t_eq: Column,
-                 n_scans: Column, third_leg: str = "mirror") -> Column:
-    """Potential of a cyclic sweep at the start of spectrum ``i`` of ``n``.
-
-    ``third_leg="mirror"`` gives the return leg the duration of the first leg
-    (zero when the sweep ends at the second vertex), which is how the
-    labelling tool times a cycle.  ``"constant_rate"`` runs the return leg
-    at the scan rate over its true distance.
-    """
-    eb, e1, e2, r, h = e_begin, e_vertex1, e_vertex2, scan_rate, t_eq
-    d1 = _ddiv(F.abs(e1 - eb), r)
-    d2 = _ddiv(F.abs(e2 - e1), r)
-    if third_leg == "mirror":
-        d3 = F.when(eb == e2, F.lit(0.0)).otherwise(d1)
-    elif third_leg == "constant_rate":
-        d3 = _ddiv(F.abs(eb - e2), r)
-    else:
-        raise ValueError(f"third_leg must be 'mirror' or 'constant_rate', not {third_leg!r}")
-    cycle = d1 + d2 + d3
-    t = i.cast("double") * _ddiv(h + n_scans.cast("double") * cycle, n.cast("double"))
-    u = python_mod(t - h, cycle)
-    return (
-        F.when(t < h, eb)
-        .when(u < d1, eb + (e1 - eb) * _ddiv(u, d1))
-        .when(u < d1 + d2, e1 + (e2 - e1) * _ddiv(u - d1, d2))
-        .otherwise(e2 + (eb - e2) * _ddiv(u - d1 - d2, d3))
-    )
-
-
-def lv_potential(i: Column, n: Column, e_begin: Column, e_end: Column,
-                 scan_rate: Column, t_eq: Column) -> Column:
-    """Potential of a linear sweep: a hold at ``e_begin``, then a ramp at the
-    scan rate towards ``e_end``, never past it."""
-    ramp = _ddiv(F.abs(e_end - e_begin), scan_rate)
-    delta = _ddiv(t_eq + ramp, n.cast("double"))
-    t = i.cast("double") * delta
-    tr = t - t_eq
-    rising = F.least(e_end, e_begin + scan_rate * tr)
-    falling = F.greatest(e_end, e_begin - scan_rate * tr)
-    return F.when(t < t_eq, e_begin).when(e_end > e_begin, rising).otherwise(falling)
-
-
 def start_inside(e_begin: Column, e_vertex1: Column, e_vertex2: Column) -> Column:
     """Whether the start potential lies between the vertices, inclusive; NULL
     when any of the three is NULL (``least`` and ``greatest`` skip NULLs)."""
@@ -90,8 +47,14 @@ def lv_valid(t_eq: Column, e_begin: Column, e_end: Column, scan_rate: Column) ->
 def with_cv_potential(df, out_col: str, i: str = "spectrum_idx", n: str = "n_spectra",
                       e_begin: str = "e_begin", e_vertex1: str = "e_vertex1", e_vertex2: str = "e_vertex2",
                       scan_rate: str = "scan_rate", t_eq: str = "t_eq", n_scans: str = "n_scans",
-                      third_leg: str = "mirror"):
-    """Add ``out_col``: the cyclic-sweep potential, as :func:`cv_potential`.
+                      third_leg: str = "mirror", time: str | None = None):
+    """Add ``out_col``: the potential of a cyclic sweep at the start of spectrum ``i`` of ``n``,
+    or at the seconds in column ``time`` when that is given.
+
+    ``third_leg="mirror"`` gives the return leg the duration of the first leg
+    (zero when the sweep ends at the second vertex), which is how the
+    labelling tool times a cycle.  ``"constant_rate"`` runs the return leg
+    at the scan rate over its true distance.
 
     Leg durations, cycle time, start time and time in cycle are projected
     as their own columns first.  Each is read several times, so Catalyst
@@ -107,8 +70,8 @@ def with_cv_potential(df, out_col: str, i: str = "spectrum_idx", n: str = "n_spe
     else:
         raise ValueError(f"third_leg must be 'mirror' or 'constant_rate', not {third_leg!r}")
     df = df.withColumn("_cyc", c("_d1") + c("_d2") + c("_d3"))
-    df = df.withColumn("_t", c(i).cast("double") * _ddiv(h + c(n_scans).cast("double") * c("_cyc"),
-                                                         c(n).cast("double")))
+    df = df.withColumn("_t", c(time) if time else c(i).cast("double") * _ddiv(
+        h + c(n_scans).cast("double") * c("_cyc"), c(n).cast("double")))
     df = df.withColumn("_u", python_mod(c("_t") - h, c("_cyc")))
     d1, d2, d3, u, t = c("_d1"), c("_d2"), c("_d3"), c("_u"), c("_t")
     pot = (F.when(t < h, eb)
@@ -121,7 +84,8 @@ def with_cv_potential(df, out_col: str, i: str = "spectrum_idx", n: str = "n_spe
 def with_lv_potential(df, out_col: str, i: str = "spectrum_idx", n: str = "n_spectra",
                       e_begin: str = "e_begin", e_end: str = "e_end", scan_rate: str = "scan_rate",
                       t_eq: str = "t_eq"):
-    """Add ``out_col``: the linear-sweep potential, as :func:`lv_potential`."""
+    """Add ``out_col``: the potential of a linear sweep, a hold at ``e_begin`` and then a ramp at the
+    scan rate towards ``e_end``, never past it."""
     c = F.col
     eb, ee, r, h = c(e_begin), c(e_end), c(scan_rate), c(t_eq)
     df = df.withColumn("_t", c(i).cast("double") * _ddiv(h + _ddiv(F.abs(ee - eb), r), c(n).cast("double")))

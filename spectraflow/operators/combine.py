@@ -48,7 +48,15 @@ def combine_series(files: DataFrame, mode: str = "float", on_duplicate: str = "e
     row_key, wavenumber, intensity``.  With ``on_duplicate="error"`` a run
     where a file has two points in one bin is left out and reported.
     """
-    parsed = parsed_files(current_files(files))
+    return combine_parsed(parsed_files(current_files(files)), mode, on_duplicate)
+
+
+def combine_parsed(parsed: DataFrame, mode: str = "float", on_duplicate: str = "error"):
+    """As :func:`combine_series`, for files of any format.
+
+    ``parsed`` has ``run_id, file_id, file_name`` and ``parsed.points``, an array of
+    ``(line_no, wavenumber, intensity)``; ``parsed`` is NULL for unreadable files.
+    """
     # Parse once: the compact per-file bins feed the grid, the numbering,
     # the rejects and the alignment.
     binned = materialize(file_bins(parsed, mode, on_duplicate).select(

@@ -3,9 +3,7 @@
 On wide rows (one data line with all its cells) subtraction is an in-row
 array expression: every cell minus the background's cell on the same line.
 No self-join and no shuffle are needed; only the background position per
-matrix travels to the lines.  For long aligned points (one row per cell),
-:func:`subtract_background_long` joins each cell to the background cell of
-its bin.
+matrix travels to the lines.
 """
 
 from __future__ import annotations
@@ -47,21 +45,6 @@ def first_label_position(labels: Column, label: Column) -> Column:
     return F.when(pos > 0, pos - 1)
 
 
-def subtract_background_long(points: DataFrame, background: DataFrame, keys: list[str],
-                             zero_background: bool = False) -> DataFrame:
-    """Subtract, cell by cell, a background spectrum given in long form.
-
-    ``background`` has ``keys`` (for example run and bin) and
-    ``bg_intensity``.  The join is on fine-grained keys, so a large run
-    spreads over many tasks.
-    """
-    j = points.join(background.select(*keys, "bg_intensity", "bg_idx"), keys, "left")
-    value = F.col("intensity") - F.col("bg_intensity")
-    if zero_background:
-        value = F.when(F.col("spectrum_idx") == F.col("bg_idx"), F.lit(0.0)).otherwise(value)
-    return j.withColumn("intensity", value).drop("bg_intensity", "bg_idx")
-
-
 def reverse_intensities(spectra: DataFrame, flip: Column) -> DataFrame:
     """Reverse each spectrum's intensity array against its axis where ``flip``."""
     return spectra.withColumn("intensities", F.when(flip, F.reverse("intensities"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.arrays import let
+from ..operators import combine as C
+from ..operators import label as L
 from ..operators.correct import reverse_intensities
 from ..sinks import files as sinks
 from ..sources import instruments as I
@@ -86,6 +88,61 @@ def export_spectrum_csvs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spectrum_csv_lines(I.decode(_files(spark, tables_dir), kinds=("spa",))).select("file_id", "line_no", "line")
 
 
+def latest_deliveries(files: DataFrame) -> DataFrame:
+    """Instrument files without those that a later delivery of the same run and path replaced.
+
+    Replaced files are found on narrow columns and are few, so contents stay where they are.
+    """
+    newest_first = Window.partitionBy("run_id", "path").orderBy(F.desc("modified_at"), F.desc("file_id"))
+    replaced = (files.select("file_id", "run_id", "path", "modified_at")
+                .withColumn("place", F.rank().over(newest_first)).filter("place > 1"))
+    return files.join(replaced.select("file_id"), "file_id", "left_anti")
+
+
+def _combined_spectra(spark: SparkSession, tables_dir: str) -> C.Combined:
+    files = _files(spark, tables_dir)
+    decoded = I.decode(latest_deliveries(files.filter(I.file_kind(F.col("path")) == "spa")), kinds=("spa",))
+    points = let(F.get("spectra", 0), lambda first: F.transform("axis", lambda x, j: F.struct(
+        j.alias("line_no"), x.alias("wavenumber"), F.get(first, j).alias("intensity"))))
+    finite = F.filter(points, lambda p: F.abs(p["wavenumber"]) < float("inf"))
+    return C.combine_parsed(decoded.select("run_id", "file_id", F.col("path").alias("file_name"), F.when(
+        F.col("error").isNull(), F.struct(finite.alias("points"))).alias("parsed")))
+
+
+def combine_instrument_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run's single-spectrum instrument files aligned on the 0.1 cm-1 grid,
+    in natural order of their paths."""
+    return _combined_spectra(spark, tables_dir).points.select(
+        "run_id", "spectrum_idx", F.col("source_file").alias("path"), "row_key", "wavenumber", "intensity")
+
+
+def _series_with_background(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded series with their run's settings and ``reason``, NULL when differences can be made."""
+    decoded = I.decode(_files(spark, tables_dir), kinds=("srs",))
+    runs = load(spark, tables_dir, "runs").select("run_id", "total_s", "rapid_scan", F.coalesce(
+        F.col("background_idx"), F.lit(0)).alias("background"))
+    b = F.col("background")
+    reason = (F.when(F.col("error").isNotNull(), F.col("error"))
+              .when(~F.coalesce(F.col("total_s") > 0, F.lit(False)), F.lit("no positive duration"))
+              .when((b < 0) | (b >= F.col("n_spectra")), F.lit("background position out of range")))
+    return decoded.join(runs, "run_id", "left").withColumn("reason", reason)
+
+
+def series_time_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spectra of every series file minus the run's background, labelled with their times.
+
+    The background is subtracted inside the file's row, before anything is exploded.
+    """
+    usable = _series_with_background(spark, tables_dir).filter(F.col("reason").isNull())
+    less_background = let(F.get("spectra", F.col("background")), lambda b: F.transform(
+        "spectra", lambda s: F.zip_with(s, b, lambda x, y: x - y)))
+    flipped = F.when(F.coalesce("rapid_scan", F.lit(False)), F.col("spectra")).otherwise(
+        F.transform("spectra", lambda s: F.reverse(s)))
+    files = usable.withColumn("spectra", less_background).withColumn("spectra", flipped)
+    spectra = L.label_time(I.spectra_rows(files), load(spark, tables_dir, "runs"))
+    return I.points(spectra).select("file_id", "run_id", "spectrum_idx", "label", "row_key", "wavenumber", "intensity")
+
+
 # ---------------------------------------------------------------- writers
 
 def _file_stem(path_col):
@@ -106,3 +163,20 @@ def write_series_matrices(spark: SparkSession, tables_dir: str, out_dir: str) ->
     lines = series_matrix_lines(decoded).withColumn("name", _file_stem(F.col("path")))
     sinks.write_lines(lines, f"{out_dir}/matrices", ["file_id", "name"])
     sinks.write_parquet(I.rejects(decoded), f"{out_dir}/rejects")
+
+
+def write_combined_instruments(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """One wide CSV per run of :func:`combine_instrument_runs`, files and runs left out beside."""
+    combined = _combined_spectra(spark, tables_dir)
+    labels = combined.spectra.select("run_id", "spectrum_idx", "label")
+    sinks.write_lines(sinks.wide_lines(combined.points, labels, ["run_id"]), f"{out_dir}/matrices", ["run_id"])
+    sinks.write_parquet(combined.rejects, f"{out_dir}/rejects")
+
+
+def write_series_differences(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """One wide CSV per file of :func:`series_time_differences`, files left out beside."""
+    points = series_time_differences(spark, tables_dir)
+    labels = points.select("file_id", "spectrum_idx", "label").distinct()
+    sinks.write_lines(sinks.wide_lines(points, labels, ["file_id"]), f"{out_dir}/matrices", ["file_id"])
+    left_out = _series_with_background(spark, tables_dir).filter(F.col("reason").isNotNull())
+    sinks.write_parquet(left_out.select("file_id", "run_id", "path", "reason"), f"{out_dir}/rejects")

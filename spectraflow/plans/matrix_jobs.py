@@ -166,6 +166,30 @@ def subtract_background_zero_fill(spark: SparkSession, tables_dir: str) -> DataF
     return out.select("matrix_id", "spectrum_idx", "line_no", "wavenumber", "intensity")
 
 
+def strongest_band_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each spectrum of a matrix rises and falls most against the run's background.
+
+    Runs that are not registered use their first spectrum as background.  Ties go to the
+    earlier line; a spectrum without any change has NULLs.
+    """
+    lines = _lines(spark, tables_dir)
+    header = M.headers(lines).join(_background_idx(_runs(spark, tables_dir)), "run_id", "left").withColumn(
+        "bg_idx", F.coalesce("bg_idx", F.lit(0)))
+    usable = header.filter((F.col("bg_idx") >= 0) & (F.col("bg_idx") < F.col("n_spectra")))
+    wide = M.wide_rows(lines, usable).join(usable.select("matrix_id", "bg_idx"), "matrix_id")
+    points = M.unpivot(subtract_background_wide(wide, F.col("bg_idx")), with_labels=False)
+    change = F.col("intensity")
+    place = lambda value: F.when(change.isNotNull(), F.struct(
+        value.alias("value"), (-F.col("line_no")).alias("earlier"), "wavenumber"))
+    found = points.groupBy("matrix_id", "spectrum_idx").agg(
+        F.max(place(change)).alias("up"), F.max(place(-change)).alias("down"))
+    labels = usable.select("matrix_id", F.posexplode("labels").alias("spectrum_idx", "label"))
+    return labels.join(found, ["matrix_id", "spectrum_idx"], "left").select(
+        "matrix_id", F.col("spectrum_idx").cast("bigint").alias("spectrum_idx"), "label",
+        F.col("up.value").alias("max_change"), F.col("up.wavenumber").alias("max_wavenumber"),
+        (-F.col("down.value")).alias("min_change"), F.col("down.wavenumber").alias("min_wavenumber"))
+
+
 def background_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Matrices whose background position is beyond their spectra."""
     h = M.headers(_lines(spark, tables_dir)).join(_background_idx(_runs(spark, tables_dir)), "run_id")

@@ -11,18 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.grammars import TRAILING_NUMBER_PATTERN, parse_first_number, parse_trailing_number
+from ..functions.grammars import TRAILING_NUMBER_PATTERN, parse_file_time, parse_first_number, parse_trailing_number
 from ..functions.numeric import format_fixed, label_value
 from ..functions.sweep import with_cv_potential, with_lv_potential
 from ..operators import combine as C
 from ..operators import label as L
 from ..operators import settings as ST
+from ..operators.align import file_bins
 from ..operators.correct import reverse_intensities
 from ..operators.summary import delivery_duplicates as _dups
 from ..operators.summary import run_catalog as _catalog
 from ..session import materialize, read_if_exists
 from ..sinks import files as sinks
 from ..sources import instruments as I
+from ..sources.spectrum_files import current_files, parsed_files
 from ..sources.tables import load
 
 
@@ -170,6 +172,51 @@ def cv_labelled_time_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "source_file", "row_key", "wavenumber", "intensity")
 
 
+def potentials_at_file_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Potential of the run's cyclic sweep at each time-stamped file's own time.
+
+    Missing or unevenly spaced files don't shift the others' potentials.
+    """
+    files = current_files(load(spark, tables_dir, "spectrum_files").drop("content")).filter(
+        ~F.lower("file_name").contains("static"))
+    timed = files.select("run_id", "file_id", "file_name", parse_file_time(F.col("file_name")).alias("file_time"))
+    swept = timed.filter(F.col("file_time").isNotNull()).join(
+        ST.latest(_settings(spark, tables_dir), "cv"), "run_id")
+    return with_cv_potential(swept, "potential", time="file_time").select(
+        "run_id", "file_id", "file_name", "file_time", "potential")
+
+
+def process_all_runs_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs that :func:`process_all_runs` leaves out, uncorrected, unthinned or uncropped, and why."""
+    c, no = F.col, F.lit(False)
+    runs = _runs(spark, tables_dir).withColumn("kind", F.lower(F.trim("kind")))
+    binned = file_bins(parsed_files(current_files(load(spark, tables_dir, "spectrum_files"))))
+    usable = binned.select("run_id", "file_name", "has_conflict", F.size("bins").alias("n")).filter(c("n") > 0)
+    stamped = parse_file_time(c("file_name")).isNotNull() & ~F.lower("file_name").contains("static")
+    spectra = usable.join(runs.select("run_id", "kind"), "run_id").filter(
+        ~F.coalesce(c("kind") == "time", no) | stamped)
+    found = spectra.groupBy("run_id").agg(
+        F.count("*").alias("n_spectra"), F.max("has_conflict").alias("shared_bin"),
+        F.max(c("file_name").rlike("[0-9]")).alias("numbered"))
+    swept = ST.current(_settings(spark, tables_dir)).select("run_id", c("sweep").alias("kind"), F.lit(True).alias("swept"))
+    r = runs.join(found, "run_id", "left").join(swept, ["run_id", "kind"], "left")
+    background = F.coalesce("background_idx", F.lit(0))
+    r = r.select("run_id", (c("n_spectra").isNull() | c("shared_bin")).alias("left_out"),
+                 c("n_spectra").isNull().alias("_empty"),
+                 ((background < 0) | (background >= c("n_spectra"))).alias("uncorrected"),
+                 (c("skip_every") < 0).alias("unthinned"),
+                 ((c("crop_start").isNotNull() | c("crop_stop").isNotNull())
+                  & ~c("numbered") & c("swept").isNull()).alias("uncropped"))
+    flags = ["uncorrected", "unthinned", "uncropped"]
+    r = r.select("run_id", "left_out", "_empty", *[(~c("left_out") & F.coalesce(c(f), no)).alias(f) for f in flags])
+    reason = F.concat_ws("; ", F.when(c("left_out") & c("_empty"), "no spectra"),
+                         F.when(c("left_out") & ~c("_empty"), "two points of a file share a bin"),
+                         F.when(c("uncorrected"), "background position out of range"),
+                         F.when(c("unthinned"), "negative skip"), F.when(c("uncropped"), "no axis values to crop by"))
+    return r.filter(c("left_out") | c("uncorrected") | c("unthinned") | c("uncropped")).select(
+        "run_id", "left_out", *flags, reason.alias("reason"))
+
+
 def process_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Process every run end to end, by its kind.
 

@@ -113,6 +113,15 @@ def combine_spectrum_folders_decimal(spark: SparkSession, tables_dir: str) -> Da
     return _combined(spark, tables_dir, mode="decimal")[0].select(*COMBINED_COLUMNS)
 
 
+def _matrix_lines(combined: C.Combined) -> DataFrame:
+    return sinks.wide_lines(combined.points, combined.spectra.select("run_id", "spectrum_idx", "label"), ["run_id"])
+
+
+def combined_matrix_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the wide CSV matrix that :func:`write_combined` writes for each run."""
+    return _matrix_lines(_combined(spark, tables_dir)).select("run_id", F.col("line_no").cast("int").alias("line_no"), "line")
+
+
 def combine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files and runs the series combine leaves out: unreadable files, files
     without points, and every file of a run where one file has two points in
@@ -166,10 +175,9 @@ def write_combined(spark: SparkSession, tables_dir: str, out_dir: str, mode: str
 
     Fails if ``out_dir`` exists, so a rerun never overwrites or re-reads it.
     """
-    points, spectra, rejects = _combined(spark, tables_dir, mode, on_duplicate)
-    labels = spectra.select("run_id", "spectrum_idx", "label")
-    sinks.write_lines(sinks.wide_lines(points, labels, ["run_id"]), f"{out_dir}/matrices", ["run_id"])
-    sinks.write_parquet(rejects, f"{out_dir}/rejects")
+    combined = _combined(spark, tables_dir, mode, on_duplicate)
+    sinks.write_lines(_matrix_lines(combined), f"{out_dir}/matrices", ["run_id"])
+    sinks.write_parquet(combined.rejects, f"{out_dir}/rejects")
 
 
 def write_time_resolved(spark: SparkSession, tables_dir: str, out_dir: str) -> None:

@@ -30,7 +30,7 @@ def number_text(x: Column) -> Column:
     files don't allow; the digits are moved instead, so none is lost.
     """
     text = x.cast("string")
-    digits = F.regexp_replace(F.substring_index(text, "E", 1), r"[-.]", "")
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), r"\.0$|[-.]", "")
     power = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
     large = F.concat(F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0"))
