@@ -2,10 +2,11 @@
 
 Every document gets a few counts from built-in expressions.  Rules reject a
 document when a ratio of them exceeds a cutoff.  Cutoffs are chosen per length
-stratum on labelled documents: a cutoff is admitted only if an exact binomial
-test shows that it rejects less than the tolerated share of good documents,
-with the error level divided by the number of tests (Bonferroni).  The lowest
-admitted cutoff is taken; a rule without one does not apply in that stratum.
+stratum on labelled documents.  They are lowered one at a time in a fixed order,
+and each step is admitted only if an exact binomial test shows that all rules
+together reject less than the tolerated share of good documents.  The first step
+that fails ends the search, so the tests of a stratum need no correction for
+their number.  A rule that no step reached does not apply in that stratum.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ RULES = {
     "repeated_words": ("n_repeat_words", "n_words"),
 }
 CUTOFFS = (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7)
+CLEAR = 0.3  # from this cutoff on any rule tells bad text
 STRATA = (100, 500)  # words at which a longer stratum begins
 
 
@@ -112,18 +114,26 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, label: str = "quality
     ``false_rejections`` of the good documents (label 1) of every stratum.
     All labelled documents that pass the fixed rules count.  The result never
     has more rows than there are strata.
+
+    The order of steps is fixed.  All rules come down to ``CLEAR`` first.  Then
+    the first rule goes on to its lowest cutoff, since prose hardly holds
+    symbols, and the others follow together.  Rejections only grow along the
+    way, so the steps that pass the test are those before the first failure.
     """
     good = labels.filter(F.col(label) == 1).select("doc_id").distinct()
     m = F.col("m")
     known = measured.filter(~base_failed(m)).join(good, "doc_id").select(_stratum(m).alias("stratum"), "m")
-    names = [(rule, i) for rule in RULES for i in range(len(CUTOFFS))]
-    counts = known.groupBy("stratum").agg(F.count("*").alias("n"), *[
-        F.sum((_ratio(m, rule) > CUTOFFS[i]).cast("bigint")).alias(f"{rule}_{i}") for rule, i in names])
-    level = error / (len(names) * (len(STRATA) + 1))
-    share = false_rejections / len(RULES)
+    lowered = [(rule, cutoff) for cutoff in sorted(CUTOFFS, reverse=True) for rule in RULES]
+    steps = sorted(lowered, key=lambda step: 0 if step[1] >= CLEAR else 1 if step[0] == next(iter(RULES)) else 2)
+    first = F.coalesce(*[F.when(_ratio(m, rule) > cutoff, F.lit(i)) for i, (rule, cutoff) in enumerate(steps)],
+                       F.lit(len(steps)))  # the step from which on a document is rejected
+    counts = known.select("stratum", first.alias("first")).groupBy("stratum").agg(F.count("*").alias("n"), *[
+        F.sum((F.col("first") <= i).cast("bigint")).alias(f"rejected_{i}") for i in range(len(steps))])
+    level = error / (len(STRATA) + 1)
+    admitted = [chance_of_at_most(F.col(f"rejected_{i}"), F.col("n"), false_rejections) <= level for i in range(len(steps))]
     return counts.select("stratum", *[F.coalesce(*[
-        F.when(chance_of_at_most(F.col(f"{rule}_{i}"), F.col("n"), share) <= level, F.lit(CUTOFFS[i]))
-        for i in range(len(CUTOFFS))]).alias(f"most_{rule}") for rule in RULES])
+        F.when(admitted[i], F.lit(cutoff)) for i, (name, cutoff) in reversed([*enumerate(steps)]) if name == rule
+    ]).alias(f"most_{rule}") for rule in RULES])
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:

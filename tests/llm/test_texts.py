@@ -137,6 +137,18 @@ def test_rule_counts_match_plain_python(docs, empty):
     assert quality_rules.measure(empty).count() == 0
 
 
+def test_few_hundred_good_documents_prove_a_cutoff(spark):
+    """Length strata with 450 clean good documents, 450 of which one in 30 is full of symbols, and 300 clean ones."""
+    rows = [(i, (n, 1000, symbols, 30, 10, 0, 0)) for i, (n, symbols) in enumerate(
+        [(50, 0)] * 450 + [(200, 800 * (k % 30 == 0)) for k in range(450)] + [(900, 0)] * 300)]
+    measured = spark.createDataFrame(rows, "doc_id long, m struct<n_words: long, word_chars: long, n_symbols: long, "
+                                           "n_capitals: long, n_lines: long, n_dup_lines: long, n_repeat_words: long>")
+    labels = measured.selectExpr("doc_id", "1 as quality")
+    found = {r.stratum: r for r in quality_rules.choose_cutoffs(measured, labels).collect()}
+    assert (found[0].most_symbols, found[0].most_capitals, found[0].most_repeated_words) == (0.02, 0.05, 0.05)
+    assert found[1].most_symbols is None and found[2].most_symbols is None
+
+
 def test_binomial_bound_admits_only_proven_cutoffs(spark):
     from math import comb
 
