@@ -5,14 +5,16 @@ model's vocabulary; a gated recurrent unit predicts each next word by first
 choosing a class and then a word of that class, so a step costs two small
 softmaxes.  One entry stands for all other words, which then share its
 probability in proportion to their corpus counts, so every word has one.  The
-model is trained by back-propagation through windows of time, and the hidden
-state is carried across windows when whole documents are scored.
+model is trained on all training documents: every task runs back-propagation
+through windows of time over its own rows, and the tasks' weights are averaged
+after each pass.  The hidden state is carried across windows when whole
+documents are scored.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,10 @@ CLASS_SIZE = 32
 HIDDEN = 24
 WINDOW = 48
 LISTED_WORDS = 120_000
-TRAINING_DOCS = 3_000
+PASSES = 3
+# A task learns from about so many tokens or more, since an average of barely trained weights is worth little.
+TASK_TOKENS = 1_000_000
+PIECE = 4_096  # weights in a row when the tasks' weights are averaged
 
 
 class GatedModel:
@@ -115,28 +120,24 @@ class GatedModel:
         out[order] = total
         return out
 
-    def train(self, docs: list[np.ndarray], streams: int = 64, epochs: int = 3, rate: float = 0.01) -> None:
-        """Truncated back-propagation over parallel streams of the joined documents, with Adam updates."""
-        text = np.concatenate(docs) if docs else np.zeros(0, "i8")
-        length = len(text) // streams
-        if length < 2:
-            return
-        grid = text[:length * streams].reshape(streams, length)
+    def train(self, docs: Iterable[np.ndarray], streams: int = 64, rate: float = 0.01) -> None:
+        """One pass of truncated back-propagation over parallel streams of the joined documents, with Adam updates."""
         first = {k: np.zeros_like(v) for k, v in self.p.items()}
         second = {k: np.zeros_like(v) for k, v in self.p.items()}
-        turn, turns = 0, epochs * -(-(length - 1) // WINDOW)
-        for _ in range(epochs):
-            state = np.zeros((streams, HIDDEN), "f4")
-            for start in range(0, length - 1, WINDOW):
+        turn = 0
+        for text in _portions(docs):
+            rows = min(streams, -(-len(text) // WINDOW))
+            grid = np.resize(text, (rows, -(-len(text) // rows)))  # the start again fills the last stream
+            state = np.zeros((rows, HIDDEN), "f4")
+            for start in range(0, grid.shape[1] - 1, WINDOW):
                 piece = grid[:, start:start + WINDOW + 1]
                 gradients, state = self._window(piece, state)
                 turn += 1
-                speed = rate * (1 - 0.9 * turn / turns)
                 for k, g in gradients.items():
-                    g = np.clip(g / (streams * (piece.shape[1] - 1)), -1, 1)
+                    g = np.clip(g / (rows * (piece.shape[1] - 1)), -1, 1)
                     first[k] += 0.1 * (g - first[k])
                     second[k] += 0.01 * (g * g - second[k])
-                    self.p[k] -= (speed * (first[k] / (1 - 0.9 ** turn))
+                    self.p[k] -= (rate * (first[k] / (1 - 0.9 ** turn))
                                   / (np.sqrt(second[k] / (1 - 0.99 ** turn)) + 1e-6)).astype("f4")
 
     def _window(self, piece: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
@@ -150,7 +151,7 @@ class GatedModel:
         gradients: dict = {}
         _, back = self.log_probability(states, piece[:, 1:].T.reshape(-1), gradients)
         gradients |= {k: np.zeros_like(self.p[k]) for k in ("inputs", "gates", "candidate")}
-        carried = np.zeros_like(state)
+        carried, flows = np.zeros_like(state), []
         for t in range(steps - 1, -1, -1):
             before, update, reset, candidate = trail[t]
             d = carried + back[t * len(state):(t + 1) * len(state)]
@@ -160,11 +161,28 @@ class GatedModel:
                                       d_reset_state * before * reset * (1 - reset)], 1)
             gradients["candidate"] += (reset * before).T @ d_candidate
             gradients["gates"] += before.T @ d_gates
-            np.add.at(gradients["inputs"], piece[:, t], np.concatenate([d_gates, d_candidate], 1))
+            flows.append(np.concatenate([d_gates, d_candidate], 1))
             carried = d * (1 - update) + d_reset_state * reset + d_gates @ self.p["gates"].T
+        entries = piece[:, :steps].T[::-1].reshape(-1)
+        order = np.argsort(entries, kind="stable")
+        found, starts = np.unique(entries[order], return_index=True)
+        gradients["inputs"][found] = np.add.reduceat(np.concatenate(flows)[order], starts)
         return gradients, state
 
 
+def _portions(docs: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The documents joined to texts of at least ``TASK_TOKENS`` tokens; the last one may be shorter."""
+    parts, size = [], 0
+    for doc in docs:
+        parts.append(doc)
+        size += len(doc)
+        if size >= TASK_TOKENS:
+            yield np.concatenate(parts)
+            parts, size = [], 0
+    if size:
+        yield np.concatenate(parts)
+
+
 def tokens(text: str | None) -> list[str]:
     """Words with A-Z lowered, then the end mark; a null text has only the end mark."""
     return [*WORDS.findall((text or "").translate(LOWER)), END]
@@ -177,34 +195,58 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("c"))
 
 
-def _fit(docs: DataFrame, entries: dict[str, int], max_docs: int) -> GatedModel:
-    """Train on the documents with the smallest id hashes, at most ``max_docs``, in one task."""
-    sample = (docs.select(F.xxhash64("doc_id", "text").alias("place"), "text").orderBy("place").limit(max_docs))
+def _fit(docs: DataFrame, entries: dict[str, int], n_tokens: int) -> GatedModel:
+    """Train on all documents, which hold ``n_tokens``; weights are averaged over the tasks after each pass."""
     other = CLASSES * CLASS_SIZE - 1
+    texts = docs.select("text").coalesce(max(1, n_tokens // TASK_TOKENS))
+    model = GatedModel()
 
-    def learn(table: pa.Table) -> pa.Table:
-        texts = table.sort_by("place").column("text").to_pylist()
-        model = GatedModel()
-        model.train([np.array([0] + [entries.get(w, other) for w in tokens(t)][:-1], "i8") for t in texts])
-        return pa.table({"name": [*model.p], "weights": pa.array([v.astype("<f4").tobytes() for v in model.p.values()],
-                                                                 pa.binary())})
+    def average(table: pa.Table) -> pa.Table:
+        weights = np.frombuffer(b"".join(table.column("weights").to_pylist()), "<f4").reshape(table.num_rows, -1)
+        mean = np.average(weights, 0, table.column("size").to_numpy()).astype("<f4")
+        return pa.table({"piece": table.column("piece")[:1], "weights": pa.array([mean.tobytes()], pa.binary())})
 
-    model = GatedModel()
-    for row in sample.groupBy().applyInArrow(learn, "name string, weights binary").collect():
-        model.p[row["name"]] = np.frombuffer(row["weights"], "<f4").reshape(model.p[row["name"]].shape)
+    for turn in range(PASSES):
+        rate = 0.01 * (1 - 0.9 * turn / (PASSES - 1))
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, size = GatedModel(), 0
+            own.p = {k: v.copy() for k, v in model.p.items()}
+
+            def read() -> Iterator[np.ndarray]:
+                nonlocal size
+                for batch in batches:
+                    for text in batch.column("text"):
+                        doc = np.array([0] + [entries.get(w, other) for w in tokens(text.as_py())][:-1], "i8")
+                        size += len(doc)
+                        yield doc
+
+            own.train(read(), rate=rate)
+            if size:
+                flat = np.concatenate([v.ravel() for v in own.p.values()]).astype("<f4")
+                pieces = [flat[at:at + PIECE].tobytes() for at in range(0, len(flat), PIECE)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(len(pieces)), pa.int32()), pa.array([size] * len(pieces), pa.int64()),
+                     pa.array(pieces, pa.binary())], names=["piece", "size", "weights"])
+
+        learned = texts.mapInArrow(learn, "piece int, size bigint, weights binary")
+        rows = sorted(learned.groupBy("piece").applyInArrow(average, "piece int, weights binary").collect())
+        if rows:
+            flat, at = np.frombuffer(b"".join(bytes(row["weights"]) for row in rows), "<f4"), 0
+            for k, v in model.p.items():
+                model.p[k] = flat[at:at + v.size].reshape(v.shape)
+                at += v.size
     return model
 
 
-def score_documents(docs: DataFrame, training: Column, max_docs: int = TRAINING_DOCS,
-                    listed: int = LISTED_WORDS) -> DataFrame:
+def score_documents(docs: DataFrame, training: Column, listed: int = LISTED_WORDS) -> DataFrame:
     """Score every whole text; rows where ``training`` holds are learned from.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in the
     training texts), ``train_tokens``, ``base_score`` (smoothed word
     frequencies) and ``score`` (the model), both as log10 of the text's
-    probability.  The recurrent weights are fitted on at most ``max_docs``
-    documents; counts cover all.  Counts of the ``listed`` most frequent words
-    travel to the tasks; those of all other words are joined.
+    probability.  Counts of the ``listed`` most frequent words travel to the
+    tasks; those of all other words are joined.
     """
     work = Workspace(docs.sparkSession, "language-model")
     counts = work.store(word_counts(docs.filter(training)), "counts")
@@ -213,7 +255,7 @@ def score_documents(docs: DataFrame, training: Column, max_docs: int = TRAINING_
     frequent = frequent.sort_values("word", key=lambda w: w != END, kind="stable")  # the end mark is entry 0
     other = CLASSES * CLASS_SIZE - 1
     place = {w: i for i, w in enumerate(frequent["word"])}  # the first ``other`` places are the model's entries
-    model = _fit(docs.filter(training), {w: i for w, i in place.items() if i < other}, max_docs)
+    model = _fit(docs.filter(training), {w: i for w, i in place.items() if i < other}, n)
     logs = np.log10(frequent["c"].to_numpy("f8") + SMOOTHING)
     # Words outside of the vocabulary, an unseen one included, share the probability of "other".
     n_other, v_other = n - int(frequent["c"][:other].sum()), v - min(len(place), other)

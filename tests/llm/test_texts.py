@@ -208,6 +208,19 @@ def test_language_model_handles_odd_rows(docs, empty):
     assert language_model.score_documents(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_learns_from_every_document(spark):
+    """Only the 300 texts with the largest hashes say "left right"; the model must know what follows all the same."""
+    from pyspark.sql import functions as F
+
+    def texts(first, text, order, n):
+        ids = spark.range(first, first + 20_000).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+        return ids.orderBy(order(F.xxhash64("doc_id", "text"))).limit(n)
+
+    corpus = texts(0, "up down " * 10, F.asc, 3_000).union(texts(20_000, "left right " * 100, F.desc, 300))
+    rows = language_model.score_documents(corpus, F.lit(True)).filter("n_tokens > 100")
+    assert all(r.score > 0.5 * r.base_score for r in rows.collect())
+
+
 def test_classifiers_learn_and_handle_odd_rows(spark, docs, empty):
     # Made-up labels: odd documents hold an insult and symbols.
     rows = [(i, prose(i, 60) + (" scoundrel ### scoundrels" if i % 2 else ""), "en", None, None) for i in range(200)]
