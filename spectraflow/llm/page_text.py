@@ -38,11 +38,12 @@ INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i ins
     strike strong sub sup time tt u var wbr""".split())
 # Elements that serve the site and not the article.
 SERVING = frozenset("nav footer aside form button dialog menu head".split())
-# Words in class names, ids and roles of such elements.
+# Class names, ids and roles of such elements; they say nothing on elements that hold the whole page or article.
 SERVING_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
     comments consent contentinfo cookie cookies disqus disclaimer footer gdpr masthead menu menubar modal nav navbar
     navigation newsletter notice notices pagination pager popup promo promotion related reply replies respond search
     share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split())
+WRAPPERS = frozenset("html body main article".split())
 # Elements of prose: text in them is part of the article however often it recurs.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li dd dt td th figcaption article main body html".split())
 # An opening element ends an open one of these kinds.
@@ -104,8 +105,9 @@ def blocks(html: str) -> Iterator[tuple[int, str, bool, str]]:
                 break
         _, path, region, out = stack[-1]
         names = " ".join(NAMES.findall(inside)).lower() if inside else ""
-        words = set(re.findall(r"[a-z]+", names))
-        out = out or tag in SERVING or (tag == "header" and not region) or bool(words & SERVING_NAMES) or (
+        words = set(re.sub("[\"']", " ", names).split())
+        out = out or tag in SERVING or (tag == "header" and not region) or (
+            tag not in WRAPPERS and not words.isdisjoint(SERVING_NAMES)) or (
             bool(inside) and HIDDEN.search(inside) is not None)
         region = region or (tag if tag in ("article", "main") else "main" if "main" in words and "role" in inside else "")
         if tag == "article":

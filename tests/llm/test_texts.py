@@ -253,3 +253,12 @@ def test_page_text(spark):
     got = {r.page_id: r.text for r in page_text.extract_text(
         spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int")).collect()}
     assert got[3] == "Head 3 a & b c3 d" and (got[20], got[21]) == ("", "") and got[22] == "plain < text <b"
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="no-sidebar"><p>the text</p></body>',
+    '<body><article class="post comments-open menu"><p>the text</p></article></body>',
+    '<body><main id="search-results"><p>the text</p><div class="wide sidebar">links</div></main></body>',
+    '<body><div class="research-share-price"><p>the text</p></div></body>'])
+def test_names_of_wrappers_do_not_drop_the_page(page):
+    assert [text for *_, text in page_text.article_blocks(page)] == ["the text"]
