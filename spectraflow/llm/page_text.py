@@ -3,11 +3,14 @@
 Pages of one host share their layout.  Their elements are merged by style
 path (tags and class names from the root), and every node of this tree gets an
 importance from two sides.  Presentation: elements that serve navigation,
-advertising, forms, notices or comments have none, and prose elements always
-have some.  Content: the entropy of the texts that a node shows over the host's
-different pages; a node that shows nearly the same text everywhere is part of
-the template.  Branches of low importance are taken out of each page, and the
-blocks that remain are its text.
+advertising, forms, notices or comments have none, and neither has text outside
+of the article where a page marks one.  Content: the entropy of the texts that a
+node shows over the host's different pages; a node that shows nearly the same
+text everywhere is part of the template.  Paragraphs and other prose share one
+path within a page, so each of their texts is a node of its own, which belongs to
+the template when most pages of the host show it.  Prose inside a marked article
+is important by its place and stays.  Branches of low importance are taken out
+of each page, and the blocks that remain are its text.
 """
 
 from __future__ import annotations
@@ -44,7 +47,7 @@ SERVING_NAMES = frozenset("""ad ads advert adverts advertisement advertising ban
     navigation newsletter notice notices pagination pager popup promo promotion related reply replies respond search
     share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split())
 WRAPPERS = frozenset("html body main article".split())
-# Elements of prose: text in them is part of the article however often it recurs.
+# Elements of prose: they hold many texts under one path, so each text is judged by itself.
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li dd dt td th figcaption article main body html".split())
 # An opening element ends an open one of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -52,6 +55,7 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 
 LEAST_PAGES = 8
 LEAST_ENTROPY = 0.3
+PAGE = -1  # the node that stands for a whole page
 
 
 def blocks(html: str) -> Iterator[tuple[int, str, bool, str]]:
@@ -117,12 +121,25 @@ def blocks(html: str) -> Iterator[tuple[int, str, bool, str]]:
     yield from flush()
 
 
-def article_blocks(html: str) -> list[tuple[int, bool, str]]:
-    """Blocks of the article; of the main region where there is no article; else of the whole page."""
-    found = list(blocks(html))
+def node(path: int, prose: bool, text: str) -> int:
+    """A block's node in the style tree: its path, or for prose its text."""
+    return (1 << 32) + zlib.crc32(text.encode("utf-8", "replace")) if prose else path
+
+
+def _important(region: str, prose: bool) -> bool:
+    """Whether a block's elements alone make it part of the article."""
+    return prose and region == "article"
+
+
+def _of_article(found: list[tuple[int, str, bool, str]]) -> list[tuple[int, str, bool, str]]:
     regions = {region for _, region, _, _ in found}
     best = "article" if "article" in regions else "main" if "main" in regions else ""
-    return [(path, prose, text) for path, region, prose, text in found if not best or region == best]
+    return [block for block in found if not best or block[1] == best]
+
+
+def article_blocks(html: str) -> list[tuple[int, bool, str]]:
+    """Blocks of the article; of the main region where there is no article; else of the whole page."""
+    return [(path, prose, text) for path, _, prose, text in _of_article(list(blocks(html)))]
 
 
 def host(url: Column) -> Column:
@@ -130,11 +147,12 @@ def host(url: Column) -> Column:
 
 
 def template_nodes(pages: DataFrame) -> DataFrame:
-    """Style paths of low importance: one row per host with the array ``paths``.
+    """Nodes of low importance: one row per host with the array ``nodes``.
 
-    A node is judged where at least ``LEAST_PAGES`` different pages of the
-    host show it.  Copies of a page count once, so they don't make its text
-    look like a template.
+    All blocks of a page count, those outside of its article included.  A node
+    is judged where at least ``LEAST_PAGES`` different pages of the host show
+    it.  Copies of a page count once, so they don't make its text look like a
+    template.
     """
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,22 +160,27 @@ def template_nodes(pages: DataFrame) -> DataFrame:
             for site, html in zip(batch.column("host").to_pylist(), batch.column("html")):
                 shown: dict[int, int] = {}
                 page = 0
-                for path, prose, text in article_blocks(html.as_py() or ""):
-                    value = text.encode("utf-8", "replace")
-                    page = zlib.crc32(value, page)
-                    if not prose:
-                        shown[path] = zlib.crc32(value, shown.get(path, 0))
-                rows += [(site, path, content, page) for path, content in shown.items()]
+                found = list(blocks(html.as_py() or ""))
+                for *_, text in _of_article(found):
+                    page = zlib.crc32(text.encode("utf-8", "replace"), page)
+                for path, _, prose, text in found:
+                    at = node(path, prose, text)
+                    shown[at] = 0 if prose else zlib.crc32(text.encode("utf-8", "replace"), shown.get(at, 0))
+                rows += [(site, at, content, page) for at, content in [(PAGE, 0), *shown.items()]]
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["host", "path", "content", "page"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["host", "node", "content", "page"])
 
     seen = pages.select(host(F.col("url")).alias("host"), "html").mapInArrow(
-        contents, "host string, path bigint, content bigint, page bigint").distinct()
-    per_text = seen.groupBy("host", "path", "content").agg(F.count("*").alias("n"))
-    nodes = per_text.groupBy("host", "path").agg(
+        contents, "host string, node bigint, content bigint, page bigint").distinct()
+    per_text = seen.groupBy("host", "node", "content").agg(F.count("*").alias("n"))
+    nodes = per_text.groupBy("host", "node").agg(
         F.sum("n").alias("n"), (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("entropy"))
-    return (nodes.filter((F.col("n") >= LEAST_PAGES) & (F.col("entropy") < LEAST_ENTROPY * F.log("n")))
-            .groupBy("host").agg(F.collect_set("path").alias("paths")))
+    nodes = Workspace(pages.sparkSession, "style-tree").store(
+        nodes.filter((F.col("n") >= LEAST_PAGES) & (F.col("entropy") < LEAST_ENTROPY * F.log("n"))), "nodes")
+    sizes = nodes.filter(F.col("node") == PAGE).select("host", F.col("n").alias("n_pages"))
+    recurs = (F.col("node") < 1 << 32) | (F.col("n") > (1 - LEAST_ENTROPY) * F.col("n_pages"))
+    return (nodes.filter(F.col("node") != PAGE).join(sizes, "host").filter(recurs)
+            .groupBy("host").agg(F.collect_set("node").alias("nodes")))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -169,13 +192,14 @@ def extract_text(pages: DataFrame) -> DataFrame:
     @F.pandas_udf("string")
     def main_text(html: pd.Series, left_out: pd.Series) -> pd.Series:
         out = []
-        for page, paths in zip(html, left_out):
-            skip = set() if paths is None else {*paths}
-            out.append(" ".join(text for path, _, text in article_blocks(page or "") if path not in skip))
+        for page, nodes in zip(html, left_out):
+            skip = set() if nodes is None else {*nodes}
+            out.append(" ".join(text for path, region, prose, text in _of_article(list(blocks(page or "")))
+                                if not skip or _important(region, prose) or node(path, prose, text) not in skip))
         return pd.Series(out, dtype=object)
 
     templates = Workspace(pages.sparkSession, "page-text").store(template_nodes(pages), "templates")
-    templates = templates.select(F.col("host").alias("_host"), F.col("paths").alias("_paths"))
+    templates = templates.select(F.col("host").alias("_host"), F.col("nodes").alias("_nodes"))
     others = [c for c in pages.columns if c not in ("html", "text")]
     return pages.join(templates, host(F.col("url")) == F.col("_host"), "left").select(
-        *others, main_text("html", "_paths").alias("text"))
+        *others, main_text("html", "_nodes").alias("text"))

@@ -255,6 +255,17 @@ def test_page_text(spark):
     assert got[3] == "Head 3 a & b c3 d" and (got[20], got[21]) == ("", "") and got[22] == "plain < text <b"
 
 
+def test_paragraphs_that_recur_on_a_host_are_left_out(spark):
+    """Invented pages with a notice and a footer in plain paragraphs; a heading on half of them stays."""
+    page = "<body><p>We use cookies.</p>{}<p>Text {} of the day</p><p>All rights reserved.</p></body>"
+    rows = [(i, "http://h.example/x", page.format("<h2>News</h2>" * (i % 2), i)) for i in range(12)]
+    rows += [(20, "http://other.example/", page.format("", 20))]
+    got = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert (got[3], got[4]) == ("News Text 3 of the day", "Text 4 of the day")
+    assert got[20] == "We use cookies. Text 20 of the day All rights reserved."
+
+
 @pytest.mark.parametrize("page", [
     '<body class="no-sidebar"><p>the text</p></body>',
     '<body><article class="post comments-open menu"><p>the text</p></article></body>',
