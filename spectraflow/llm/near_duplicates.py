@@ -200,17 +200,27 @@ def _buckets(classes: DataFrame) -> DataFrame:
 
 
 def _split(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Buckets with several groups, in chunks of about ``CHUNK`` documents.
+    """Buckets with several groups, in chunks of about ``CHUNK`` documents or fewer.
 
-    Members outside of a bucket's largest group are in all its chunks.
+    Larger buckets are cut into blocks, and each chunk holds two of them, so
+    that every pair of documents meets.  Blocks of a bucket's largest group come
+    last and don't meet each other, since their documents are linked already.
     """
     rows = buckets.join(groups, "node")
     sizes = rows.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.sum("n").alias("size"), F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("n_groups"))
-    chunks = F.ceil(F.col("size") / CHUNK).cast("int")
-    own = F.array(F.pmod(F.xxhash64("node"), chunks).cast("int"))
-    return rows.join(sizes.filter("n_groups > 1"), "key").select("key", F.explode(
-        F.when(F.col("group") != F.col("main"), F.sequence(F.lit(0), chunks - 1)).otherwise(own)).alias("chunk"),
+        F.sum("n").alias("size"), F.max(F.struct("n", "group")).alias("main"), F.count("*").alias("n_groups"))
+    blocks = lambda n: F.ceil(n / (CHUNK // 2)).cast("bigint")
+    sizes = sizes.filter("n_groups > 1").select(
+        "key", "size", F.col("main.group").alias("main"), blocks(F.col("size") - F.col("main.n")).alias("others"),
+        blocks(F.col("main.n")).alias("mains"))
+    last, place = F.col("others") + F.col("mains") - 1, F.xxhash64("node")
+    in_main = F.col("group") == F.col("main")
+    block = F.when(in_main, F.col("others") + F.pmod(place, F.col("mains"))).otherwise(F.pmod(place, F.col("others")))
+    met = F.filter(F.sequence(F.lit(0).cast("bigint"), F.when(in_main, F.col("others") - 1).otherwise(last)),
+                   lambda x: x != F.col("block"))
+    chunks = F.transform(met, lambda x: F.least(x, F.col("block")) * (last + 1) + F.greatest(x, F.col("block")))
+    return rows.join(sizes, "key").withColumn("block", block).select("key", F.explode(
+        F.when(F.col("size") <= CHUNK, F.array(F.lit(0).cast("bigint"))).otherwise(chunks)).alias("chunk"),
         "node", "group", "signature")
 
 

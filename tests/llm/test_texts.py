@@ -243,6 +243,20 @@ def test_segments_are_maximal():
     assert found == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
 
 
+def test_large_buckets_are_cut_into_bounded_chunks(spark, monkeypatch):
+    """One bucket of 600 unlinked documents and one with a group of 500 among 600."""
+    monkeypatch.setattr(near_duplicates, "CHUNK", 100)
+    group = {i: i if i < 600 or i >= 1_100 else 600 for i in range(1_200)}
+    buckets = spark.createDataFrame([(i // 600, i, b"") for i in group], "key long, node long, signature binary")
+    rows = near_duplicates._split(buckets, spark.createDataFrame([*group.items()], "node long, group long")).collect()
+    chunks = {}
+    for r in rows:
+        chunks.setdefault((r.key, r.chunk), []).append(r.node)
+    assert max(map(len, chunks.values())) < 150  # blocks are dealt by hash
+    met = {(a, b) for nodes in chunks.values() for a in nodes for b in nodes}
+    assert all((a, b) in met for a in group for b in group if a // 600 == b // 600 and group[a] != group[b])
+
+
 def test_page_text(spark):
     # Invented pages of one site with a template line, comments and broken markup.
     page = ("<title>t</title><nav><a>Menu</a></nav><div class='ad'>Buy</div><article><h1>Head {0}</h1><p>a &amp; <b>b</b>"
