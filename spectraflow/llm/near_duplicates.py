@@ -113,6 +113,16 @@ def similarity(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return (equal - chance) / (1 - chance)
 
 
+def least_estimate(percent: int) -> float:
+    """Estimate from which on a pair is confirmed: six standard errors below the threshold.
+
+    Fields also agree by chance, which widens the spread of the corrected estimate.
+    """
+    chance = 0.5 ** FIELD_BITS
+    equal = chance + (1 - chance) * percent / 100
+    return percent / 100 - 6 * (equal * (1 - equal) / HASHES) ** 0.5 / (1 - chance)
+
+
 def likely_pairs(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
     """Edges of a bucket's maximum spanning forest by estimated similarity (Prim's algorithm), as positions."""
     n = len(signatures)
@@ -307,8 +317,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     buckets = work.store(_buckets(classes), "buckets")
     members = buckets.select("node").distinct()
     sets = work.store(_shingle_table(docs, members, shingle_words), "sets")
-    # Four standard errors of the estimate below the threshold.
-    least = percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / HASHES) ** 0.5
+    least = least_estimate(percent)
     groups = members.withColumn("group", F.col("node"))
 
     def joined(groups: DataFrame, links: DataFrame) -> DataFrame:

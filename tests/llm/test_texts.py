@@ -243,6 +243,16 @@ def test_segments_are_maximal():
     assert found == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_estimate_hardly_ever_loses_a_pair_at_the_threshold(percent):
+    from math import comb
+
+    n, equal = near_duplicates.HASHES, 1 / 16 + 15 / 16 * percent / 100
+    lost = sum(comb(n, k) * equal ** k * (1 - equal) ** (n - k) for k in range(n + 1)
+               if (k / n - 1 / 16) / (15 / 16) < near_duplicates.least_estimate(percent))
+    assert lost < 1e-6
+
+
 def test_large_buckets_are_cut_into_bounded_chunks(spark, monkeypatch):
     """One bucket of 600 unlinked documents and one with a group of 500 among 600."""
     monkeypatch.setattr(near_duplicates, "CHUNK", 100)
