@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,14 +12,17 @@ from ..sources.tables import load
 from . import (
     bpe,
     exact_duplicates,
+    importance_resampling,
     language_model,
     near_duplicates,
+    nearest_neighbours,
     packing,
     page_text,
     quality_classifier,
     quality_rules,
     token_files,
     toxicity,
+    vector_codes,
 )
 from .encoding import vocabulary_path
 from .labelled import fold
@@ -101,3 +106,26 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups = near_duplicates.group_near_duplicates(load(spark, tables_dir, "documents"), shingle_words=3, percent=85)
     return groups.select("doc_id", "n_shingles", "component_id",
                          F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    vectors = load(spark, tables_dir, "embeddings")
+    return nearest_neighbours.nearest(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all vectors, with the error of each and of all vectors of its label."""
+    codes, codebooks = vector_codes.encode_vectors(load(spark, tables_dir, "embeddings"), keep=("label",))
+    codes = Workspace(spark, "compressed-vectors").store(codes, "codes")
+    by_label = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the tenth of all documents whose words are most like those of the benchmark texts."""
+    docs, target = load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark")
+    return importance_resampling.resample(docs, target, percent=10)
