@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 
+from .worker_cache import cached
+
 # White space as the vocabularies' split patterns see it: Python's \s without
 # the four information separators.
 CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -73,7 +74,6 @@ class ChunkEncoder:
         return ids
 
 
-@lru_cache(maxsize=2)
 def encoder(path: str) -> ChunkEncoder:
-    """One encoder per worker process and vocabulary."""
-    return ChunkEncoder(path)
+    """The worker process's encoder for a vocabulary."""
+    return cached(("encoder", path), lambda: ChunkEncoder(path))

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .storage import Workspace
+from .worker_cache import cached
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -39,7 +40,8 @@ ROWS = 5  # minima in a band key
 BANDS = HASHES // ROWS
 FIELD_BITS = 4
 SET_BYTES = 5  # of each shingle hash that confirmation compares
-CHUNK = 4_096
+CHUNK = 4_096  # documents that meet in one task
+CHUNK_SHINGLES = 1 << 21  # and the shingles that they have together
 # The spanning trees join most copies through the buckets of these bands alone, so
 # a large group isn't spanned anew in the buckets of all other bands.
 FIRST_BANDS = 2
@@ -59,9 +61,6 @@ class WordHashes(dict):
         return value
 
 
-_HASHES = WordHashes()
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * _MIX
     return x ^ (x >> np.uint64(29))
@@ -70,7 +69,8 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``size`` words; shorter texts are one shingle, empty ones none."""
     words = WORDS.findall((text or "").translate(LOWER))
-    hashes = np.fromiter(map(_HASHES.__getitem__, words), "u8", len(words))
+    known = cached(("word hashes",), WordHashes)
+    hashes = np.fromiter(map(known.__getitem__, words), "u8", len(words))
     if not len(words):
         return hashes
     size = min(size, len(words))
@@ -202,27 +202,31 @@ def _nodes(docs: DataFrame) -> DataFrame:
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """``key``, ``band``, ``node`` and ``signature`` of all buckets with two or more documents, each set of documents once."""
+    """``key``, ``band``, ``node``, ``signature`` and ``n_shingles`` of all buckets with two or more documents, each set of documents once."""
     keyed = classes.select(F.posexplode("bands").alias("band", "key"), "node")
     sizes = keyed.groupBy("band", "key").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("who"))
     distinct = sizes.filter("n > 1").groupBy("n", "who").agg(F.min(F.struct("band", "key"))["key"].alias("key"))
-    return keyed.join(distinct, "key").drop("who").join(classes.select("node", "signature"), "node")
+    return keyed.join(distinct, "key").drop("who").join(
+        classes.select("node", "signature", "n_shingles"), "node")
 
 
 def _split(buckets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Buckets with several groups, in chunks of about ``CHUNK`` documents or fewer.
+    """Buckets with several groups, in chunks of about ``CHUNK`` documents and ``CHUNK_SHINGLES`` shingles or fewer.
 
     Larger buckets are cut into blocks, and each chunk holds two of them, so
     that every pair of documents meets.  Blocks of a bucket's largest group come
     last and don't meet each other, since their documents are linked already.
     """
     rows = buckets.join(groups, "node")
-    sizes = rows.groupBy("key", "group").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.sum("n").alias("size"), F.max(F.struct("n", "group")).alias("main"), F.count("*").alias("n_groups"))
-    blocks = lambda n: F.ceil(n / (CHUNK // 2)).cast("bigint")
+    sizes = rows.groupBy("key", "group").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("long")).groupBy("key").agg(
+        F.sum("n").alias("size"), F.sum("long").alias("shingles"), F.max(F.struct("n", "group", "long")).alias("main"),
+        F.count("*").alias("n_groups"))
+    blocks = lambda n, long: F.greatest(F.ceil(n / (CHUNK // 2)), F.ceil(long / (CHUNK_SHINGLES // 2))).cast("bigint")
+    main_n, main_long = F.col("main.n"), F.col("main.long")
     sizes = sizes.filter("n_groups > 1").select(
-        "key", "size", F.col("main.group").alias("main"), blocks(F.col("size") - F.col("main.n")).alias("others"),
-        blocks(F.col("main.n")).alias("mains"))
+        "key", ((F.col("size") <= CHUNK) & (F.col("shingles") <= CHUNK_SHINGLES)).alias("small"),
+        F.col("main.group").alias("main"), blocks(F.col("size") - main_n, F.col("shingles") - main_long).alias("others"),
+        blocks(main_n, main_long).alias("mains"))
     last, place = F.col("others") + F.col("mains") - 1, F.xxhash64("node")
     in_main = F.col("group") == F.col("main")
     block = F.when(in_main, F.col("others") + F.pmod(place, F.col("mains"))).otherwise(F.pmod(place, F.col("others")))
@@ -230,7 +234,7 @@ def _split(buckets: DataFrame, groups: DataFrame) -> DataFrame:
                    lambda x: x != F.col("block"))
     chunks = F.transform(met, lambda x: F.least(x, F.col("block")) * (last + 1) + F.greatest(x, F.col("block")))
     return rows.join(sizes, "key").withColumn("block", block).select("key", F.explode(
-        F.when(F.col("size") <= CHUNK, F.array(F.lit(0).cast("bigint"))).otherwise(chunks)).alias("chunk"),
+        F.when(F.col("small"), F.array(F.lit(0).cast("bigint"))).otherwise(chunks)).alias("chunk"),
         "node", "group", "signature")
 
 
@@ -312,7 +316,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     work = Workspace(docs.sparkSession, "near-duplicates")
     sketches = work.store(_sketch(docs, shingle_words), "sketches")
     some = sketches.filter("n_shingles > 0")
-    classes = work.store(some.groupBy("digest").agg(F.min(F.struct("doc_id", "node", "signature", "bands")).alias("c"))
+    classes = work.store(some.groupBy("digest").agg(F.min(F.struct("doc_id", "node", "signature", "bands", "n_shingles")).alias("c"))
                          .select("digest", "c.*"), "classes")
     buckets = work.store(_buckets(classes), "buckets")
     members = buckets.select("node").distinct()

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .labelled import labelled_sample
+from .worker_cache import cached
 
 TOKENS = re.compile(r"[^\W_]+|[^\w\s]+|_+")
 REPEATED, CAPITALS = "<repeated>", "<capitals>"
@@ -133,11 +134,6 @@ def score(text: Column, weights: np.ndarray) -> Column:
     return scored(text)
 
 
-_SHARED: list[WordHashes] = []
-
-
 def _hashes() -> WordHashes:
     """The worker process's word hashes, kept between batches."""
-    if not _SHARED:
-        _SHARED.append(WordHashes())
-    return _SHARED[0]
+    return cached(("word buckets",), WordHashes)

@@ -22,6 +22,7 @@ from spectraflow.llm import (
     quality_rules,
     token_files,
     toxicity,
+    worker_cache,
 )
 from spectraflow.llm.encoding import ChunkEncoder, vocabulary_path
 from spectraflow.session import job_folder
@@ -257,7 +258,8 @@ def test_large_buckets_are_cut_into_bounded_chunks(spark, monkeypatch):
     """One bucket of 600 unlinked documents and one with a group of 500 among 600."""
     monkeypatch.setattr(near_duplicates, "CHUNK", 100)
     group = {i: i if i < 600 or i >= 1_100 else 600 for i in range(1_200)}
-    buckets = spark.createDataFrame([(i // 600, i, b"") for i in group], "key long, node long, signature binary")
+    buckets = spark.createDataFrame([(i // 600, i, b"", 7) for i in group],
+                                    "key long, node long, signature binary, n_shingles long")
     rows = near_duplicates._split(buckets, spark.createDataFrame([*group.items()], "node long, group long")).collect()
     chunks = {}
     for r in rows:
@@ -267,6 +269,26 @@ def test_large_buckets_are_cut_into_bounded_chunks(spark, monkeypatch):
     assert all((a, b) in met for a in group for b in group if a // 600 == b // 600 and group[a] != group[b])
 
 
+def test_long_texts_make_smaller_chunks(spark, monkeypatch):
+    """A bucket of 200 unlinked documents, one of them longer than a chunk should be."""
+    monkeypatch.setattr(near_duplicates, "CHUNK_SHINGLES", 10_000)
+    size = {i: 20_000 if i == 9 else 500 for i in range(200)}
+    buckets = spark.createDataFrame([(1, i, b"", n) for i, n in size.items()],
+                                    "key long, node long, signature binary, n_shingles long")
+    chunks = {}
+    for r in near_duplicates._split(buckets, spark.createDataFrame([(i, i) for i in size], "node long, group long")).collect():
+        chunks.setdefault(r.chunk, []).append(r.node)
+    assert max(sum(size[i] for i in nodes if i != 9) for nodes in chunks.values()) < 20_000  # blocks are dealt by hash
+    assert {(a, b) for nodes in chunks.values() for a in nodes for b in nodes} == {(a, b) for a in size for b in size}
+
+
+def test_a_worker_keeps_one_cache():
+    made = []
+    for key in ("a", "a", "b", "a"):
+        worker_cache.cached((key,), lambda: made.append(key))
+    assert made == ["a", "b", "a"] and len(worker_cache._KEPT) == 1
+
+
 def test_page_text(spark):
     # Invented pages of one site with a template line, comments and broken markup.
     page = ("<title>t</title><nav><a>Menu</a></nav><div class='ad'>Buy</div><article><h1>Head {0}</h1><p>a &amp; <b>b</b>"
