@@ -18,6 +18,18 @@ from spectraflow.sources.tables import load
 LEAST_QUALITY = 0.3
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with names for all but ``doc_id`` and ``text`` that no operator uses for its own columns."""
+    return docs.select("doc_id", "text", *[
+        F.col(f"`{name}`").alias(f"_given_{i}") for i, name in enumerate(docs.columns) if name not in ("doc_id", "text")])
+
+
+def bring_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from rows made of :func:`set_aside`."""
+    return rows.select(*[name if name in ("doc_id", "text") else F.col(f"_given_{i}").alias(name)
+                         for i, name in enumerate(docs.columns)])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier scores at least ``LEAST_QUALITY``."""
     weights = quality_classifier.train(docs, load(spark, tables_dir, "labels"))
@@ -25,20 +37,22 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that no quality rule rejects."""
-    counts = Workspace(spark, "quality-rules").store(quality_rules.measure(docs).select("doc_id", "m"), "counts")
-    cutoffs = quality_rules.choose_cutoffs(counts, load(spark, tables_dir, "labels"))
-    return quality_rules.judge(quality_rules.measure(docs), cutoffs).filter("kept").select(*docs.columns)
+    """Documents that no quality rule rejects; each is measured once."""
+    work = Workspace(spark, "quality-rules")
+    aside = set_aside(docs)
+    measured = work.store(quality_rules.measure(aside), "measured")
+    cutoffs = quality_rules.choose_cutoffs(measured, load(spark, tables_dir, "labels"))
+    return bring_back(quality_rules.judge(measured, cutoffs).filter("kept"), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text."""
-    return exact_duplicates.group_exact_duplicates(docs).filter("kept").select(*docs.columns)
+    return bring_back(exact_duplicates.group_exact_duplicates(set_aside(docs)).filter("kept"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return bring_back(near_duplicates.drop_near_duplicates(set_aside(docs)), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
