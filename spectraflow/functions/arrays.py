@@ -30,3 +30,20 @@ def pad_to(values: Column, n: Column) -> Column:
     """The first ``n`` elements of ``values``, padded with NULLs when shorter."""
     filler = F.array_repeat(F.lit(None).cast("double"), F.greatest(n.cast("int"), F.lit(0)))
     return F.slice(F.concat(values, filler), 1, F.greatest(n.cast("int"), F.lit(0)))
+
+
+def bitmap_values(bucket: Column, bits: Column) -> Column:
+    """Numbers whose bits Spark's bitmap aggregates set, for a bitmap and its bucket number.
+
+    A bitmap holds 512 words of 64 bits; those without a set bit are skipped, so sparse bitmaps unpack fast.
+    """
+    words = let(bits, lambda stored: F.transform(F.sequence(F.lit(0), F.lit(511)), lambda w: F.conv(
+        F.hex(F.substr(stored, w * 8 + 1, F.lit(8))), 16, -10).cast("bigint")))
+
+    def positions(word: Column, w: Column) -> Column:
+        # Bytes are stored in order, each with its lowest bit first.
+        on = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda j: F.getbit(word, F.lit(56) - j + 2 * (j % 8)) == 1)
+        return F.when(word == 0, F.array().cast("array<int>")).otherwise(F.transform(on, lambda j: w * 64 + j))
+
+    found = F.flatten(F.transform(words, positions))
+    return F.transform(found, lambda p: F.when(bucket > 0, (bucket - 1) * 32768 + p + 1).otherwise(bucket * 32768 - p))

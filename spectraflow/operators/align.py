@@ -5,13 +5,15 @@ join is replaced by set logic that never shuffles points:
 
 1. each file's points are binned and collapsed per bin inside its own row
    (array expressions, no shuffle);
-2. the bins present in a run are gathered with a partial ``collect_set``,
-   so only distinct bin keys travel;
+2. the bins present in a run are gathered in bitmaps of a fixed size, however
+   many files or points the run has;
 3. every file row is joined to its run's sorted bin list (one row per run)
-   and expanded to one value per bin by merging two sorted arrays in-row.
+   and becomes an array with one cell per bin, by merging two sorted arrays
+   in-row.
 
-Output rows are spectra x bins per run, exactly the cells of the aligned
-matrix, with NULL where a spectrum lacks a bin.
+Jobs select, label and correct these rows while they are arrays; only the
+result is exploded to one row per spectrum and bin, NULL where a spectrum
+lacks a bin.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.arrays import indices, let
+from ..functions.arrays import bitmap_values, indices, let
 from ..functions.numeric import bin_wavenumber, decimal_bin_key, float_bin_key
 
 ON_DUPLICATE = ("error", "first", "mean")
@@ -94,17 +96,17 @@ def file_bins(parsed: DataFrame, mode: str = "float", on_duplicate: str = "error
 
 
 def run_grids(files: DataFrame, group_col: str = "run_id") -> DataFrame:
-    """Sorted bin keys present in each run, and whether any file conflicts.
+    """Sorted bin keys present in each run (``grid``), and whether any file conflicts.
 
-    ``collect_set`` aggregates partially on the map side, so a run's
-    partial sets hold only distinct keys; the set per run is bounded by the
-    wavenumber range over the 0.1 grid, not by the number of files.
+    Bins are gathered as bits: the buffer of a run takes 4 KB for each range of
+    32,768 bins in use, and is merged before and after the shuffle.
     """
-    exploded = files.select(group_col, "has_conflict", F.explode_outer("bins.row_key").alias("row_key"))
-    return exploded.groupBy(group_col).agg(
-        F.array_sort(F.collect_set("row_key")).alias("grid"),
-        F.max(F.col("has_conflict").cast("int")).alias("_conflict"),
-    ).withColumn("run_has_conflict", F.col("_conflict") == 1).drop("_conflict")
+    keys = files.select(group_col, "has_conflict", F.explode_outer("bins.row_key").alias("k"))
+    ranges = keys.groupBy(group_col, F.bitmap_bucket_number("k").alias("range")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("k")).alias("bits"), F.max("has_conflict").alias("conflict"))
+    return ranges.groupBy(group_col).agg(
+        F.array_sort(F.flatten(F.collect_list(bitmap_values(F.col("range"), F.col("bits"))))).alias("grid"),
+        F.max("conflict").alias("run_has_conflict"))
 
 
 def fill_grid(grid: Column, bins: Column) -> Column:
@@ -122,24 +124,24 @@ def fill_grid(grid: Column, bins: Column) -> Column:
     def read(m: Column) -> Column:
         def value(j: Column) -> Column:
             prev = F.get(m, j - 1)
-            cur = F.get(m, j)
-            hit = (j > 0) & (prev["t"] == 0) & (prev["k"] == cur["k"])
-            return F.struct(cur["k"].alias("row_key"), F.when(hit, prev["v"]).alias("intensity"))
+            return F.when((j > 0) & (prev["t"] == 0) & (prev["k"] == F.get(m, j)["k"]), prev["v"])
         return F.transform(F.filter(indices(F.size(m)), lambda j: F.get(m, j)["t"] == 1), value)
 
     return let(F.array_sort(F.concat(g, b)), read)
 
 
-def align(spectra: DataFrame, grids: DataFrame, group_col: str = "run_id") -> DataFrame:
-    """Expand spectra (one row per file, with ``bins``) to one row per grid bin.
+def aligned_cells(files: DataFrame, grids: DataFrame, group_col: str = "run_id") -> DataFrame:
+    """Files with ``cells``, one per key of their run's ``grid``, instead of ``bins``.
 
     The join is many files to one grid row per run.  Adaptive execution
     broadcasts the grids when they are small and otherwise splits a skewed
     run's partition of files across tasks.
     """
-    joined = spectra.join(grids.select(group_col, "grid"), group_col)
-    filled = joined.withColumn("_cells", fill_grid(F.col("grid"), F.col("bins"))).drop("grid", "bins")
-    out = filled.select("*", F.explode("_cells").alias("_c")).drop("_cells")
-    return (out.withColumn("row_key", F.col("_c.row_key"))
-            .withColumn("wavenumber", bin_wavenumber(F.col("_c.row_key")))
-            .withColumn("intensity", F.col("_c.intensity")).drop("_c"))
+    return files.join(grids, group_col).withColumn("cells", fill_grid(F.col("grid"), F.col("bins"))).drop("bins")
+
+
+def explode_cells(aligned: DataFrame) -> DataFrame:
+    """One row per file and bin, with ``row_key``, ``wavenumber`` and ``intensity``."""
+    cells = F.arrays_zip(F.col("grid").alias("row_key"), F.col("cells").alias("intensity"))
+    others = [c for c in aligned.columns if c not in ("grid", "cells")]
+    return aligned.select(*others, F.inline(cells)).withColumn("wavenumber", bin_wavenumber(F.col("row_key")))

@@ -15,19 +15,39 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..sources.spectrum_files import current_files, parsed_files
-from .align import align, file_bins, run_grids
+from .align import aligned_cells, explode_cells, file_bins, run_grids
 from .order import natural_order, time_order, with_file_time
 
 REJECT_COLUMNS = ("run_id", "file_id", "file_name", "reason")
 
 
 class Combined(NamedTuple):
-    """Result of a combine: aligned long points, the numbered spectra (one
-    row per kept file) and the files or runs left out."""
-    points: DataFrame
-    spectra: DataFrame
+    """Result of a combine.
+
+    ``files`` has one numbered row per file with points, with its own ``bins``;
+    ``grids`` one row per run that can be combined, with all its bins.  Jobs that keep, relabel or
+    correct spectra work on these and align last.  ``rejects`` lists the files
+    and runs left out.
+    """
+    files: DataFrame
+    grids: DataFrame
     rejects: DataFrame
 
+    @property
+    def spectra(self) -> DataFrame:
+        """The numbered files of all runs in ``grids``, without their bins."""
+        return self.files.drop("bins").join(self.grids.select("run_id"), "run_id", "left_semi")
+
+    @property
+    def aligned(self) -> DataFrame:
+        """One row per file, with a cell for each bin of its run."""
+        return aligned_cells(self.files, self.grids)
+
+    @property
+    def points(self) -> DataFrame:
+        """One row per file and bin of its run."""
+        return explode_cells(self.aligned)
+
 
 def _reject(df: DataFrame, reason) -> DataFrame:
     reason = F.lit(reason) if isinstance(reason, str) else reason
@@ -43,10 +63,10 @@ def _run_rejects(grids: DataFrame, spectra: DataFrame, reason: str) -> DataFrame
 def combine_series(files: DataFrame, mode: str = "float", on_duplicate: str = "error"):
     """Align every run's current ``*.csv`` files in natural file-name order.
 
-    Returns ``Combined(points, spectra, rejects)``.  ``points`` has one row per spectrum and
-    per bin present in its run: ``run_id, spectrum_idx, source_file, file_id,
-    row_key, wavenumber, intensity``.  With ``on_duplicate="error"`` a run
-    where a file has two points in one bin is left out and reported.
+    The result's ``points`` have one row per spectrum and per bin present in its
+    run: ``run_id, spectrum_idx, source_file, file_id, label, row_key, wavenumber,
+    intensity``; the label is the file name.  With ``on_duplicate="error"`` a
+    run where a file has two points in one bin is left out and reported.
     """
     return combine_parsed(parsed_files(current_files(files)), mode, on_duplicate)
 
@@ -70,13 +90,9 @@ def combine_parsed(parsed: DataFrame, mode: str = "float", on_duplicate: str = "
         grids = grids.filter(~F.col("run_has_conflict"))
     # Rank the narrow keys only, then attach the ranks to the per-file bins.
     ranks = natural_order(usable.select("run_id", "file_id", "file_name"))
-    spectra = usable.select("run_id", "file_id", "file_name", "bins").join(ranks, ["run_id", "file_id", "file_name"])
-    points = align(spectra, grids).select(
-        "run_id", "spectrum_idx", F.col("file_name").alias("source_file"), "file_id",
-        "row_key", "wavenumber", "intensity")
-    kept = spectra.join(grids.select("run_id"), "run_id", "left_semi").select(
-        "run_id", "spectrum_idx", "file_id", "file_name", F.col("file_name").alias("label"))
-    return Combined(points, kept, rejects)
+    numbered = usable.select("run_id", "file_id", "file_name", "bins").join(ranks, ["run_id", "file_id", "file_name"])
+    named = numbered.withColumn("label", F.col("file_name")).withColumnRenamed("file_name", "source_file")
+    return Combined(named, grids.select("run_id", "grid"), rejects)
 
 
 def time_resolved_files(files: DataFrame) -> DataFrame:
@@ -106,8 +122,7 @@ def time_file_rejects(files: DataFrame) -> DataFrame:
 def combine_time_resolved(files: DataFrame, mode: str = "float", on_duplicate: str = "error"):
     """Align time-stamped files, labelled and ordered by their time.
 
-    Returns ``Combined(points, spectra, rejects)``; points carry ``label`` (time to two
-    decimals, no unit) and ``file_time``.  Files whose rounded times collide
+    Spectra and points carry ``label`` (time to two decimals, no unit) and ``file_time``.  Files whose rounded times collide
     are all kept, ordered by raw time.
     """
     tr = materialize(file_bins(time_resolved_files(files), mode, on_duplicate).select(
@@ -120,10 +135,5 @@ def combine_time_resolved(files: DataFrame, mode: str = "float", on_duplicate: s
         grids = grids.filter(~F.col("run_has_conflict"))
     keys = ["run_id", "file_id", "file_name", "file_time", "label", "time_value"]
     ranks = time_order(kept.select(*keys))
-    spectra = kept.select(*keys, "bins").join(ranks, keys)
-    points = align(spectra, grids).select(
-        "run_id", "spectrum_idx", "label", "file_time", F.col("file_name").alias("source_file"),
-        "file_id", "row_key", "wavenumber", "intensity")
-    kept = spectra.join(grids.select("run_id"), "run_id", "left_semi").select(
-        "run_id", "spectrum_idx", "file_id", "file_name", "label", "file_time")
-    return Combined(points, kept, rejects)
+    numbered = kept.select(*keys, "bins").join(ranks, keys).drop("time_value")
+    return Combined(numbered.withColumnRenamed("file_name", "source_file"), grids.select("run_id", "grid"), rejects)

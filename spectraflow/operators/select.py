@@ -98,7 +98,8 @@ def match_vertices(stats: DataFrame, cv_settings: DataFrame, tol_pos: Column | N
         .select("matrix_id", "target_name", "target", "m.first_idx", "m.last_idx")
 
 
-def match_grid(stats: DataFrame, tol_pos: Column | None = None, tol_neg: Column | None = None) -> DataFrame:
+def match_grid(stats: DataFrame, tol_pos: Column | None = None, tol_neg: Column | None = None,
+               least_values: int = 2) -> DataFrame:
     """First and last position near each point of a uniform potential grid.
 
     Grid points are ``g_k = vmin + k*((vmin+step)-vmin)`` for ``k`` below
@@ -110,7 +111,7 @@ def match_grid(stats: DataFrame, tol_pos: Column | None = None, tol_neg: Column
     c = F.col
     tp = c("step") if tol_pos is None else tol_pos
     tn = c("step") if tol_neg is None else tol_neg
-    s = stats.filter((c("n_values") >= 2) & (c("step") > 0)).select(
+    s = stats.filter((c("n_values") >= least_values) & (c("step") > 0)).select(
         "matrix_id", "values", "v_min", "v_max", "step", tp.alias("_tp"), tn.alias("_tn"))
     s = (s.withColumn("_d", (c("v_min") + c("step")) - c("v_min"))
          .withColumn("_K", F.ceil(((c("v_max") + c("step") / 2) - c("v_min")) / c("step")).cast("bigint")))
@@ -135,7 +136,8 @@ def thin_cv(stats: DataFrame, cv_settings: DataFrame, step: float | None = None,
 
     The grid step and both tolerances default to the suggested step of each
     matrix; explicit values apply to all matrices.  Matrices with an
-    unmatched label, fewer than two spectra or a zero step are left out.
+    unmatched label are left out, and those that suggest no step (fewer than
+    two spectra, or equal potentials) unless ``step`` is given.
     Returns ``matrix_id, spectrum_idx``.
     """
     c = F.col
@@ -143,13 +145,14 @@ def thin_cv(stats: DataFrame, cv_settings: DataFrame, step: float | None = None,
         if step <= 0:
             raise ValueError("step must be positive")
         stats = stats.withColumn("step", F.lit(float(step)))
+    least = 1 if step is not None else 2
     tp = None if tol_pos is None else F.lit(float(tol_pos))
     tn = None if tol_neg is None else F.lit(float(tol_neg))
-    ok = stats.filter((c("n_values") == c("n_spectra")) & (c("n_spectra") >= 2) & (c("step") > 0))
+    ok = stats.filter((c("n_values") == c("n_spectra")) & (c("n_spectra") >= least) & (c("step") > 0))
     ok = ok.join(cv_settings.select("run_id").distinct(), "run_id", "left_semi")
     ends = ok.select("matrix_id", F.explode(F.array(F.lit(0).cast("bigint"), c("n_spectra") - 1)).alias("spectrum_idx"))
     v = match_vertices(ok, cv_settings, tp, tn)
-    g = match_grid(ok, tp, tn)
+    g = match_grid(ok, tp, tn, least)
     picks = [ends]
     for m in (v, g):
         picks.append(m.select("matrix_id", F.explode(F.array("first_idx", "last_idx")).alias("spectrum_idx")))
@@ -159,14 +162,14 @@ def thin_cv(stats: DataFrame, cv_settings: DataFrame, step: float | None = None,
     return out.distinct()
 
 
-def thin_cv_rejects(stats: DataFrame, cv_settings: DataFrame) -> DataFrame:
-    """Matrices CV-aware thinning leaves out, with the reason."""
+def thin_cv_rejects(stats: DataFrame, cv_settings: DataFrame, step: float | None = None) -> DataFrame:
+    """Matrices CV-aware thinning leaves out, with the reason; a given ``step`` spares those that suggest none."""
     c = F.col
     s = stats.join(cv_settings.select("run_id", F.lit(True).alias("_has")), "run_id", "left")
     reason = (F.when(c("_has").isNull(), F.lit("no cv settings"))
               .when(c("n_values") < c("n_spectra"), F.lit("unmatched label"))
-              .when(c("n_spectra") < 2, F.lit("fewer than two spectra"))
-              .when(c("step") == 0, F.lit("zero step")))
+              .when((c("n_spectra") < 2) & F.lit(step is None), F.lit("fewer than two spectra"))
+              .when((c("step") == 0) & F.lit(step is None), F.lit("zero step")))
     return s.select("matrix_id", "run_id", reason.alias("reason")).filter(c("reason").isNotNull())
 
 

@@ -168,8 +168,7 @@ def write_series_matrices(spark: SparkSession, tables_dir: str, out_dir: str) ->
 def write_combined_instruments(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """One wide CSV per run of :func:`combine_instrument_runs`, files and runs left out beside."""
     combined = _combined_spectra(spark, tables_dir)
-    labels = combined.spectra.select("run_id", "spectrum_idx", "label")
-    sinks.write_lines(sinks.wide_lines(combined.points, labels, ["run_id"]), f"{out_dir}/matrices", ["run_id"])
+    sinks.write_lines(sinks.aligned_lines(combined.aligned), f"{out_dir}/matrices", ["run_id"])
     sinks.write_parquet(combined.rejects, f"{out_dir}/rejects")
 
 

@@ -225,18 +225,31 @@ def _cv_stats(spark, tables_dir) -> DataFrame:
     return materialize(S.value_stats(M.headers(_lines(spark, tables_dir)), parse_potential))
 
 
-def thin_matrices_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ends plus first and last spectra near the start, vertices and potential grid."""
+def thin_matrices_cv(spark: SparkSession, tables_dir: str, step: float | None = None,
+                     tol_pos: float | None = None, tol_neg: float | None = None) -> DataFrame:
+    """Ends plus first and last spectra near the start, vertices and potential grid.
+
+    The grid's step and how far above and below a target a label may lie are in
+    volts; each defaults to the step suggested for the matrix.
+    """
     cv = ST.latest(_settings(spark, tables_dir), "cv")
-    kept = S.thin_cv(_cv_stats(spark, tables_dir), cv)
+    kept = S.thin_cv(_cv_stats(spark, tables_dir), cv, step, tol_pos, tol_neg)
     lab = M.labels(_lines(spark, tables_dir)).select("matrix_id", "spectrum_idx", "label")
     return lab.join(kept, ["matrix_id", "spectrum_idx"], "left_semi")
 
 
-def thin_cv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Matrices CV-aware thinning leaves out, and why."""
+def thin_cv_rejects(spark: SparkSession, tables_dir: str, step: float | None = None) -> DataFrame:
+    """Matrices that CV-aware thinning (to a given step, if any) leaves out, and why."""
     cv = ST.latest(_settings(spark, tables_dir), "cv")
-    return S.thin_cv_rejects(_cv_stats(spark, tables_dir), cv)
+    return S.thin_cv_rejects(_cv_stats(spark, tables_dir), cv, step)
+
+
+def write_thinned_cv(spark: SparkSession, tables_dir: str, out_dir: str, step: float | None = None,
+                     tol_pos: float | None = None, tol_neg: float | None = None) -> None:
+    """Write each matrix thinned as by :func:`thin_matrices_cv`, with all data lines, and those left out beside."""
+    kept = thin_matrices_cv(spark, tables_dir, step, tol_pos, tol_neg)
+    write_selected(spark, tables_dir, kept, f"{out_dir}/matrices")
+    sinks.write_parquet(thin_cv_rejects(spark, tables_dir, step), f"{out_dir}/rejects")
 
 
 def suggest_voltage_step(spark: SparkSession, tables_dir: str) -> DataFrame:

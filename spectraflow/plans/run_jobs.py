@@ -2,8 +2,8 @@
 
 The pipelines chain the operators the way a lab processes a run: combine the
 files, label the spectra, subtract a background, thin and crop.  Every step
-keeps to the small spectra table where it can; only background subtraction
-touches the points, through an equi-join on (run, bin).
+keeps to the small spectra table where it can.  Spectra are arrays of cells
+while they are selected and corrected; only results are exploded to points.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from ..functions.sweep import with_cv_potential, with_lv_potential
 from ..operators import combine as C
 from ..operators import label as L
 from ..operators import settings as ST
-from ..operators.align import file_bins
+from ..operators.align import aligned_cells, explode_cells, file_bins
 from ..operators.correct import reverse_intensities
 from ..operators.summary import delivery_duplicates as _dups
 from ..operators.summary import run_catalog as _catalog
@@ -101,19 +101,23 @@ def crop_spectra(spectra: DataFrame, runs: DataFrame, value_col: str = "axis_val
     return j.filter(F.coalesce(keep, F.lit(False))).drop("lo", "hi", "has_bounds")
 
 
-def subtract_run_background(points: DataFrame, spectra: DataFrame, runs: DataFrame) -> DataFrame:
-    """Subtract each run's background spectrum (``background_idx``, default 0).
+def run_backgrounds(files: DataFrame, grids: DataFrame, runs: DataFrame) -> DataFrame:
+    """Grid of each run with its background spectrum (``background_idx``, default 0) as cells beside it.
 
-    Runs whose background position is beyond their spectra are left
-    uncorrected.  The background cells are joined on (run, bin), keys fine
-    enough to spread a large run over many tasks.
+    ``background`` is NULL for runs whose background position is beyond their spectra.
     """
-    bg_idx = runs.select("run_id", F.coalesce(F.col("background_idx"), F.lit(0)).cast("bigint").alias("bg_idx"))
-    bg = points.join(bg_idx, "run_id").filter(F.col("spectrum_idx") == F.col("bg_idx")).select(
-        "run_id", "row_key", F.col("intensity").alias("bg_intensity"), F.lit(True).alias("_has_bg"))
-    j = points.join(bg, ["run_id", "row_key"], "left")
-    value = F.when(F.col("_has_bg"), F.col("intensity") - F.col("bg_intensity")).otherwise(F.col("intensity"))
-    return j.withColumn("intensity", value).drop("bg_intensity", "_has_bg")
+    position = F.coalesce(F.col("background_idx"), F.lit(0)).cast("bigint")
+    chosen = files.select("run_id", "spectrum_idx", "bins").join(
+        runs.select("run_id", position.alias("spectrum_idx")), ["run_id", "spectrum_idx"])
+    cells = aligned_cells(chosen, grids).select("run_id", F.col("cells").alias("background"))
+    return grids.join(cells, "run_id", "left")
+
+
+def corrected_cells(files: DataFrame, backgrounds: DataFrame) -> DataFrame:
+    """Aligned spectra minus their run's background; runs without one keep their cells."""
+    aligned = aligned_cells(files, backgrounds)
+    less = F.zip_with("cells", "background", lambda x, b: x - b)
+    return aligned.withColumn("cells", F.when(F.col("background").isNull(), F.col("cells")).otherwise(less)).drop("background")
 
 
 # ---------------------------------------------------------------- pipelines
@@ -131,9 +135,9 @@ def time_resolved_shift_crop(spark: SparkSession, tables_dir: str) -> DataFrame:
     unshifted = spectra.filter(F.col("ref_s").isNull()).drop("ref_s").withColumn("old_label", F.col("label"))
     labelled = shifted.unionByName(unshifted).withColumn("axis_value", parse_trailing_number(F.col("label")))
     kept = crop_spectra(labelled, runs)
-    out = res.points.drop("label").join(
+    files = res.files.drop("label").join(
         kept.select("run_id", "spectrum_idx", "label", "old_label", "axis_value"), ["run_id", "spectrum_idx"])
-    return out.select("run_id", "spectrum_idx", "label", "old_label", "axis_value", "file_time",
+    return explode_cells(aligned_cells(files, res.grids)).select("run_id", "spectrum_idx", "label", "old_label", "axis_value", "file_time",
                       "source_file", "row_key", "wavenumber", "intensity")
 
 
@@ -167,8 +171,8 @@ def cv_labelled_time_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     res = C.combine_time_resolved(files)
     spectra = with_counts(res.spectra.withColumnRenamed("label", "time_label"))
     labelled = L.label_cv(spectra, cv).select("run_id", "spectrum_idx", "label", "axis_value", "time_label")
-    out = res.points.drop("label").join(labelled, ["run_id", "spectrum_idx"])
-    return out.select("run_id", "spectrum_idx", "label", "axis_value", "time_label", "file_time",
+    files = res.files.drop("label").join(labelled, ["run_id", "spectrum_idx"])
+    return explode_cells(aligned_cells(files, res.grids)).select("run_id", "spectrum_idx", "label", "axis_value", "time_label", "file_time",
                       "source_file", "row_key", "wavenumber", "intensity")
 
 
@@ -218,6 +222,13 @@ def process_all_runs_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def process_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points of :func:`processed_spectra`: one row per kept spectrum and bin, with ``run_id, kind,
+    spectrum_idx, label, axis_value, source_file, row_key, wavenumber, intensity``."""
+    return explode_cells(processed_spectra(spark, tables_dir)).select(
+        "run_id", "kind", "spectrum_idx", "label", "axis_value", "source_file", "row_key", "wavenumber", "intensity")
+
+
+def processed_spectra(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Process every run end to end, by its kind.
 
     * ``time`` runs combine their time-stamped files in time order; their
@@ -231,8 +242,8 @@ def process_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
       negative) and cropped to ``crop_start``/``crop_stop`` snapped to the
       run's axis values.
 
-    Returns one row per kept spectrum and bin: ``run_id, kind, spectrum_idx,
-    label, axis_value, source_file, row_key, wavenumber, intensity``.
+    Returns one row per kept spectrum, with its run's ``grid`` of bins and its
+    ``cells``.
     """
     c = F.col
     runs = _runs(spark, tables_dir).withColumn("kind", F.lower(F.trim("kind")))
@@ -241,10 +252,9 @@ def process_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     time_ids = runs.filter(c("kind") == "time").select("run_id")
     series = C.combine_series(files.join(time_ids, "run_id", "left_anti"))
     timed = C.combine_time_resolved(files.join(time_ids, "run_id", "left_semi"))
-    spectra = materialize(series.spectra.select("run_id", "spectrum_idx", "label").unionByName(
-        timed.spectra.select("run_id", "spectrum_idx", "label")))
-    cols = ["run_id", "spectrum_idx", "source_file", "row_key", "wavenumber", "intensity"]
-    points = materialize(series.points.select(*cols).unionByName(timed.points.select(*cols)))
+    numbered = materialize(series.files.unionByName(timed.files.drop("file_time")))
+    grids = materialize(series.grids.unionByName(timed.grids))
+    spectra = numbered.select("run_id", "spectrum_idx", "label")
 
     cv = ST.latest(settings, "cv").select("run_id", *[c(x).alias("cv_" + x) for x in (
         "t_eq", "e_begin", "e_vertex1", "e_vertex2", "scan_rate", "n_scans")])
@@ -281,19 +291,16 @@ def process_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     thinned = s.filter(keep).drop("skip_every", "n_spectra")
     kept = materialize(crop_spectra(thinned, runs))
 
-    corrected = subtract_run_background(points, spectra, runs)
-    out = corrected.join(kept.select("run_id", "spectrum_idx", "kind", "label", "axis_value"),
-                         ["run_id", "spectrum_idx"])
-    return out.select("run_id", "kind", "spectrum_idx", "label", "axis_value", "source_file", "row_key",
-                      "wavenumber", "intensity")
+    chosen = numbered.select("run_id", "spectrum_idx", "source_file", "bins").join(
+        kept.select("run_id", "spectrum_idx", "kind", "label", "axis_value"), ["run_id", "spectrum_idx"])
+    return corrected_cells(chosen, run_backgrounds(numbered, grids, runs))
 
 
 def write_processed_runs(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write :func:`process_all_runs` as one wide CSV per run and as Parquet."""
-    pts = process_all_runs(spark, tables_dir)
-    labels = pts.select("run_id", "spectrum_idx", "label").distinct()
-    sinks.write_lines(sinks.wide_lines(pts, labels, ["run_id"]), f"{out_dir}/matrices", ["run_id"])
-    sinks.write_parquet(pts, f"{out_dir}/points", ["run_id"])
+    aligned = materialize(processed_spectra(spark, tables_dir))
+    sinks.write_lines(sinks.aligned_lines(aligned), f"{out_dir}/matrices", ["run_id"])
+    sinks.write_parquet(explode_cells(aligned).drop("file_id"), f"{out_dir}/points", ["run_id"])
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -95,31 +95,27 @@ def _combined(spark, tables_dir, mode="float", on_duplicate="error"):
 def combine_spectrum_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every run's files aligned on the 0.1 cm-1 grid in natural name order;
     runs where a file has two points in one bin are left out."""
-    return _combined(spark, tables_dir)[0].select(*COMBINED_COLUMNS)
+    return _combined(spark, tables_dir).points.select(*COMBINED_COLUMNS)
 
 
 def combine_spectrum_folders_first(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`combine_spectrum_folders`, keeping a bin's earliest point."""
-    return _combined(spark, tables_dir, on_duplicate="first")[0].select(*COMBINED_COLUMNS)
+    return _combined(spark, tables_dir, on_duplicate="first").points.select(*COMBINED_COLUMNS)
 
 
 def combine_spectrum_folders_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`combine_spectrum_folders`, averaging a bin's points."""
-    return _combined(spark, tables_dir, on_duplicate="mean")[0].select(*COMBINED_COLUMNS)
+    return _combined(spark, tables_dir, on_duplicate="mean").points.select(*COMBINED_COLUMNS)
 
 
 def combine_spectrum_folders_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`combine_spectrum_folders` with decimal binning (exact tenths keep their bin)."""
-    return _combined(spark, tables_dir, mode="decimal")[0].select(*COMBINED_COLUMNS)
-
-
-def _matrix_lines(combined: C.Combined) -> DataFrame:
-    return sinks.wide_lines(combined.points, combined.spectra.select("run_id", "spectrum_idx", "label"), ["run_id"])
+    return _combined(spark, tables_dir, mode="decimal").points.select(*COMBINED_COLUMNS)
 
 
 def combined_matrix_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the wide CSV matrix that :func:`write_combined` writes for each run."""
-    return _matrix_lines(_combined(spark, tables_dir)).select("run_id", F.col("line_no").cast("int").alias("line_no"), "line")
+    return sinks.aligned_lines(_combined(spark, tables_dir).aligned).select("run_id", F.col("line_no").cast("int").alias("line_no"), "line")
 
 
 def combine_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,16 +172,15 @@ def write_combined(spark: SparkSession, tables_dir: str, out_dir: str, mode: str
     Fails if ``out_dir`` exists, so a rerun never overwrites or re-reads it.
     """
     combined = _combined(spark, tables_dir, mode, on_duplicate)
-    sinks.write_lines(_matrix_lines(combined), f"{out_dir}/matrices", ["run_id"])
+    sinks.write_lines(sinks.aligned_lines(combined.aligned), f"{out_dir}/matrices", ["run_id"])
     sinks.write_parquet(combined.rejects, f"{out_dir}/rejects")
 
 
 def write_time_resolved(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write one wide CSV per run with time labels, plus the rejects."""
-    points, spectra, rejects = C.combine_time_resolved(_files(spark, tables_dir))
-    labels = spectra.select("run_id", "spectrum_idx", "label")
-    sinks.write_lines(sinks.wide_lines(points, labels, ["run_id"]), f"{out_dir}/matrices", ["run_id"])
-    sinks.write_parquet(rejects, f"{out_dir}/rejects")
+    combined = C.combine_time_resolved(_files(spark, tables_dir))
+    sinks.write_lines(sinks.aligned_lines(combined.aligned), f"{out_dir}/matrices", ["run_id"])
+    sinks.write_parquet(combined.rejects, f"{out_dir}/rejects")
 
 
 def write_points(spark: SparkSession, tables_dir: str, out_dir: str) -> None:

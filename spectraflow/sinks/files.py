@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.arrays import let
+from ..functions.numeric import bin_wavenumber
 from ..functions.text import drop_trailing_cr, raw_fields
 from ..operators.ranking import rank_within
 from ..session import materialize, read_if_exists
@@ -24,20 +25,30 @@ def csv_quote(text: Column) -> Column:
 
 
 def number_text(x: Column) -> Column:
-    """Cell text: all digits of the double as a plain decimal, empty for NULL.
+    """Cell text: all digits of the double as a plain decimal, empty for NULL."""
+    return let(x.cast("string"), plain_decimal)
+
+
+def cells_text(cells: Column) -> Column:
+    """Comma-separated cell texts of an array of doubles."""
+    return F.array_join(F.transform(cells.cast("array<string>"), plain_decimal), ",", "")
+
+
+def plain_decimal(text: Column) -> Column:
+    """Number text without an exponent, empty for NULL.
 
     Spark prints small and large values with an exponent, which spectrum
     files don't allow; the digits are moved instead, so none is lost.
     """
-    text = x.cast("string")
     digits = F.regexp_replace(F.substring_index(text, "E", 1), r"\.0$|[-.]", "")
     power = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
-    large = F.concat(F.rpad(digits, F.greatest(power + 1, F.length(digits)), "0"))
     large = F.when(F.length(digits) > power + 1, F.concat(
-        F.substring(digits, F.lit(1), power + 1), F.lit("."), F.substring(digits, power + 2, F.length(digits)))).otherwise(large)
-    plain = F.concat(F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit("")), F.when(power < 0, small).otherwise(large))
-    return F.coalesce(F.when(power.isNull(), text).otherwise(plain), F.lit(""))
+        F.substring(digits, F.lit(1), power + 1), F.lit("."), F.substring(digits, power + 2, F.length(digits)))
+    ).otherwise(F.rpad(digits, power + 1, "0"))
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return F.coalesce(F.when(~text.contains("E"), text).otherwise(
+        F.concat(sign, F.when(power < 0, small).otherwise(large))), F.lit(""))
 
 
 def write_lines(lines: DataFrame, path: str, group_cols: list[str], mode: str = "errorifexists") -> None:
@@ -57,6 +68,41 @@ def write_lines(lines: DataFrame, path: str, group_cols: list[str], mode: str =
               ignoreTrailingWhiteSpace=False).csv(path))
 
 
+def header_lines(labels: DataFrame, group_cols: list[str], axis_name: str) -> DataFrame:
+    """Line 0 of each wide matrix: the axis name and the labels in position order, CSV-quoted."""
+    head = labels.groupBy(*group_cols).agg(
+        F.array_sort(F.collect_list(F.struct("spectrum_idx", "label"))).alias("_l"))
+    return head.select(*group_cols, F.lit(0).cast("bigint").alias("line_no"),
+                       F.concat_ws(",", F.lit(axis_name),
+                                   F.array_join(F.transform("_l", lambda x: csv_quote(F.coalesce(x["label"], F.lit("")))),
+                                                ",", "")).alias("line"))
+
+
+BLOCK = 64  # bins that are transposed together
+
+
+def aligned_lines(aligned: DataFrame, axis_name: str = "Wavenumber") -> DataFrame:
+    """Lines of a wide matrix per run from aligned spectra, one row per spectrum.
+
+    ``aligned`` has ``run_id, spectrum_idx, label``, the run's sorted ``grid``
+    of bins and a cell for each of them.  Spectra are cut into blocks of
+    ``BLOCK`` bins, gathered by run and block, and turned into lines in-row; so
+    the shuffle carries one row per spectrum and block, not one per cell, and
+    a line's number follows from its place in the block.
+    """
+    first = F.sequence(F.lit(0), F.size("grid") - 1, F.lit(BLOCK))
+    blocks = aligned.filter(F.size("grid") > 0).select("run_id", "spectrum_idx", "grid", "cells", F.explode(first).alias("start"))
+    cut = blocks.select("run_id", "spectrum_idx", "start", F.slice("grid", F.col("start") + 1, BLOCK).alias("keys"),
+                        F.slice("cells", F.col("start") + 1, BLOCK).alias("cells"))
+    gathered = cut.groupBy("run_id", "start").agg(
+        F.first("keys").alias("keys"), F.array_sort(F.collect_list(F.struct("spectrum_idx", "cells"))).alias("spectra"))
+    lines = let(F.col("spectra")["cells"], lambda rows: F.transform("keys", lambda key, k: F.concat(
+        number_text(bin_wavenumber(key)), F.lit(","), cells_text(F.transform(rows, lambda cells: F.get(cells, k))))))
+    body = gathered.select("run_id", "start", F.posexplode(lines).alias("k", "line"))
+    return header_lines(aligned, ["run_id"], axis_name).unionByName(body.select(
+        "run_id", (F.col("start") + F.col("k") + 1).cast("bigint").alias("line_no"), "line"))
+
+
 def wide_lines(points: DataFrame, labels: DataFrame, group_cols: list[str], axis_name: str = "Wavenumber") -> DataFrame:
     """Lines of a wide matrix per group from long points.
 
@@ -66,12 +112,7 @@ def wide_lines(points: DataFrame, labels: DataFrame, group_cols: list[str], axis
     ``k`` is the ``k``-th bin in ascending ``row_key`` with one cell per
     spectrum, empty where missing.
     """
-    head = labels.groupBy(*group_cols).agg(
-        F.array_sort(F.collect_list(F.struct("spectrum_idx", "label"))).alias("_l"))
-    head = head.select(*group_cols, F.lit(0).cast("bigint").alias("line_no"),
-                       F.concat_ws(",", F.lit(axis_name),
-                                   F.array_join(F.transform("_l", lambda x: csv_quote(F.coalesce(x["label"], F.lit("")))),
-                                                ",", "")).alias("line"))
+    head = header_lines(labels, group_cols, axis_name)
     rows = points.groupBy(*group_cols, "row_key").agg(
         F.first("wavenumber").alias("wavenumber"),
         F.array_sort(F.collect_list(F.struct("spectrum_idx", "intensity"))).alias("_c"))

@@ -343,6 +343,22 @@ def test_cv_labels_and_selection(spark, data_root, scale):
         assert rows_of(got.collect(), got.columns) == rows_of(want, got.columns), job.__name__
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_thinning_to_a_chosen_step(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    step, above, below, cv, want = 0.05, 0.01, 0.005, latest_cv(folder), []
+    for mid, m in matrices(folder).items():
+        v, s = [potential(lab) for lab in m["labels"]], cv.get(m["run_id"])
+        if s is None or None in v or not v:
+            continue
+        targets = [s.e_begin, s.e_vertex1, s.e_vertex2, *np.arange(min(v), max(v) + step / 2, step)]
+        hits = [[i for i, x in enumerate(v) if t - below <= x <= t + above] for t in targets]
+        keep = {0, len(v) - 1} | {i for h in hits if h for i in (h[0], h[-1])}
+        want += [dict(matrix_id=mid, spectrum_idx=i, label=m["labels"][i]) for i in keep]
+    got = MJ.thin_matrices_cv(spark, folder, step, above, below)
+    assert want and rows_of(got.collect(), got.columns) == rows_of(want, got.columns)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_crop_and_sort(spark, data_root, scale):
     folder = f"{data_root}/{scale}"
