@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Settings every job relies on.  ANSI mode stays on (the Spark default); the
 # expressions in ``functions`` guard their own divisions and casts.
@@ -74,16 +75,17 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: str | StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None where nothing has been written yet.
 
     Only a missing path counts as no table; every other error is raised, so a
-    failed read can't be taken for an empty state.
+    failed read can't be taken for an empty state.  With a schema, a folder
+    that holds no data files reads as an empty table.
     """
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     if not target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
         return None
-    return spark.read.parquet(path)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def has_checkpoint_dir(spark: SparkSession) -> bool:

@@ -4,19 +4,17 @@ Each job reads a lab table as a file stream and merges every micro-batch
 into state tables with ``foreachBatch``.  Merges are written so that the
 final state does not depend on arrival order, batching or restarts:
 
-* files are only added to: each batch has its own partition, and readers pick
-  the latest upload of a name;
-* other state tables are partitioned by a hash bucket of their key, and a
-  batch rewrites only the buckets it touches (dynamic partition overwrite);
-* the rewritten buckets are recomputed from the stored state plus the batch
-  with order-free rules (latest ``uploaded_at``/``entered_at`` wins, lines
-  deduplicate on their key), so replaying a batch after a crash writes the
-  same rows again;
+* files and matrix lines are only added to: each batch has its own partition,
+  and readers pick the latest upload of a name or the first copy of a line;
+* current settings are partitioned by a hash bucket of their run, and a batch
+  rewrites only the buckets it touches (dynamic partition overwrite), from the
+  stored state plus the batch: the latest ``entered_at`` wins;
+* so replaying a batch after a crash writes the same rows again;
 * the stream's checkpoint folder records which source files were consumed,
   so a restart with the same folders resumes without loss or repeats.
 
-The merged rows are checkpointed before they are written because they are
-computed from the same folders they replace.  All state lives below the
+Merged settings are checkpointed before they are written because they are
+computed from the same folder they replace.  All state lives below the
 session's ``spark.checkpoint.dir``.
 """
 
@@ -30,6 +28,7 @@ from ..session import job_folder, read_if_exists
 from ..sources import instruments as I
 from ..sources import matrices as M
 from ..sources import spectrum_files as SFILES
+from ..sources.tables import STREAMED
 
 BUCKETS = 16
 
@@ -48,12 +47,18 @@ def _replace(df: DataFrame, path: str, partition_cols: list[str]) -> None:
 def _source(spark: SparkSession, tables_dir: str, table: str, max_files: int | None) -> DataFrame:
     """Stream a table that is one file, several files or a folder of part files."""
     path = f"{tables_dir.rstrip('/')}/{table}*.parquet"
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    reader = spark.readStream.schema(STREAMED[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path)
 
 
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A state table; empty before its first rows."""
+    found = read_if_exists(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -95,11 +100,11 @@ def run_spectrum_file_ingest(spark: SparkSession, source_dir: str, state_dir: st
 def current_upload_rows(spark: SparkSession, state_dir: str, output: str = "points") -> DataFrame:
     """``points`` or ``rejects`` of the latest upload of each file name of a run."""
     schema = {"points": FILE_POINTS, "rejects": FILE_REJECTS}[output]
-    names = spark.read.schema(FILE_NAMES).parquet(f"{state_dir}/files")
+    names = _stored(spark, f"{state_dir}/files", FILE_NAMES)
     latest = names.groupBy("run_id", "file_name").agg(
         F.max(F.struct("uploaded_at", "file_id", "batch_id")).alias("w")).select(
         "run_id", "file_name", "w.file_id", "w.batch_id")
-    rows = spark.read.schema(schema).parquet(f"{state_dir}/{output}")
+    rows = _stored(spark, f"{state_dir}/{output}", schema)
     return rows.join(latest, ["run_id", "file_name", "file_id", "batch_id"], "left_semi").drop("batch_id")
 
 
@@ -121,7 +126,7 @@ def run_settings_upsert(spark: SparkSession, source_dir: str, state_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = ST.current(batch).withColumn("bucket", _bucket(F.col("run_id")))
         touched = new.select("bucket").distinct()
-        old = read_if_exists(spark, path)
+        old = read_if_exists(spark, path, new.schema)
         rows = new if old is None else new.unionByName(
             old.join(touched, "bucket", "left_semi").select(*new.columns))
         merged = ST.latest(rows.drop("bucket")).select(*ST.SETTING_COLUMNS).withColumn(
@@ -135,7 +140,7 @@ def stream_settings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``sweep_settings`` into the current cyclic and linear setting per run."""
     state = job_folder(spark, "settings-upsert")
     run_settings_upsert(spark, tables_dir, state)
-    return spark.read.parquet(f"{state}/current").select(*ST.SETTING_COLUMNS)
+    return _stored(spark, f"{state}/current", STREAMED["sweep_settings"]).select(*ST.SETTING_COLUMNS)
 
 
 # ---------------------------------------------------------------- instrument files
@@ -163,44 +168,56 @@ def stream_instrument_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``instrument_files`` into decoded points and return them."""
     state = job_folder(spark, "instrument-decode")
     run_instrument_decode(spark, tables_dir, state)
-    out = spark.read.schema("file_id bigint, run_id bigint, spectrum_idx bigint, label string, row_key bigint, "
-                            "wavenumber double, intensity double").parquet(f"{state}/points")
+    out = _stored(spark, f"{state}/points", "file_id bigint, run_id bigint, spectrum_idx bigint, label string, "
+                                            "row_key bigint, wavenumber double, intensity double")
     return out.select("file_id", "run_id", "spectrum_idx", "label", "row_key", "wavenumber", "intensity")
 
 
 # ---------------------------------------------------------------- matrix lines
 
+MATRIX_LINES = STREAMED["matrix_lines"] + ", batch_id bigint"
+MATRIX_POINTS = ("matrix_id bigint, run_id bigint, spectrum_idx bigint, line_no int, label string, wavenumber double, "
+                 "intensity double, batch_id bigint")
+
+
 def run_matrix_points(spark: SparkSession, source_dir: str, state_dir: str,
                       max_files: int | None = None) -> None:
     """Unpivot streamed matrix lines, holding data lines until their header arrives.
 
-    ``lines`` keeps every line received, one row per (matrix, line) in
-    buckets of ``matrix_id``; ``points`` is recomputed for the touched
-    buckets from all their lines, so data lines that arrived before their
-    header are unpivoted in the batch that brings it.
+    The state is the headers seen so far and the lines that came before theirs.
+    A batch unpivots its own lines with a known header and the waiting lines
+    whose header it brings, and only adds rows; nothing stored is rewritten.
     """
-    lines_path, points_path = f"{state_dir}/lines", f"{state_dir}/points"
+    def earlier(name: str, batch_id: int) -> DataFrame:
+        # A replayed batch must not see what it wrote before.
+        return _stored(spark, f"{state_dir}/{name}", MATRIX_LINES).filter(F.col("batch_id") < batch_id).drop("batch_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.withColumn("bucket", _bucket(F.col("matrix_id")))
-        touched = new.select("bucket").distinct()
-        old = read_if_exists(spark, lines_path)
-        rows = new if old is None else new.unionByName(
-            old.join(touched, "bucket", "left_semi").select(*new.columns))
-        lines = rows.dropDuplicates(["matrix_id", "line_no"]).checkpoint(eager=True)
-        pts = M.matrix_points(lines.drop("bucket")).withColumn("bucket", _bucket(F.col("matrix_id")))
-        _replace(lines, lines_path, ["bucket"])
-        _replace(pts, points_path, ["bucket"])
+        lines = batch.dropDuplicates(["matrix_id", "line_no"]).checkpoint(eager=True)
+        known = earlier("headers", batch_id)
+        brought = lines.filter("line_no = 0").join(known, "matrix_id", "left_anti")
+        headers = known.unionByName(brought)
+        data = lines.filter("line_no > 0")
+        freed = earlier("waiting", batch_id).join(brought, "matrix_id", "left_semi")
+        ready = data.join(headers, "matrix_id", "left_semi").unionByName(freed).dropDuplicates(["matrix_id", "line_no"])
+        points = M.unpivot(M.wide_rows(ready, M.headers(headers)))
+        _write_batch(points, f"{state_dir}/points", batch_id)
+        _write_batch(data.join(headers, "matrix_id", "left_anti"), f"{state_dir}/waiting", batch_id)
+        _write_batch(brought, f"{state_dir}/headers", batch_id)
 
     _run(_source(spark, source_dir, "matrix_lines", max_files), handle, f"{state_dir}/_stream")
 
 
+def streamed_matrix_points(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Points unpivoted so far; of a line that was delivered in several batches, those of the first."""
+    points = _stored(spark, f"{state_dir}/points", MATRIX_POINTS)
+    first = points.groupBy("matrix_id", "line_no").agg(F.min("batch_id").alias("batch_id"))
+    return points.join(first, ["matrix_id", "line_no", "batch_id"], "left_semi").drop("batch_id")
+
+
 def stream_matrix_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``matrix_lines`` into long matrix points and return them."""
     state = job_folder(spark, "matrix-points")
     run_matrix_points(spark, tables_dir, state)
-    out = read_if_exists(spark, f"{state}/points")
-    if out is None:
-        return spark.createDataFrame([], "matrix_id long, run_id long, spectrum_idx long, line_no int, "
-                                         "label string, wavenumber double, intensity double")
-    return out.select("matrix_id", "run_id", "spectrum_idx", "line_no", "label", "wavenumber", "intensity")
+    return streamed_matrix_points(spark, state).select(
+        "matrix_id", "run_id", "spectrum_idx", "line_no", "label", "wavenumber", "intensity")

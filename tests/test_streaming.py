@@ -1,6 +1,7 @@
 """Streaming ingest: any arrival order and a restart give the batch result."""
 
 import tempfile
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from conftest import rows_of
 from spectraflow.plans import instrument_jobs, matrix_jobs, run_jobs, spectrum_jobs
 from spectraflow.streaming import jobs as stream
-from tables import spectrum_file, write_tables
+from tables import SCHEMAS, matrix, spectrum_file, ts, write_tables
 
 
 def pieces(table, parts):
@@ -80,3 +81,29 @@ def test_streams_read_folders_of_part_files(spark, data_root, job, batch):
     columns = [c for c in want.columns if c in got.columns and c != "intensity"] if job is stream.stream_instrument_decode \
         else want.columns
     assert rows_of(got.collect(), columns) == rows_of(want.collect(), columns)
+
+
+def test_matrix_lines_wait_for_their_header(spark):
+    """Data lines come first, then some of them again with the header; stored files of earlier batches stay as they are."""
+    inbox, state = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    lines = matrix(1, 7, "Wavenumber,a,b\n1000.0,1,2\n1001.0,3,") + matrix(2, 7, "Wavenumber,c\n1000.0,9")
+    deliveries = [[lines[1], lines[3], lines[4]], [lines[0], lines[1]], [lines[2], lines[1], lines[0]]]
+    want, before = [{2: 1}, {1: 2, 2: 1}, {1: 4, 2: 1}], {}
+    for k, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, SCHEMAS["matrix_lines"]).coalesce(1).write.parquet(f"{inbox}/matrix_lines-{k}.parquet")
+        stream.run_matrix_points(spark, inbox, state)
+        found = stream.streamed_matrix_points(spark, state).collect()
+        assert {i: sum(r.matrix_id == i for r in found) for i in {r.matrix_id for r in found}} == want[k]
+        files = {p: p.stat().st_mtime_ns for p in Path(state).glob("[phw]*/**/*.parquet")}
+        assert before.items() <= files.items()
+        before = files
+    assert {(r.label, r.wavenumber): r.intensity for r in found if r.matrix_id == 1} == {
+        ("a", 1000.0): 1.0, ("b", 1000.0): 2.0, ("a", 1001.0): 3.0, ("b", 1001.0): None}
+
+
+@pytest.mark.parametrize("job", [stream.stream_spectrum_file_ingest, stream.stream_settings_upsert,
+                                 stream.stream_instrument_decode, stream.stream_matrix_points], ids=lambda f: f.__name__)
+def test_empty_tables_stream_to_empty_results(spark, tables_dir, job):
+    """Invented settings without a sweep are no settings; all other tables have no rows at all."""
+    folder = write_tables(spark, tables_dir, sweep_settings=[(1, 1, ts(0), "none", *[None] * 7)])
+    assert job(spark, folder).count() == 0
