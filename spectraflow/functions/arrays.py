@@ -47,3 +47,18 @@ def bitmap_values(bucket: Column, bits: Column) -> Column:
 
     found = F.flatten(F.transform(words, positions))
     return F.transform(found, lambda p: F.when(bucket > 0, (bucket - 1) * 32768 + p + 1).otherwise(bucket * 32768 - p))
+
+
+def first_where(values: Column, holds: Callable[[Column], Column]) -> Column:
+    """Index of the first value for which ``holds``, by binary search; the array's size if there is none.
+
+    ``holds`` must be false up to some place of the array and true from there on.
+    """
+    def halve(state: Column, _: Column) -> Column:
+        low, high = state["low"], state["high"]
+        middle = F.shiftright(low + high, 1)
+        return F.when(low == high, state).when(holds(F.get(values, middle)), F.struct(low.alias("low"), middle.alias("high"))) \
+            .otherwise(F.struct((middle + 1).alias("low"), high.alias("high")))
+
+    steps = F.sequence(F.lit(1), F.length(F.bin(F.size(values))))
+    return F.aggregate(steps, F.struct(F.lit(0).alias("low"), F.size(values).alias("high")), halve)["low"]

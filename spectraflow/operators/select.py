@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.arrays import let
+from ..functions.arrays import first_where, let
 from ..functions.grammars import parse_first_number, parse_potential
 from ..functions.numeric import round_half_even
 
@@ -174,20 +174,16 @@ def thin_cv_rejects(stats: DataFrame, cv_settings: DataFrame, step: float | None
 
 
 def _nearest_rank(sorted_values: Column, bound: Column) -> Column:
-    """First index of the value nearest to ``bound`` (ties to the lower index)."""
-    acc0 = F.struct(F.lit(-1).cast("bigint").alias("i"), F.lit(None).cast("double").alias("d"))
-
-    def scan(b: Column) -> Column:
+    """First index of the value nearest to ``bound`` (ties to the lower index), found by binary search."""
+    def search(b: Column) -> Column:
         sv, target = b["sv"], b["t"]
+        above = first_where(sv, lambda v: v >= target)
+        least = F.array_min(F.transform(F.array(above - 1, above), lambda i: F.abs(F.get(sv, i) - target)))
+        # Values just below the bound may be as near; otherwise the first one from the bound on is the nearest.
+        nearest = let(least, lambda d: first_where(sv, lambda v: (v >= target) | (F.abs(v - target) <= d)))
+        return nearest.cast("bigint")
 
-        def step(acc: Column, j: Column) -> Column:
-            d = F.abs(F.get(sv, j.cast("int")) - target)
-            better = (acc["i"] < 0) | (d < acc["d"])
-            return F.when(better, F.struct(j.alias("i"), d.alias("d"))).otherwise(acc)
-
-        return F.aggregate(_positions(F.size(sv)), acc0, step)["i"]
-
-    return let(F.struct(sorted_values.alias("sv"), bound.alias("t")), scan)
+    return let(F.struct(sorted_values.alias("sv"), bound.alias("t")), search)
 
 
 def snap_bounds(headers: DataFrame, runs: DataFrame) -> DataFrame:

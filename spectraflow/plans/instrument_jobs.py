@@ -32,7 +32,7 @@ def convert_series_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def instrument_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Instrument files that cannot be decoded, with the reason."""
-    return I.rejects(I.decode(_files(spark, tables_dir)))
+    return I.header_rejects(_files(spark, tables_dir))
 
 
 def reversed_series(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -123,6 +123,33 @@ def rejects(decoded: DataFrame) -> DataFrame:
                                                               F.col("error").alias("reason"))
 
 
+def _little_endian_int(content: Column, start: int) -> Column:
+    """The signed 32-bit integer at a byte position, counted from 1."""
+    digits = F.hex(F.substr(content, F.lit(start), F.lit(4)))
+    unsigned = F.conv(F.concat(*[F.substring(digits, at, 2) for at in (7, 5, 3, 1)]), 16, 10).cast("bigint")
+    return F.when(unsigned >= 1 << 31, unsigned - (1 << 32)).otherwise(unsigned)
+
+
+def header_rejects(files: DataFrame) -> DataFrame:
+    """Files whose header or length rules out decoding by :func:`decode_series`, without decoding any.
+
+    Columns and reasons are those of :func:`rejects`.
+    """
+    c = F.col
+    size = F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint")
+    read = files.filter(file_kind(c("path")).isNotNull()).select(
+        "file_id", "run_id", "path", size.alias("size"), _little_endian_int(c("content"), 1).alias("n"),
+        _little_endian_int(c("content"), 5).alias("p"))
+    # In decimals, since a damaged header can imply more bytes than 64 bits count.
+    expected = 8 + 8 * c("p").cast("decimal(12,0)") * (c("n") + 1).cast("decimal(12,0)")
+    text = lambda *parts: F.concat(F.lit("DecodeError: "), *[F.lit(x) if isinstance(x, str) else x.cast("string") for x in parts])
+    reason = (F.when(c("size") < 8, text("shorter than the 8-byte header"))
+              .when(c("n") < 1, text("declares ", c("n"), " spectra"))
+              .when(c("p") < 1, text("declares ", c("p"), " points"))
+              .when(c("size") != expected, text("length ", c("size"), " bytes, header implies ", expected)))
+    return read.select("file_id", "run_id", "path", reason.alias("reason")).filter(c("reason").isNotNull())
+
+
 def spectra_rows(decoded: DataFrame) -> DataFrame:
     """One row per decoded spectrum: ``spectrum_idx``, ``label`` and arrays.
 

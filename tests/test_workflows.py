@@ -1,15 +1,18 @@
 """Aligned spectra and the run workflows on small invented runs, with results worked out by hand."""
 
+import bisect
 import random
+import struct
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from spectraflow.functions.arrays import bitmap_values
+from spectraflow.functions.arrays import bitmap_values, first_where, let
 from spectraflow.operators.combine import combine_series
 from spectraflow.plans import matrix_jobs, run_jobs
 from spectraflow.sinks import files as sinks
+from spectraflow.sources import instruments
 from tables import matrix, run_row, spectrum_file, ts, write_tables
 
 # One sweep from 0 V to 1 V and back at 0.1 V/s: 20 seconds.
@@ -91,3 +94,26 @@ def test_thinning_to_a_chosen_step(spark, tables_dir):
     written = spark.read.text(f"{out}/thinned/matrices").collect()
     assert [r.value for r in written] == ["Wavenumber,0.0000 V,0.5000 V,1.0000 V,0.5000 V,0.0000 V", "1000.0,1,1,1,1,1"]
     assert spark.read.parquet(f"{out}/thinned/rejects").count() == 0
+
+
+def test_damaged_headers_are_found_without_decoding(spark, data_root, tables_dir):
+    """Invented contents: none, cut off, negative and huge counts, wrong length; reasons are those of the decoder."""
+    whole = struct.pack("<ii3d", 2, 1, 1000.0, 0.5, 0.6)
+    contents = [whole, None, b"", whole[:7], struct.pack("<ii", -2, 1), struct.pack("<ii", 2, -1), whole[:-1], whole + b"x",
+                struct.pack("<ii", 2 ** 31 - 1, 2 ** 31 - 1), struct.pack("<ii", 0, 4)]
+    folder = write_tables(spark, tables_dir, instrument_files=[
+        (i, 1, f"/lab/{i}.{kind}", bytearray(c) if c is not None else None, ts(0)) for i, (c, kind) in enumerate(
+            zip(contents + [b""], ["SPA", "srs"] * 5 + ["txt"]))])
+    for tables in (folder, f"{data_root}/sf0.01"):
+        files = spark.read.parquet(f"{tables}/instrument_files.parquet")
+        found = sorted(map(tuple, instruments.header_rejects(files).collect()))
+        assert found == sorted(map(tuple, instruments.rejects(instruments.decode(files)).collect()))
+        assert len(found) == 9 or tables != folder
+
+
+def test_binary_search(spark):
+    values = [1.0, 1.0, 2.5, 4.0, 4.0, 9.0]
+    frame = spark.createDataFrame([(values[:n], x) for n in range(7) for x in (0.0, 1.0, 2.0, 4.0, 9.5)], "v array<double>, x double")
+    at = frame.select("v", "x", let(F.struct("v", "x"), lambda b: first_where(b["v"], lambda v: v >= b["x"])).alias("at"))
+    for r in at.collect():
+        assert r["at"] == bisect.bisect_left(r.v, r.x)
