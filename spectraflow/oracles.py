@@ -15,6 +15,7 @@ ORACLES: dict[str, str] = {
     "latest_spectrum_uploads": spectrum_jobs.LATEST_SPECTRUM_UPLOADS_SQL,
     "detect_file_headers": spectrum_jobs.DETECT_FILE_HEADERS_SQL,
     "parse_file_times": spectrum_jobs.PARSE_FILE_TIMES_SQL,
+    "band_area_traces": spectrum_jobs.BAND_AREA_TRACES_SQL,
     "matrix_labels": matrix_jobs.MATRIX_LABELS_SQL,
     "number_matrix_spectra": matrix_jobs.NUMBER_MATRIX_SPECTRA_SQL,
     "parse_potential_labels": matrix_jobs.PARSE_POTENTIAL_LABELS_SQL,

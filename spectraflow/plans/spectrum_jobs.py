@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.grammars import has_header_keyword, parse_file_time
 from ..operators import align as A
+from ..operators import bands as B
 from ..operators import combine as C
 from ..operators.order import natural_order, time_order, with_file_time
 from ..session import read_if_exists
@@ -137,6 +138,11 @@ def time_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.time_file_rejects(_files(spark, tables_dir))
 
 
+def band_area_traces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area of every 50 cm-1 band through each time-resolved run, and its change since the run's start."""
+    return B.band_areas(_files(spark, tables_dir), width=50.0)
+
+
 def default_cutoff(files: DataFrame) -> DataFrame:
     """Cutoff used when none is given: 30 days before the latest upload."""
     return files.agg((F.max("uploaded_at") - F.expr("INTERVAL 30 DAYS")).alias("cutoff"))
@@ -183,6 +189,12 @@ def write_time_resolved(spark: SparkSession, tables_dir: str, out_dir: str) -> N
     sinks.write_parquet(combined.rejects, f"{out_dir}/rejects")
 
 
+def write_band_areas(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the band areas and, beside them, the files that have none."""
+    sinks.write_parquet(band_area_traces(spark, tables_dir), f"{out_dir}/areas")
+    sinks.write_parquet(B.band_area_rejects(_files(spark, tables_dir)), f"{out_dir}/rejects")
+
+
 def write_points(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write the points table partitioned by run and the rejects beside it."""
     parsed = SFILES.parsed_files(SFILES.current_files(_files(spark, tables_dir)))
@@ -261,3 +273,22 @@ SELECT file_id, run_id, file_name,
        THEN TRY_CAST(regexp_extract(stem, 't\s*=\s*([\d.]+)', 1) AS DOUBLE) END AS file_time
 FROM s
 """
+
+BAND_AREA_TRACES_SQL = r"""
+WITH f AS (SELECT DISTINCT * FROM spectrum_files WHERE lower(file_name) LIKE '%.csv' AND NOT contains(lower(file_name), 'static')),
+c AS (SELECT *, TRY_CAST(regexp_extract(regexp_replace(file_name, '\.[^.]*$', ''), 't\s*=\s*([\d.]+)', 1) AS DOUBLE) AS file_time
+      FROM f QUALIFY row_number() OVER (PARTITION BY run_id, file_name ORDER BY uploaded_at DESC, file_id DESC) = 1),
+l AS (SELECT run_id, file_id, file_time, string_split(replace(unnest(string_split(content, chr(10))), chr(13), ''), ',') AS p
+      FROM c WHERE file_time IS NOT NULL),
+n AS (SELECT run_id, file_id, file_time, trim(p[1]) AS x, trim(p[2]) AS y FROM l WHERE len(p) = 2),
+d AS (SELECT run_id, file_id, file_time, CAST(x AS DOUBLE) AS w, avg(CAST(y AS DOUBLE)) AS i FROM n
+      WHERE regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') AND regexp_full_match(y, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+      GROUP BY ALL),
+s AS (SELECT *, 50.0::DOUBLE * floor(w / 50) AS band_start, lag(w) OVER b AS pw, lag(i) OVER b AS pi
+      FROM d WINDOW b AS (PARTITION BY file_id, run_id, floor(w / 50) ORDER BY w)),
+a AS (SELECT run_id, file_id, file_time, band_start, sum((w - pw) * (i + pi) / 2) AS area
+      FROM s WHERE pw IS NOT NULL GROUP BY ALL)
+SELECT run_id, file_id, file_time, band_start, area,
+  area - first_value(area) OVER (PARTITION BY run_id, band_start ORDER BY file_time, file_id) AS change
+FROM a
+"""

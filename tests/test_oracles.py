@@ -11,7 +11,7 @@ TABLES = ("runs", "sweep_settings", "spectrum_files", "matrices", "matrix_lines"
 JOBS = {**{n: getattr(run_jobs, n) for n in ("sweep_settings_validation", "current_sweep_settings",
                                              "run_catalog", "delivery_duplicates")},
         **{n: getattr(spectrum_jobs, n) for n in ("latest_spectrum_uploads", "detect_file_headers",
-                                                  "parse_file_times")},
+                                                  "parse_file_times", "band_area_traces")},
         **{n: getattr(matrix_jobs, n) for n in ORACLES if hasattr(matrix_jobs, n)}}
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spectraflow.functions.arrays import bitmap_values, first_where, let
 from spectraflow.operators.combine import combine_series
-from spectraflow.plans import matrix_jobs, run_jobs
+from spectraflow.plans import matrix_jobs, run_jobs, spectrum_jobs
 from spectraflow.sinks import files as sinks
 from spectraflow.sources import instruments
 from tables import matrix, run_row, spectrum_file, ts, write_tables
@@ -117,3 +117,17 @@ def test_binary_search(spark):
     at = frame.select("v", "x", let(F.struct("v", "x"), lambda b: first_where(b["v"], lambda v: v >= b["x"])).alias("at"))
     for r in at.collect():
         assert r["at"] == bisect.bisect_left(r.v, r.x)
+
+
+def test_band_areas_and_files_without(spark, tables_dir):
+    """Bands 1000 to 1050 and 1050 to 1100; the second file repeats a wavenumber and has one point in the second band."""
+    files = [spectrum_file(1, 1, "a t=5.csv", "1000,1\n1010,3\n1049,3\n1060,2\n1070,4\n"),
+             spectrum_file(2, 1, "a t=7.csv", "1010,2\n1000,4\n1000,6\n1010,nan\n1055,9\n"),
+             spectrum_file(3, 1, "a.csv", "1000,1\n1010,3\n"), spectrum_file(4, 1, "Static t=1.csv", "1000,1\n1010,3\n"),
+             spectrum_file(5, 1, "a t=9.csv", "1000,1\n"), spectrum_file(6, 1, "a t=8.csv", None)]
+    out = f"{tables_dir}/bands"
+    spectrum_jobs.write_band_areas(spark, write_tables(spark, tables_dir, spectrum_files=files), out)
+    areas = {(r.file_id, r.band_start): (r.area, r.change) for r in spark.read.parquet(f"{out}/areas").collect()}
+    assert areas == {(1, 1000.0): (137.0, 0.0), (1, 1050.0): (30.0, 0.0), (2, 1000.0): (35.0, -102.0)}
+    rejects = {r.file_id: r.reason for r in spark.read.parquet(f"{out}/rejects").collect()}
+    assert rejects == {3: "no time", 4: "static", 5: "no band with two points", 6: "unreadable"}
