@@ -52,8 +52,3 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list, rank_col
     ranked = ordered.join(offsets.select("_pid", *group_cols, "_first", "_off"), ["_pid", *group_cols])
     out = ranked.withColumn(rank_col, (F.col("_off") + F.col("_mid") - F.col("_first")).cast("bigint"))
     return out.drop("_pid", "_mid", "_first", "_off", "_n", *key_names)
-
-
-def count_within(df: DataFrame, group_cols: list[str], count_col: str = "n") -> DataFrame:
-    """Group sizes as a small table (partial aggregation, no skew)."""
-    return df.groupBy(*group_cols).agg(F.count(F.lit(1)).cast("bigint").alias(count_col))

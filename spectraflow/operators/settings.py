@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.sweep import cv_valid, lv_valid, start_inside
+from ..functions.sweep import cv_valid, lv_valid
 
 SETTING_COLUMNS = ("run_id", "sweep", "setting_id", "entered_at", "t_eq", "e_begin", "e_vertex1",
                    "e_vertex2", "e_end", "scan_rate", "n_scans")
@@ -57,7 +57,3 @@ def latest(settings: DataFrame, sweep: str | None = None, valid_only: bool = Tru
 def current(settings: DataFrame) -> DataFrame:
     """Current valid cyclic and linear setting per run, columns as entered."""
     return latest(settings).select(*SETTING_COLUMNS)
-
-
-def cv_start_inside(df: DataFrame) -> DataFrame:
-    return df.withColumn("start_inside", start_inside(F.col("e_begin"), F.col("e_vertex1"), F.col("e_vertex2")))
