@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.arrays import let
 from ..functions.grammars import parse_first_number, parse_potential, parse_trailing_number
 from ..functions.numeric import float_bin_key, decimal_bin_key, bin_wavenumber
 from ..operators import label as L
