@@ -12,7 +12,8 @@ Buckets never expand into all their pairs.  First a spanning tree of each
 bucket's most similar pairs is confirmed, which joins most copies.  Buckets
 whose documents are still in different groups then receive the full sets, and
 every pair across groups that the estimate admits is confirmed in place, so no
-link within a bucket is lost and only links leave it.
+link within a bucket is lost and only links leave it.  Only documents that have
+such a pair are sent there with their full sets.
 """
 
 from __future__ import annotations
@@ -45,6 +46,8 @@ CHUNK_SHINGLES = 1 << 21  # and the shingles that they have together
 # The spanning trees join most copies through the buckets of these bands alone, so
 # a large group isn't spanned anew in the buckets of all other bands.
 FIRST_BANDS = 2
+BITMAP = 1 << 15  # bits in one of Spark's bitmaps
+MOST_BITMAPS = 1 << 14  # 64 MB in all
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, HASHES, dtype="u8") * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -141,6 +144,18 @@ def likely_pairs(signatures: np.ndarray, least: float) -> list[tuple[int, int]]:
     return found
 
 
+def with_partners(groups: np.ndarray, signatures: np.ndarray, least: float) -> np.ndarray:
+    """Positions of documents that the estimate links with a document of another group."""
+    names, group = np.unique(groups, return_inverse=True)
+    found = np.zeros(len(group), bool)
+    for i in np.flatnonzero(group != np.bincount(group).argmax()).tolist():
+        near = (similarity(signatures[i], signatures) >= least) & (group != group[i])
+        if near.any():
+            found |= near
+            found[i] = True
+    return np.flatnonzero(found)
+
+
 def remaining_links(groups: np.ndarray, signatures: np.ndarray, sets: list[np.ndarray], least: float,
                     percent: int) -> list[tuple[int, int]]:
     """Links across the groups of one bucket, confirmed on the full sets; those that join nothing new are left out.
@@ -238,9 +253,9 @@ def _split(buckets: DataFrame, groups: DataFrame) -> DataFrame:
         "node", "group", "signature")
 
 
-def _in_buckets(rows: DataFrame, choose) -> DataFrame:
-    """Distinct pairs ``a``, ``b`` of nodes that ``choose(bucket)`` picks, given as positions in the bucket's rows."""
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_bucket(rows: DataFrame, work, schema: str) -> DataFrame:
+    """What ``work(bucket)`` returns for the rows of each ``key`` and ``chunk``: a table, or None for nothing."""
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
         for batch in itertools.chain(batches, [None]):
             parts = [x for x in (rest, None if batch is None else pa.Table.from_batches([batch])) if x is not None]
@@ -252,16 +267,31 @@ def _in_buckets(rows: DataFrame, choose) -> DataFrame:
             ends = np.r_[starts[1:], len(key)]
             if batch is not None:  # the last bucket may go on in the next batch
                 rest, starts, ends = table.slice(int(starts[-1])), starts[:-1], ends[:-1]
-            node = table.column("node").to_numpy()
-            found = [(node[a + i], node[a + j]) for a, b in zip(starts.tolist(), ends.tolist()) if b - a > 1
-                     for i, j in choose(table.slice(a, b - a))]
-            if found:
-                one, two = np.array(found, "i8").T
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))],
-                                                 names=["a", "b"])
+            found = [work(table.slice(a, b - a)) for a, b in zip(starts.tolist(), ends.tolist()) if b - a > 1]
+            if found := [x for x in found if x is not None]:
+                yield from pa.concat_tables(found).combine_chunks().to_batches()
+
+    return rows.repartition("key", "chunk").sortWithinPartitions("key", "chunk", "node").mapInArrow(results, schema)
+
+
+def _in_buckets(rows: DataFrame, choose) -> DataFrame:
+    """Distinct pairs ``a``, ``b`` of nodes that ``choose(bucket)`` picks, given as positions in the bucket's rows."""
+    def pairs(bucket: pa.Table) -> pa.Table | None:
+        if not (found := choose(bucket)):
+            return None
+        one, two = bucket.column("node").to_numpy()[np.array(found, "i8").T]
+        return pa.table({"a": np.minimum(one, two), "b": np.maximum(one, two)})
+
+    return _by_bucket(rows, pairs, "a bigint, b bigint").distinct()
+
+
+def _likely_linked(rows: DataFrame, least: float) -> DataFrame:
+    """Those ``rows`` of each bucket that the estimate links with a document of another group."""
+    def choose(bucket: pa.Table) -> pa.Table | None:
+        kept = with_partners(bucket.column("group").to_numpy(), _signatures(bucket), least)
+        return bucket.take(kept) if len(kept) else None
 
-    ordered = rows.repartition("key", "chunk").sortWithinPartitions("key", "chunk", "node")
-    return ordered.mapInArrow(pairs, "a bigint, b bigint").distinct()
+    return _by_bucket(rows, choose, "key bigint, chunk bigint, node bigint, group bigint, signature binary")
 
 
 def _signatures(bucket: pa.Table) -> np.ndarray:
@@ -274,6 +304,21 @@ def _unpack(packed: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
+def _possibly_among(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose ``node`` isn't among ``nodes``; it never loses one that is.
+
+    Each node sets one bit of 16 for every node, in at most ``MOST_BITMAPS`` bitmaps, which are small enough to
+    broadcast.  With more nodes than fit, more documents pass.
+    """
+    count = min(MOST_BITMAPS, 1 + nodes.count() * 16 // BITMAP)
+    place = F.pmod("node", F.lit(count * BITMAP))
+    block, bit = F.shiftright(place, 15), place.bitwiseAND(BITMAP - 1)
+    bitmaps = nodes.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substr("_bits", (F.shiftright(bit, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return docs.join(F.broadcast(bitmaps), block == F.col("_block")).filter(
+        F.getbit(byte, bit.bitwiseAND(7).cast("int")) == 1).drop("_block", "_bits")
+
+
 def _shingle_table(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     """``node`` and its packed shingle set for the given nodes."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,7 +329,7 @@ def _shingle_table(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
                 sets.append(short.astype("<u8").view("u1").reshape(-1, 8)[:, :SET_BYTES].tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
-    texts = _nodes(docs).join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    texts = _possibly_among(_nodes(docs), nodes).join(nodes, "node", "left_semi").dropDuplicates(["node"])
     return texts.select("node", "text").mapInArrow(pack, "node bigint, shingles binary")
 
 
@@ -336,7 +381,9 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         "chunk", F.floor(F.pmod(F.xxhash64("node"), F.lit(1 << 20)) * F.col("n") / (CHUNK << 20)).cast("int"))
     tree = _in_buckets(first, lambda bucket: likely_pairs(_signatures(bucket), least))
     groups = joined(groups, _confirm(tree, sets, percent).filter("linked"))
-    rest = _in_buckets(_split(buckets, groups).join(sets, "node"), lambda bucket: remaining_links(
+    likely = work.store(_likely_linked(_split(buckets, groups), least), "likely")
+    work.drop(buckets)
+    rest = _in_buckets(likely.join(sets, "node"), lambda bucket: remaining_links(
         bucket.column("group").to_numpy(), _signatures(bucket), [*map(_unpack, bucket.column("shingles").to_pylist())],
         least, percent))
     groups = joined(groups, rest)

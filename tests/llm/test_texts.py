@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from spectraflow.llm import (
@@ -319,3 +320,12 @@ def test_paragraphs_that_recur_on_a_host_are_left_out(spark):
     '<body><div class="research-share-price"><p>the text</p></div></body>'])
 def test_names_of_wrappers_do_not_drop_the_page(page):
     assert [text for *_, text in page_text.article_blocks(page)] == ["the text"]
+
+
+def test_bitmaps_pass_every_searched_node(spark):
+    """No searched document is lost, and few others pass."""
+    docs = spark.range(20_000).select(F.xxhash64("id").alias("node"), "id").unionByName(
+        spark.createDataFrame([(2 ** 63 - 1, -1), (-2 ** 63, -2), (0, -3), (None, -4)], "node long, id long"))
+    searched = docs.filter("id < 2000")
+    passed = {r.id for r in near_duplicates._possibly_among(docs, searched.select("node").dropna()).collect()}
+    assert set(range(-3, 2_000)) <= passed and len(passed) < 4_000
