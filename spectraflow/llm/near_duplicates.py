@@ -320,7 +320,7 @@ def _possibly_among(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _shingle_table(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
-    """``node`` and its packed shingle set for the given nodes."""
+    """``node`` and its packed shingle set for the given distinct nodes."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = []
@@ -329,7 +329,8 @@ def _shingle_table(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
                 sets.append(short.astype("<u8").view("u1").reshape(-1, 8)[:, :SET_BYTES].tobytes())
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
-    texts = _possibly_among(_nodes(docs), nodes).join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    # An inner join with these distinct nodes, since Spark moves a semi join ahead of the bitmaps.
+    texts = _possibly_among(_nodes(docs), nodes).join(nodes, "node").dropDuplicates(["node"])
     return texts.select("node", "text").mapInArrow(pack, "node bigint, shingles binary")
 
 
