@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from ..sources.spectrum_files import current_files, parsed_files
+from ..sources.spectrum_files import current_files, first_data_line, parsed_files
 from .align import aligned_cells, explode_cells, file_bins, run_grids
 from .order import natural_order, time_order, with_file_time
 
@@ -95,8 +95,8 @@ def combine_parsed(parsed: DataFrame, mode: str = "float", on_duplicate: str = "
     return Combined(named, grids.select("run_id", "grid"), rejects)
 
 
-def time_resolved_files(files: DataFrame) -> DataFrame:
-    """Current ``*.csv`` files with parse results, time and drop reason.
+def _time_drop_reason(first_line: Column) -> Column:
+    """Why a time-resolved combine drops a file, given its first data line; NULL if it doesn't.
 
     Reasons, first that applies: ``static`` (name contains it, any case),
     ``no time`` (no ``t =`` time in the stem), ``unreadable`` (NULL content
@@ -104,19 +104,28 @@ def time_resolved_files(files: DataFrame) -> DataFrame:
     ``too many columns`` (the first data line does not split into two
     comma fields).
     """
+    n_fields = F.size(F.split(first_line, ","))
+    return (F.when(F.lower("file_name").contains("static"), F.lit("static"))
+            .when(F.col("file_time").isNull(), F.lit("no time"))
+            .when(F.coalesce(first_line, F.lit("")) == "", F.lit("unreadable"))
+            .when(n_fields < 2, F.lit("too few columns"))
+            .when(n_fields > 2, F.lit("too many columns")))
+
+
+def time_resolved_files(files: DataFrame) -> DataFrame:
+    """Current ``*.csv`` files with parse results, time and drop reason."""
     parsed = with_file_time(parsed_files(current_files(files)))
-    first_fields = F.size(F.split(F.col("parsed.first_data_line"), ","))
-    reason = (F.when(F.lower("file_name").contains("static"), F.lit("static"))
-              .when(F.col("file_time").isNull(), F.lit("no time"))
-              .when(F.col("content").isNull() | (F.col("parsed.n_data_lines") == 0), F.lit("unreadable"))
-              .when(first_fields < 2, F.lit("too few columns"))
-              .when(first_fields > 2, F.lit("too many columns")))
-    return parsed.withColumn("reason", reason)
+    return parsed.withColumn("reason", _time_drop_reason(F.col("parsed.first_data_line")))
 
 
 def time_file_rejects(files: DataFrame) -> DataFrame:
-    """Files a time-resolved combine drops, with the first reason that applies."""
-    return _reject(time_resolved_files(files).filter(F.col("reason").isNotNull()), F.col("reason"))
+    """Files a time-resolved combine drops, with the first reason that applies.
+
+    Each text is cut to its first data line before the current files are picked.
+    """
+    current = with_file_time(current_files(files.withColumn("content", first_data_line(F.col("content")))))
+    return _reject(current.withColumn("reason", _time_drop_reason(F.col("content"))).filter(
+        F.col("reason").isNotNull()), F.col("reason"))
 
 
 def combine_time_resolved(files: DataFrame, mode: str = "float", on_duplicate: str = "error"):

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.arrays import let
 from ..functions.grammars import parse_first_number, parse_potential, parse_trailing_number
 from ..functions.numeric import float_bin_key, decimal_bin_key, bin_wavenumber
 from ..operators import label as L
@@ -326,11 +327,15 @@ def cv_difference_spectra(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _lines(spark, tables_dir)
     cv = ST.latest(_settings(spark, tables_dir), "cv")
     labelled = L.label_cv(M.labels(lines).select("matrix_id", "run_id", "spectrum_idx", "n_spectra"), cv)
-    kept = S.thin_linear(labelled, F.lit(2)).select("matrix_id", "spectrum_idx", "label")
-    wide = M.wide_rows(lines).join(cv.select("run_id"), "run_id", "left_semi")
-    diff = M.unpivot(subtract_background_wide(wide, F.lit(0)), with_labels=False)
-    out = diff.join(kept, ["matrix_id", "spectrum_idx"])
-    return out.select("matrix_id", "spectrum_idx", "label", "line_no", "wavenumber", "intensity")
+    # A matrix's kept positions and labels are fewer than those in its header line.
+    kept = S.thin_linear(labelled, F.lit(2)).groupBy("matrix_id").agg(
+        F.sort_array(F.collect_list(F.struct("spectrum_idx", "label"))).alias("kept"))
+    wide = M.wide_rows(lines).join(kept, "matrix_id").withColumn("cells", let(F.col("cells"), lambda cells: F.transform(
+        "kept", lambda k: F.get(cells, k["spectrum_idx"].cast("int")))))
+    # Position 0 is always kept, and first.
+    points = subtract_background_wide(wide, F.lit(0)).select("matrix_id", "line_no", "wavenumber", F.explode(
+        F.arrays_zip("kept", F.col("cells").alias("intensity"))).alias("p"))
+    return points.select("matrix_id", "p.kept.spectrum_idx", "p.kept.label", "line_no", "wavenumber", "p.intensity")
 
 
 def split_matrices_to_csvs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -157,9 +157,7 @@ def series_to_cv_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = L.label_cv(flipped, cv)
     plain = flipped.join(cv.select("run_id"), "run_id", "left_anti").withColumn(
         "axis_value", F.lit(None).cast("double"))
-    both = labelled.unionByName(plain)
-    pts = I.points(both)
-    return pts.join(both.select("file_id", "spectrum_idx", "axis_value"), ["file_id", "spectrum_idx"]).select(
+    return I.points(labelled.unionByName(plain), "axis_value").select(
         "file_id", "run_id", "spectrum_idx", "label", "axis_value", "row_key", "wavenumber", "intensity")
 
 

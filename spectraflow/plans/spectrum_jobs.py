@@ -55,9 +55,9 @@ def latest_spectrum_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detect_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each file's first line carries a header keyword."""
-    f = _files(spark, tables_dir).dropDuplicates(["file_id"])
     flag = F.coalesce(has_header_keyword(SFILES.first_line(F.col("content"))), F.lit(False))
-    return f.select("file_id", "run_id", "file_name", flag.alias("has_header"))
+    # Judge before removing repeats, so that no text is shuffled.
+    return _files(spark, tables_dir).select("file_id", "run_id", "file_name", flag.alias("has_header")).dropDuplicates(["file_id"])
 
 
 def parse_file_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,13 +68,13 @@ def parse_file_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def natural_file_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run folder's current files numbered in natural name order."""
-    cur = SFILES.current_files(_files(spark, tables_dir)).select("run_id", "file_id", "file_name")
+    cur = SFILES.current_files(_files(spark, tables_dir).drop("content")).select("run_id", "file_id", "file_name")
     return natural_order(cur).select("run_id", "file_id", "file_name", "spectrum_idx")
 
 
 def time_file_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time-stamped current files ordered by their rounded time label."""
-    cur = SFILES.current_files(_files(spark, tables_dir)).select("run_id", "file_id", "file_name")
+    cur = SFILES.current_files(_files(spark, tables_dir).drop("content")).select("run_id", "file_id", "file_name")
     cur = cur.filter(~F.lower("file_name").contains("static"))
     timed = with_file_time(cur).filter(F.col("file_time").isNotNull())
     return time_order(timed).select("run_id", "file_id", "file_name", "file_time", "label", "spectrum_idx")

@@ -165,12 +165,12 @@ def spectra_rows(decoded: DataFrame) -> DataFrame:
     return ex.withColumn("spectrum_idx", F.col("spectrum_idx").cast("bigint")).withColumn("label", label)
 
 
-def points(spectra: DataFrame) -> DataFrame:
-    """Explode spectrum rows to points: ``row_key`` is the axis position."""
+def points(spectra: DataFrame, *carried: str) -> DataFrame:
+    """Explode spectrum rows to points: ``row_key`` is the axis position; ``carried`` columns come last."""
     z = F.arrays_zip(F.col("axis").alias("wavenumber"), F.col("intensities").alias("intensity"))
-    ex = spectra.select("file_id", "run_id", "spectrum_idx", "label", F.posexplode(z).alias("row_key", "z"))
+    ex = spectra.select("file_id", "run_id", "spectrum_idx", "label", *carried, F.posexplode(z).alias("row_key", "z"))
     return ex.select("file_id", "run_id", "spectrum_idx", "label", F.col("row_key").cast("bigint").alias("row_key"),
-                     F.col("z.wavenumber").alias("wavenumber"), F.col("z.intensity").alias("intensity"))
+                     F.col("z.wavenumber").alias("wavenumber"), F.col("z.intensity").alias("intensity"), *carried)
 
 
 def scan_instrument_files(spark: SparkSession, path: str, glob: str = "*.[sS][pPrR][aAsS]") -> DataFrame:

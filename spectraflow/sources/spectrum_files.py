@@ -45,6 +45,18 @@ def first_line(content: Column) -> Column:
     return F.regexp_replace(F.substring_index(content, "\n", 1), "\r", "")
 
 
+def first_data_line(content: Column) -> Column:
+    """The first line that is neither blank nor a header, trimmed; empty if there is none, NULL for NULL content.
+
+    Only the start of the text is read, and the line is the one that :func:`parse_content` finds.
+    """
+    start = lambda text: F.ltrim(text, F.lit(" \r\n"))
+    line = lambda text: trim_line(F.substring_index(text, "\n", 1))
+    body = start(content)
+    rest = F.substring(body, F.length(F.substring_index(body, "\n", 1)) + 2, F.length(body))
+    return F.when(has_header_keyword(line(body)), line(start(rest))).otherwise(line(body))
+
+
 def parse_content(files: DataFrame, content_col: str = "content", out_col: str = "parsed",
                   keywords=HEADER_KEYWORDS) -> DataFrame:
     """Parse each file's text into a struct of header flag, points and bad lines.

@@ -49,3 +49,9 @@ def test_columns_pruned_at_scan(spark, sf001):
     plan = physical(spectrum_jobs.parse_file_times(spark, sf001))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("content" not in s for s in schemas)
+
+
+@pytest.mark.parametrize("job", [spectrum_jobs.natural_file_order, spectrum_jobs.time_file_order])
+def test_file_order_reads_no_text(spark, sf001, tables_dir, job):
+    spark.read.parquet(f"{sf001}/spectrum_files.parquet").drop("content").write.parquet(f"{tables_dir}/spectrum_files.parquet")
+    assert sorted(job(spark, tables_dir).collect()) == sorted(job(spark, sf001).collect())

@@ -12,7 +12,7 @@ from spectraflow.functions.arrays import bitmap_values, first_where, let
 from spectraflow.operators.combine import combine_series
 from spectraflow.plans import matrix_jobs, run_jobs, spectrum_jobs
 from spectraflow.sinks import files as sinks
-from spectraflow.sources import instruments
+from spectraflow.sources import instruments, spectrum_files
 from tables import matrix, run_row, spectrum_file, ts, write_tables
 
 # One sweep from 0 V to 1 V and back at 0.1 V/s: 20 seconds.
@@ -131,3 +131,41 @@ def test_band_areas_and_files_without(spark, tables_dir):
     assert areas == {(1, 1000.0): (137.0, 0.0), (1, 1050.0): (30.0, 0.0), (2, 1000.0): (35.0, -102.0)}
     rejects = {r.file_id: r.reason for r in spark.read.parquet(f"{out}/rejects").collect()}
     assert rejects == {3: "no time", 4: "static", 5: "no band with two points", 6: "unreadable"}
+
+
+def test_series_take_sweep_potentials(spark, tables_dir):
+    """Invented series: run 1 has a sweep and needs its intensities reversed, run 2 has neither."""
+    series = bytearray(struct.pack("<ii2d", 2, 2, 900.0, 901.0) + struct.pack("<4d", 1.0, 2.0, 3.0, 4.0))
+    folder = write_tables(
+        spark, tables_dir, runs=[run_row(1), run_row(2, rapid_scan=True)], sweep_settings=[SWEEP],
+        instrument_files=[(10 * i, i, f"/lab/{i}.srs", series, ts(0)) for i in (1, 2)])
+    rows = {tuple(r) for r in run_jobs.series_to_cv_matrix(spark, folder).collect()}
+    assert rows == {
+        (10, 1, 0, "0.0000 V", 0.0, 0, 900.0, 2.0), (10, 1, 0, "0.0000 V", 0.0, 1, 901.0, 1.0),
+        (10, 1, 1, "1.0000 V", 1.0, 0, 900.0, 4.0), (10, 1, 1, "1.0000 V", 1.0, 1, 901.0, 3.0),
+        (20, 2, 0, "Spectrum 1", None, 0, 900.0, 1.0), (20, 2, 0, "Spectrum 1", None, 1, 901.0, 2.0),
+        (20, 2, 1, "Spectrum 2", None, 0, 900.0, 3.0), (20, 2, 1, "Spectrum 2", None, 1, 901.0, 4.0)}
+
+
+def test_differences_of_every_third_spectrum(spark, tables_dir):
+    """Five spectra over the sweep; positions 0, 3 and the last stay.  Run 2 has no sweep."""
+    text = "Wavenumber,a,b,c,d,e\n1000.0,1,2,3,5,9\n1001.0,1,2\n1002.0,,2,3,5,9\n"
+    folder = write_tables(spark, tables_dir, runs=[run_row(1), run_row(2)], sweep_settings=[SWEEP],
+                          matrices=[(i, i, f"/lab/{i}.csv", ts(0)) for i in (1, 2)],
+                          matrix_lines=matrix(1, 1, text) + matrix(2, 2, text))
+    found = matrix_jobs.cv_difference_spectra(spark, folder)
+    kept = [(0, "0.0000 V"), (3, "0.8000 V"), (4, "0.4000 V")]
+    values = {1: (0.0, 4.0, 8.0), 2: (0.0, None, None), 3: (None, None, None)}
+    assert {tuple(r) for r in found.collect()} == {
+        (1, i, label, line, 999.0 + line, cells[at]) for line, cells in values.items() for at, (i, label) in enumerate(kept)}
+
+
+def test_first_data_line_is_the_parsed_one(spark):
+    """Invented file starts: blank lines, headers in any place, spaces, no line end, no text."""
+    texts = [None, "", " \r\n\n", "1,2", " 1,2 \r\n3,4", "\n\r\n  Wavenumbers,Absorbance\r\n\n 5,6\n", "X,Y\n7,8",
+             "cm^-1,A.U.", "cm^-1,A.U.\n \n", "1,2\ncm^-1,A.U.", "absorbance\nabsorbance\n1,2", "\t1,2\n3", "1,2,3\r\r\n"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, content string")
+    rows = spectrum_files.parse_content(frame).select(
+        "content", F.col("parsed.first_data_line").alias("parsed"), spectrum_files.first_data_line(F.col("content")).alias("first"))
+    for r in rows.collect():
+        assert (r.first or None) == r.parsed and (r.first is None) == (r.content is None), r.content
