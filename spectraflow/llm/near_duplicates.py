@@ -221,7 +221,8 @@ def _buckets(classes: DataFrame) -> DataFrame:
     keyed = classes.select(F.posexplode("bands").alias("band", "key"), "node")
     sizes = keyed.groupBy("band", "key").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("who"))
     distinct = sizes.filter("n > 1").groupBy("n", "who").agg(F.min(F.struct("band", "key"))["key"].alias("key"))
-    return keyed.join(distinct, "key").drop("who").join(
+    # Spark estimates exploded keys by the size of their arrays' file and would broadcast millions of them.
+    return keyed.hint("merge").join(distinct, "key").drop("who").join(
         classes.select("node", "signature", "n_shingles"), "node")
 
 
