@@ -255,6 +255,13 @@ def test_estimate_hardly_ever_loses_a_pair_at_the_threshold(percent):
     assert lost < 1e-6
 
 
+def test_exploded_band_keys_are_not_broadcast(spark):
+    classes = spark.range(200).select(F.col("id").alias("node"), F.array("id", F.col("id") % 50).alias("bands"),
+                                      F.lit(b"s").alias("signature"), F.lit(9).alias("n_shingles"))
+    plan = near_duplicates._buckets(classes)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan
+
+
 def test_large_buckets_are_cut_into_bounded_chunks(spark, monkeypatch):
     """One bucket of 600 unlinked documents and one with a group of 500 among 600."""
     monkeypatch.setattr(near_duplicates, "CHUNK", 100)
