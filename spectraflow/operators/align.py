@@ -46,6 +46,19 @@ def binned_points(points: Column, mode: str = "float") -> Column:
     return F.array_sort(F.filter(tagged, lambda p: p["row_key"].isNotNull()))
 
 
+def shared_bins(points: Column, mode: str = "float") -> Column:
+    """Bins that hold two or more points, ascending: ``(row_key, n_points)``."""
+    keys = F.filter(F.transform(points, lambda p: bin_key(p["wavenumber"], mode)), lambda k: k.isNotNull())
+
+    def repeated(k: Column) -> Column:
+        starts = F.filter(indices(F.size(k)), lambda i: (i == 0) | (F.get(k, i - 1) != F.get(k, i)))
+        counts = let(starts, lambda st: F.transform(st, lambda s, j: F.struct(
+            F.get(k, s).alias("row_key"), (F.coalesce(F.get(st, j + 1), F.size(k)) - s).cast("bigint").alias("n_points"))))
+        return F.when(F.size(F.array_distinct(k)) < F.size(k), F.filter(counts, lambda g: g["n_points"] > 1))
+
+    return let(F.sort_array(keys), repeated)
+
+
 def collapse_bins(sorted_points: Column) -> Column:
     """One entry per bin of a sorted point array: ``(row_key, n_points, first, mean)``.
 

@@ -83,10 +83,7 @@ def time_file_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_bin_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files with two or more points in one 0.1 cm-1 bin."""
     parsed = SFILES.parsed_files(SFILES.current_files(_files(spark, tables_dir)))
-    binned = parsed.withColumn("_g", A.collapse_bins(A.binned_points(F.col("parsed.points"))))
-    ex = binned.select("run_id", "file_id", "file_name", F.explode("_g").alias("g"))
-    return ex.filter(F.col("g.n_points") >= 2).select(
-        "run_id", "file_id", "file_name", F.col("g.row_key").alias("row_key"), F.col("g.n_points").alias("n_points"))
+    return parsed.select("run_id", "file_id", "file_name", F.inline(A.shared_bins(F.col("parsed.points"))))
 
 
 def _combined(spark, tables_dir, mode="float", on_duplicate="error"):
