@@ -10,6 +10,10 @@ compares all labels with all targets.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -225,3 +229,40 @@ def crop_by_position(snapped: DataFrame) -> DataFrame:
                         F.posexplode("labels").alias("spectrum_idx", "label"))
     return ex.filter((c("spectrum_idx") >= c("lo_rank")) & (c("spectrum_idx") <= c("hi_rank"))).select(
         "matrix_id", "run_id", F.col("spectrum_idx").cast("bigint").alias("spectrum_idx"), "label")
+
+
+def _first_largest(values: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each column's first largest valid value; NaN is the largest, as in Spark."""
+    columns = np.flatnonzero(valid.any(0))
+    values, valid = values[:, columns], valid[:, columns]
+    rows = np.where(valid, values, -np.inf).argmax(0)
+    return np.where(valid[rows, np.arange(len(columns))], rows, valid.argmax(0)), columns
+
+
+def extreme_cells(wide: DataFrame) -> DataFrame:
+    """Wide rows with only those cells that may be the largest or smallest of their spectrum, and NULL for the others.
+
+    Each batch of lines keeps the extremes among its own lines of a matrix, the earliest of equal ones, so
+    later steps see two cells of a spectrum for each batch and not one for each line.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = lambda name: batch.column(name).to_numpy(zero_copy_only=False)
+            width = np.diff(batch.column("cells").offsets.to_numpy())
+            order = np.lexsort((-column("wavenumber"), column("line_no"), width, column("matrix_id")))
+            batch, width = batch.take(pa.array(order)), width[order]
+            ids, cells = column("matrix_id"), batch.column("cells").flatten()
+            values, valid = cells.to_numpy(zero_copy_only=False).astype("f8"), cells.is_valid().to_numpy(zero_copy_only=False)
+            offsets, hidden = np.r_[0, np.cumsum(width)], np.ones(len(values), bool)
+            bounds = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (width[1:] != width[:-1]), True]) if len(ids) else []
+            for start, end in zip(bounds[:-1], bounds[1:]):
+                block = slice(offsets[start], offsets[end])
+                of, known, out = (x[block].reshape(end - start, width[start]) for x in (values, valid, hidden))
+                out[_first_largest(of, known)] = False
+                out[_first_largest(-of, known)] = False
+            kept = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, mask=hidden, from_pandas=False))
+            some = np.flatnonzero(np.diff(np.r_[0, np.cumsum(~hidden)][offsets]))
+            yield batch.set_column(batch.schema.get_field_index("cells"), "cells", kept).take(pa.array(some))
+
+    lines = wide.select("matrix_id", "run_id", "line_no", "wavenumber", "cells")
+    return lines.mapInArrow(keep, lines.schema)

@@ -177,7 +177,9 @@ def strongest_band_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "bg_idx", F.coalesce("bg_idx", F.lit(0)))
     usable = header.filter((F.col("bg_idx") >= 0) & (F.col("bg_idx") < F.col("n_spectra")))
     wide = M.wide_rows(lines, usable).join(usable.select("matrix_id", "bg_idx"), "matrix_id")
-    points = M.unpivot(subtract_background_wide(wide, F.col("bg_idx")), with_labels=False)
+    # Spark sorts the rows of this aggregation, so most cells are left out before it.
+    cells = S.extreme_cells(subtract_background_wide(wide, F.col("bg_idx")))
+    points = M.unpivot(cells, with_labels=False).filter(F.col("intensity").isNotNull())
     change = F.col("intensity")
     place = lambda value: F.when(change.isNotNull(), F.struct(
         value.alias("value"), (-F.col("line_no")).alias("earlier"), "wavenumber"))

@@ -1,12 +1,19 @@
 """Hand-worked cases: instrument runs, time differences, band changes, file potentials and run reports."""
 
+import math
+import random
 import struct
+from collections import Counter
 
 from conftest import assert_same_rows
+from pyspark.sql import functions as F
+from spectraflow.operators.align import shared_bins
+from spectraflow.operators.select import extreme_cells
 from spectraflow.plans import instrument_jobs as IJ
 from spectraflow.plans import matrix_jobs as MJ
 from spectraflow.plans import run_jobs as RJ
 from spectraflow.plans import spectrum_jobs as SJ
+from spectraflow.sources.matrices import unpivot
 from tables import matrix, run_row, spectrum_file, ts, write_tables
 
 NAN = float("nan")
@@ -64,6 +71,32 @@ def test_strongest_changes_take_the_earlier_line_of_a_tie(spark, tables_dir):
     assert_same_rows(MJ.strongest_band_changes(spark, tables_dir), [dict(zip(columns, r)) for r in rows])
 
 
+def test_few_cells_are_left_to_find_the_extremes(spark):
+    r = random.Random(4)
+    choices = lambda i: {1: [None, NAN, -math.inf], 2: [None], 3: [None, -math.inf]}.get(i, [None, r.randrange(50) / 2])
+    lines = [(m, 1, n, float(n), [r.choice(choices(i)) for i in range(4 + m)]) for m in range(2) for n in range(1, 400)]
+    wide = spark.createDataFrame(lines, "matrix_id long, run_id long, line_no int, wavenumber double, cells array<double>")
+    place = lambda v: F.struct(v.alias("v"), (-F.col("line_no")).alias("n"), "wavenumber")
+    found = lambda rows: sorted(map(repr, unpivot(rows.coalesce(1), with_labels=False).filter("intensity is not null").groupBy(
+        "matrix_id", "spectrum_idx").agg(F.max(place(F.col("intensity"))), F.max(place(-F.col("intensity")))).collect()))
+    few = extreme_cells(wide.coalesce(1))
+    assert found(few) == found(wide)
+    batches = -(-len(lines) // int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")))
+    assert unpivot(few, with_labels=False).filter("intensity is not null").count() <= 2 * 9 * batches
+
+
+def test_shared_bins_are_counted_without_their_means(spark, tables_dir):
+    r = random.Random(5)
+    values = [None if r.random() < 0.1 else r.randrange(-400, 400) / 16 for _ in range(300)]
+    points = spark.createDataFrame([([(x,) for x in values],), ([(1.0,), (2.0,)],), (None,)], "p array<struct<wavenumber double>>")
+    want = {k: n for k, n in Counter(math.floor(x // 0.1) for x in values if x is not None).items() if n > 1}
+    got = [tuple(x) for x in points.select(F.inline(shared_bins(F.col("p")))).collect()]
+    assert got == sorted(want.items())
+    write_tables(spark, tables_dir, spectrum_files=[])
+    plan = SJ.shared_bin_conflicts(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "mean" not in plan
+
+
 def test_potentials_follow_each_files_own_time(spark, tables_dir):
     # Hold 2 s at 0 V, then 0 -> 1 -> -1 -> 0 V; the last leg takes as long as the first.
     names = ["a t=1.csv", "b t = 2.5.csv", "c t=4.csv", "d t=5.5.csv", "e t=6.5.csv", "static t=3.csv", "none.csv"]
