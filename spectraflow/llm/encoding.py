@@ -4,7 +4,9 @@ Byte-pair vocabularies never merge across the border between a visible
 character and the white space after it.  A text is therefore cut there, and
 each chunk (white space, then visible characters) is encoded by the library
 once and remembered; joining the chunks' ids gives exactly the ids of the
-whole text at a fraction of the time.
+whole text at a fraction of the time.  Normalising and splitting a single word
+costs the library far more than its merges, so words of plain letters, which
+both leave whole, go straight to its model.
 """
 
 from __future__ import annotations
@@ -22,10 +24,12 @@ CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 # Letters or digits followed by common punctuation, which no vocabulary merges
 # either.  Only letters that normalisation leaves as single letters are meant.
 PUNCTUATED = re.compile(r"([^\S\x1c-\x1f]*[0-9A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]+)")
+# A word that normalisation and splitting leave whole, but for its case and the space before it.
+LETTERS = re.compile(r"( ?)([A-Za-z]+)")
 
 # Characters whose lower case depends on their place or changes their kind, and
 # all beyond the Latin letters: texts with them are left to the library as they are.
-NOT_PLAIN = re.compile("[^\\x00-\u024f]|\u0130|<\\|")
+NOT_PLAIN = re.compile("[^\\x00-\\x1b\\x20-\u024f]|\u0130|<\\|")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -47,13 +51,30 @@ class ChunkEncoder:
         self._library.no_truncation()
         self._library.no_padding()
         self._lowers = '"Lowercase"' in self._library.to_str()[:5_000]
+        self._model = self._library.model
+        self._marks = self._space_marks()
         self._max = max_chunks
         self._known: dict[str, bytes] = {}
 
+    def _space_marks(self) -> dict[str, str]:
+        """What the model sees before a word that follows no space or one; empty if plain words may not go to it."""
+        if any(LETTERS.fullmatch(t.content) for t in self._library.get_added_tokens_decoder().values()):
+            return {}  # the library finds such a token inside of words
+        marks = {}
+        for space in ("", " "):
+            text = self._library.normalizer.normalize_str(space + "a") if self._library.normalizer else space + "a"
+            pieces = [piece for piece, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
+            if len(pieces) == 1 and pieces[0].endswith("a"):
+                marks[space] = pieces[0][:-1]
+        return marks
+
     def encode(self, text: str) -> bytes:
         if self._lowers and not NOT_PLAIN.search(text):
             text = text.lower()  # as the library does, but before chunks are looked up
-        chunks = CHUNKS.findall(text)
+            # Where spaces leave no mark, words are looked up without them.
+            chunks = text.split() if self._marks.get(" ") == "" else CHUNKS.findall(text)
+        else:
+            chunks = CHUNKS.findall(text)
         known = self._known
         try:
             return b"".join(map(known.__getitem__, chunks))
@@ -70,7 +91,13 @@ class ChunkEncoder:
     def _chunk(self, chunk: str) -> bytes:
         ids = self._known.get(chunk)
         if ids is None:
-            ids = self._known[chunk] = np.array(self._library.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+            word = LETTERS.fullmatch(chunk)
+            if word and word[1] in self._marks:
+                letters = word[2].lower() if self._lowers else word[2]
+                found = [token.id for token in self._model.tokenize(self._marks[word[1]] + letters)]
+            else:
+                found = self._library.encode(chunk, add_special_tokens=False).ids
+            ids = self._known[chunk] = np.array(found, "<u4").tobytes()
         return ids
 
 

@@ -70,6 +70,17 @@ def test_encoders_match_the_library(name):
         assert cached.encode(text) == np.array(ids, "<u4").tobytes()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_go_straight_to_the_model(name, monkeypatch):
+    path = vocabulary_path(name)
+    library, own = Tokenizer.from_file(path), ChunkEncoder(path)
+    text = " ".join(re.sub("[0-9]", "", prose(5, 40)).split()) + " Unseen, wording. Padding"
+    want, own._library = library.encode(text, add_special_tokens=False).ids, None
+    monkeypatch.setattr(own, "_chunk", lambda chunk, chunk_ids=own._chunk: (
+        np.array(library.encode(chunk).ids, "<u4").tobytes() if chunk in ",." else chunk_ids(chunk)))
+    assert own.encode(text) == np.array(want, "<u4").tobytes()
+
+
 def test_packed_pieces_cover_every_document(docs, empty):
     path = vocabulary_path("byte_bpe_50k.json")
     rows = packing.pack_documents(docs, path, end_id=2, capacity=64).collect()
