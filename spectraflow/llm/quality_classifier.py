@@ -15,11 +15,12 @@ import zlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .labelled import labelled_sample
-from .worker_cache import cached
+from .worker_cache import cached, release
 
 TOKENS = re.compile(r"[^\W_]+|[^\w\s]+|_+")
 REPEATED, CAPITALS = "<repeated>", "<capitals>"
@@ -75,11 +76,11 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], epochs: int = 3, rate: f
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / ((1 + np.sqrt(n)) / rate + l2))
 
-    with_intercept = [(np.append(b, size - 1), np.append(v, 1.0), y) for b, v, y in rows]
     order = np.random.default_rng(0)
     for _ in range(epochs):
-        for k in order.permutation(len(with_intercept)):
-            at, values, label = with_intercept[k]
+        for k in order.permutation(len(rows)):
+            buckets, values, label = rows[k]
+            at, values = np.append(buckets, size - 1), np.append(values, 1.0)  # wide copies of one row at a time
             w = weights(z[at], n[at])
             gradient = (1 / (1 + np.exp(-np.clip(w @ values, -35, 35))) - label) * values
             grown = n[at] + gradient ** 2
@@ -95,7 +96,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality",
     Without any labelled document all weights are 0 and every score is 0.5.
     """
     def hashed(batches):
-        hashes = WordHashes()
+        hashes = _hashes()
         for batch in batches:
             rows = [features(t, hashes) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
@@ -103,9 +104,11 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality",
                  pa.array([v for _, v in rows], pa.list_(pa.float32()))], names=["doc_id", "label", "buckets", "values"])
 
     def learn(table: pa.Table) -> pa.Table:
-        table = table.sort_by("doc_id")
-        rows = [(b.values.to_numpy(), v.values.to_numpy(), y) for b, v, y in zip(
-            table.column("buckets"), table.column("values"), table.column("label").to_pylist())]
+        release()
+        # Views of the rows in the order of their ids; a sorted table would be a second copy of all features.
+        buckets, values, labels = (table.column(name) for name in ("buckets", "values", "label"))
+        rows = [(buckets[i].values.to_numpy(), values[i].values.to_numpy(), labels[i].as_py())
+                for i in pc.sort_indices(table, [("doc_id", "ascending")]).to_pylist()]
         weights = fit(rows)
         used = np.flatnonzero(weights)
         return pa.table({"bucket": pa.array(used, pa.int32()), "weight": pa.array(weights[used], pa.float32())})

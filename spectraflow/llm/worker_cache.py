@@ -17,3 +17,8 @@ def cached(key: tuple, make: Callable[[], object]):
         _KEPT.clear()
         _KEPT[key] = make()
     return _KEPT[key]
+
+
+def release() -> None:
+    """Free what this process remembers, before work that needs the memory itself."""
+    _KEPT.clear()

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -273,6 +274,16 @@ def test_exploded_band_keys_are_not_broadcast(spark):
     assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan
 
 
+def test_learning_holds_features_once():
+    """Learning takes far less memory than a second copy of all features."""
+    rows = [(np.arange(k, 10_000 + k, dtype="i4"), np.full(10_000, 0.01, "f4"), k % 2) for k in range(500)]
+    tracemalloc.start()
+    weights = quality_classifier.fit(rows, epochs=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert weights.any() and peak < sum(b.nbytes + v.nbytes for b, v, _ in rows) / 2
+
+
 def test_large_buckets_are_cut_into_bounded_chunks(spark, monkeypatch):
     """One bucket of 600 unlinked documents and one with a group of 500 among 600."""
     monkeypatch.setattr(near_duplicates, "CHUNK", 100)
