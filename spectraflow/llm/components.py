@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from .storage import Workspace
 
 
+def merged(one: DataFrame, two: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A join whose sides both grow with the corpus, so neither may pass through Spark's driver.
+
+    Left to itself, Spark broadcasts a table by an estimate from its files, which can be many times too small.
+    """
+    return one.hint("merge").join(two, on, how)
+
+
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for all nodes of ``edges`` (``a``, ``b``).
 
@@ -21,9 +29,9 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = merged(both.filter("b > a"), lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(lowest, "a").select(F.explode(F.array(
+        small = merged(large, lowest, "a").select(F.explode(F.array(
             F.struct(F.col("b").alias("a"), F.col("m").alias("b")), F.struct("a", F.col("m").alias("b")))).alias("e"))
         after = work.store(small.select("e.*").filter("a != b").distinct(), "stars")
         now = after.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from .components import connected_components, merged
 from .storage import Workspace
 from .worker_cache import cached
 
@@ -221,9 +221,7 @@ def _buckets(classes: DataFrame) -> DataFrame:
     keyed = classes.select(F.posexplode("bands").alias("band", "key"), "node")
     sizes = keyed.groupBy("band", "key").agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("who"))
     distinct = sizes.filter("n > 1").groupBy("n", "who").agg(F.min(F.struct("band", "key"))["key"].alias("key"))
-    # Spark estimates exploded keys by the size of their arrays' file and would broadcast millions of them.
-    return keyed.hint("merge").join(distinct, "key").drop("who").join(
-        classes.select("node", "signature", "n_shingles"), "node")
+    return merged(merged(keyed, distinct, "key").drop("who"), classes.select("node", "signature", "n_shingles"), "node")
 
 
 def _split(buckets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -233,7 +231,7 @@ def _split(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     that every pair of documents meets.  Blocks of a bucket's largest group come
     last and don't meet each other, since their documents are linked already.
     """
-    rows = buckets.join(groups, "node")
+    rows = merged(buckets, groups, "node")
     sizes = rows.groupBy("key", "group").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("long")).groupBy("key").agg(
         F.sum("n").alias("size"), F.sum("long").alias("shingles"), F.max(F.struct("n", "group", "long")).alias("main"),
         F.count("*").alias("n_groups"))
@@ -249,7 +247,7 @@ def _split(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     met = F.filter(F.sequence(F.lit(0).cast("bigint"), F.when(in_main, F.col("others") - 1).otherwise(last)),
                    lambda x: x != F.col("block"))
     chunks = F.transform(met, lambda x: F.least(x, F.col("block")) * (last + 1) + F.greatest(x, F.col("block")))
-    return rows.join(sizes, "key").withColumn("block", block).select("key", F.explode(
+    return merged(rows, sizes, "key").withColumn("block", block).select("key", F.explode(
         F.when(F.col("small"), F.array(F.lit(0).cast("bigint"))).otherwise(chunks)).alias("chunk"),
         "node", "group", "signature")
 
@@ -331,7 +329,7 @@ def _shingle_table(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
     # An inner join with these distinct nodes, since Spark moves a semi join ahead of the bitmaps.
-    texts = _possibly_among(_nodes(docs), nodes).join(nodes, "node").dropDuplicates(["node"])
+    texts = merged(_possibly_among(_nodes(docs), nodes), nodes, "node").dropDuplicates(["node"])
     return texts.select("node", "text").mapInArrow(pack, "node bigint, shingles binary")
 
 
@@ -349,7 +347,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
     two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("two"))
-    return pairs.join(one, "a").join(two, "b").mapInArrow(confirm, "a bigint, b bigint, linked boolean")
+    return merged(merged(pairs, one, "a"), two, "b").mapInArrow(confirm, "a bigint, b bigint, linked boolean")
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -372,11 +370,11 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     groups = members.withColumn("group", F.col("node"))
 
     def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
-        ends = (links.join(groups.select(F.col("node").alias("a"), F.col("group").alias("one")), "a")
-                .join(groups.select(F.col("node").alias("b"), F.col("group").alias("two")), "b")
-                .select(F.col("one").alias("a"), F.col("two").alias("b")))
+        ends = merged(links, groups.select(F.col("node").alias("a"), F.col("group").alias("one")), "a")
+        ends = merged(ends, groups.select(F.col("node").alias("b"), F.col("group").alias("two")), "b").select(
+            F.col("one").alias("a"), F.col("two").alias("b"))
         found = connected_components(work.store(ends, "links"), work).select(F.col("node").alias("group"), "component")
-        return work.store(groups.join(found, "group", "left").select(
+        return work.store(merged(groups, found, "group", "left").select(
             "node", F.coalesce("component", "group").alias("group")), "groups")
 
     first = buckets.filter(F.col("band") < FIRST_BANDS).withColumn(
@@ -385,17 +383,17 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     groups = joined(groups, _confirm(tree, sets, percent).filter("linked"))
     likely = work.store(_likely_linked(_split(buckets, groups), least), "likely")
     work.drop(buckets)
-    rest = _in_buckets(likely.join(sets, "node"), lambda bucket: remaining_links(
+    rest = _in_buckets(merged(likely, sets, "node"), lambda bucket: remaining_links(
         bucket.column("group").to_numpy(), _signatures(bucket), [*map(_unpack, bucket.column("shingles").to_pylist())],
         least, percent))
     groups = joined(groups, rest)
-    named = classes.join(groups, "node", "left").select(
+    named = merged(classes, groups, "node", "left").select(
         "digest", "doc_id", F.coalesce("group", "node").alias("group"))
     smallest = named.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    components = named.select("digest", "group").join(smallest, "group").select("digest", "group", "component_id")
+    components = merged(named.select("digest", "group"), smallest, "group").select("digest", "group", "component_id")
     empty = F.col("n_shingles") == 0
-    return (sketches.select("node", "doc_id", "n_shingles", F.when(~empty, F.col("digest")).alias("digest"))
-            .join(components, "digest", "left")
+    found = sketches.select("node", "doc_id", "n_shingles", F.when(~empty, F.col("digest")).alias("digest"))
+    return (merged(found, components, "digest", "left")
             .select("node", "doc_id", "n_shingles", F.coalesce("group", "node").alias("group"),
                     F.when(empty, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")))
 
@@ -408,6 +406,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     groups = Workspace(docs.sparkSession, "near-duplicates").store(
         group_near_duplicates(docs, shingle_words, percent).select("node", "doc_id", "group"), "members")
     stays = groups.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node"))["node"].alias("stays"))
-    goes = groups.join(stays, "group").filter("node != stays").select(F.col("node").alias("_node")).distinct()
-    return (docs.withColumn("_node", F.xxhash64("doc_id", "text")).join(goes, "_node", "left_anti")
+    goes = merged(groups, stays, "group").filter("node != stays").select(F.col("node").alias("_node")).distinct()
+    return (merged(docs.withColumn("_node", F.xxhash64("doc_id", "text")), goes, "_node", "left_anti")
             .dropDuplicates(["_node"]).select(*docs.columns))

@@ -27,6 +27,7 @@ from spectraflow.llm import (
     worker_cache,
 )
 from spectraflow.llm.encoding import ChunkEncoder, vocabulary_path
+from spectraflow.llm.storage import Workspace
 from spectraflow.session import job_folder
 
 SCHEMA = "doc_id long, text string, lang string, score double, kept boolean"
@@ -284,6 +285,20 @@ def test_learning_holds_features_once():
     assert weights.any() and peak < sum(b.nbytes + v.nbytes for b, v, _ in rows) / 2
 
 
+def test_near_duplicates_broadcast_only_bitmaps(spark, docs, monkeypatch):
+    """Tables that grow with the documents would fill the memory of Spark's driver."""
+    joins, store = [], Workspace.store
+
+    def watch(df):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        joins.extend(line for line in plan.splitlines() if "Join" in line)
+
+    monkeypatch.setattr(Workspace, "store", lambda self, df, name: watch(df) or store(self, df, name))
+    watch(near_duplicates.drop_near_duplicates(docs))
+    broadcast = [line for line in joins if "SortMergeJoin" not in line]
+    assert len(joins) > 10 and broadcast and all("shiftright(" in line for line in broadcast)
+
+
 def test_large_buckets_are_cut_into_bounded_chunks(spark, monkeypatch):
     """One bucket of 600 unlinked documents and one with a group of 500 among 600."""
     monkeypatch.setattr(near_duplicates, "CHUNK", 100)
