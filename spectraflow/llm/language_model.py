@@ -8,13 +8,16 @@ probability in proportion to their corpus counts, so every word has one.  The
 model is trained on all training documents: every task runs back-propagation
 through windows of time over its own rows, and the tasks' weights are averaged
 after each pass.  The hidden state is carried across windows when whole
-documents are scored.
+documents are scored.  Texts are split into words twice, to count them and to
+store them as entries of the model; training and scoring read the entries.
 """
 
 from __future__ import annotations
 
-import re
+import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +26,7 @@ from pyspark.sql import functions as F
 
 from .storage import Workspace
 
-WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-LOWER = str.maketrans(CAPITALS, CAPITALS.lower())
-END = " "  # no word holds a space
+END = b" "  # no word holds a space
 SMOOTHING = 0.1
 CLASSES = 32
 CLASS_SIZE = 32
@@ -34,140 +34,182 @@ HIDDEN = 24
 WINDOW = 48
 LISTED_WORDS = 120_000
 PASSES = 3
+SIDE_BY_SIDE = 256  # documents scored at a time, so that their states stay in the processor's cache
 # A task learns from about so many tokens or more, since an average of barely trained weights is worth little.
 TASK_TOKENS = 1_000_000
+COUNTED_WORDS = 500_000  # different words that a task counts before it passes their counts on
 PIECE = 4_096  # weights in a row when the tasks' weights are averaged
 
 
 class GatedModel:
-    """Recurrent unit with class-factored output over ``CLASSES * CLASS_SIZE`` entries; the last is "other"."""
+    """Recurrent unit with class-factored output over ``CLASSES * CLASS_SIZE`` entries; the last is "other".
 
-    def __init__(self, seed: int = 0):
-        r, h = np.random.default_rng(seed), HIDDEN
-        scale = lambda *shape: (r.standard_normal(shape) * 0.1).astype("f4")
-        # The input of each entry to the update gate, reset gate and candidate, then recurrent and output weights.
-        self.p = {"inputs": scale(CLASSES * CLASS_SIZE, 3 * h), "gates": scale(h, 2 * h), "candidate": scale(h, h),
-                  "class": scale(h, CLASSES), "class_bias": np.zeros(CLASSES, "f4"),
-                  "word": scale(CLASSES, h, CLASS_SIZE), "word_bias": np.zeros((CLASSES, CLASS_SIZE), "f4")}
+    All weights are views of the vector ``flat``.  Output weights have a last
+    row for the bias, which a state's constant 1 meets.
+    """
 
-    def step(self, entry: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-        h, x = HIDDEN, self.p["inputs"][entry]
-        gates = 1 / (1 + np.exp(-(x[:, :2 * h] + state @ self.p["gates"])))
-        update, reset = gates[:, :h], gates[:, h:]
-        candidate = np.tanh(x[:, 2 * h:] + (reset * state) @ self.p["candidate"])
-        return state + update * (candidate - state), update, reset, candidate
+    def __init__(self, seed: int = 0, flat: np.ndarray | None = None):
+        h, entries = HIDDEN, CLASSES * CLASS_SIZE
+        # The input of each entry to the update gate, reset gate and candidate, then recurrent and output weights.
+        self.shapes = {"inputs": (3, entries, h), "gates": (2, h, h), "candidate": (h, h),
+                       "class": (h + 1, CLASSES), "word": (CLASSES, h + 1, CLASS_SIZE)}
+        self.flat = np.zeros(sum(map(math.prod, self.shapes.values())), "f4") if flat is None else flat.copy()
+        self.p = self.views(self.flat)
+        if flat is None:
+            r, p = np.random.default_rng(seed), self.p
+            scale = lambda *shape: r.standard_normal(shape) * 0.1
+            p["inputs"][:] = scale(entries, 3, h).transpose(1, 0, 2)
+            p["gates"][:] = scale(h, 2, h).transpose(1, 0, 2)
+            p["candidate"][:], p["class"][:-1] = scale(h, h), scale(h, CLASSES)
+            p["word"][:, :-1] = scale(CLASSES, h, CLASS_SIZE)
+
+    def views(self, flat: np.ndarray) -> dict[str, np.ndarray]:
+        """The parts of a vector that is laid out as the weights are."""
+        ends = np.cumsum([math.prod(x) for x in self.shapes.values()])
+        return {k: part.reshape(x) for (k, x), part in zip(self.shapes.items(), np.split(flat, ends[:-1]))}
+
+    def run(self, entries: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Read ``entries`` (steps, rows) from ``state``; the states before and after each step and the inner values."""
+        steps, rows = entries.shape
+        gate_inputs, candidate_inputs = self.p["inputs"][:2].reshape(-1, HIDDEN), self.p["inputs"][2]
+        gates = gate_inputs[entries[:, None] + np.array([[[0], [CLASSES * CLASS_SIZE]]])]
+        candidates = candidate_inputs[entries]
+        gates *= 0.5  # the logistic function is a hyperbolic tangent of half its argument
+        half, inner = self.p["gates"] * np.float32(0.5), self.p["candidate"]
+        states, kept = np.empty((steps + 1, rows, HIDDEN), "f4"), np.empty((steps, rows, HIDDEN), "f4")
+        states[0] = before = state
+        both, one = np.empty((2, rows, HIDDEN), "f4"), np.empty((rows, HIDDEN), "f4")
+        for gate, candidate, held, after in zip(gates, candidates, kept, states[1:]):
+            gate += np.matmul(before, half, out=both)
+            np.tanh(gate, out=gate)
+            gate *= 0.5
+            gate += 0.5
+            candidate += np.matmul(np.multiply(gate[1], before, out=held), inner, out=one)
+            np.tanh(candidate, out=candidate)
+            np.subtract(candidate, before, out=after)
+            after *= gate[0]
+            after += before
+            before = after
+        return states, gates, candidates, kept
 
     def log_probability(self, states: np.ndarray, targets: np.ndarray, gradients: dict | None = None):
         """Natural log-probability of each target; with ``gradients``, fills them and returns the states' too."""
         p, n = self.p, np.arange(len(targets))
-        group, member = targets // CLASS_SIZE, targets % CLASS_SIZE
-        logits = states @ p["class"] + p["class_bias"]
-        logits -= logits.max(1, keepdims=True)
-        classes = np.exp(logits)
-        total = classes.sum(1)
-        out = logits[n, group] - np.log(total)
-        back = None
-        if gradients is not None:
-            classes = classes / total[:, None]
-            classes[n, group] -= 1
-            back = classes @ p["class"].T
-            gradients["class"], gradients["class_bias"] = states.T @ classes, classes.sum(0)
-            gradients["word"], gradients["word_bias"] = np.zeros_like(p["word"]), np.zeros_like(p["word_bias"])
-        order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            rows = order[ends[c]:ends[c + 1]]
-            if not len(rows):
-                continue
-            logits = states[rows] @ p["word"][c] + p["word_bias"][c]
-            logits -= logits.max(1, keepdims=True)
-            words, k = np.exp(logits), np.arange(len(rows))
-            total = words.sum(1)
-            out[rows] += logits[k, member[rows]] - np.log(total)
+        order = np.argsort(targets.astype("u2"), kind="stable")  # by class
+        group, member = np.divmod(targets[order], CLASS_SIZE)
+        ends = np.searchsorted(group, np.arange(CLASSES + 1)).tolist()
+        inputs = np.ones((len(n), HIDDEN + 1), "f4")
+        inputs[:, :-1] = states[order]
+        classes, words = inputs @ p["class"], np.empty((len(n), CLASS_SIZE), "f4")
+        spans = [(c, inputs[a:b], words[a:b], slice(a, b)) for c, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+        for c, x, logits, _ in spans:
+            np.matmul(x, p["word"][c], out=logits)
+        found, ones = np.zeros(len(n), "f4"), np.ones(max(CLASSES, CLASS_SIZE), "f4")
+        for logits, wanted in ((classes, group), (words, member)):
+            if max(logits.max(initial=0), -logits.min(initial=0)) > 60:  # their exponentials might leave the range
+                logits -= logits.max(1, keepdims=True)
+            found += logits[n, wanted]
+            np.exp(logits, out=logits)
+            total = logits @ ones[:logits.shape[1]]
+            found -= np.log(total)
             if gradients is not None:
-                words = words / total[:, None]
-                words[k, member[rows]] -= 1
-                back[rows] += words @ p["word"][c].T
-                gradients["word"][c], gradients["word_bias"][c] = states[rows].T @ words, words.sum(0)
-        return out if gradients is None else (out, back)
+                logits *= (1 / total)[:, None]
+                logits[n, wanted] -= 1
+        out = np.empty_like(found)
+        out[order] = found
+        if gradients is None:
+            return out
+        np.matmul(inputs.T, classes, out=gradients["class"])
+        gradients["word"][:] = 0
+        back, weights = classes @ p["class"][:-1].T, p["word"][:, :-1].transpose(0, 2, 1).copy()
+        for c, x, errors, span in spans:
+            np.matmul(x.T, errors, out=gradients["word"][c])
+            back[span] += errors @ weights[c]
+        flow = np.empty_like(back)
+        flow[order] = back
+        return out, flow
 
     def score(self, docs: list[np.ndarray]) -> np.ndarray:
         """Log-probability of each whole document, given as entries; it starts after an end mark.
 
-        Documents run side by side, longest first, and leave when they end.
+        Documents of like length run side by side.
         """
-        order = sorted(range(len(docs)), key=lambda i: -len(docs[i]))
-        lengths = np.array([len(docs[i]) for i in order])
-        total = np.zeros(len(docs))
-        state = np.zeros((len(docs), HIDDEN), "f4")
-        before = np.zeros(len(docs), "i8")
-        for start in range(0, int(lengths.max(initial=0)), WINDOW):
-            live = int(np.searchsorted(-lengths, -start, "left"))
-            targets = np.full((live, WINDOW), -1, "i8")
-            for row in range(live):
-                part = docs[order[row]][start:start + WINDOW]
-                targets[row, :len(part)] = part
-            states = []
-            for t in range(min(WINDOW, int(lengths[0]) - start)):
-                on = int(np.searchsorted(-lengths, -(start + t), "left"))
-                state[:on] = self.step(before[:on], state[:on])[0]
-                states.append(state[:on].copy())
-                before[:on] = targets[:on, t]
-            rows = np.concatenate([np.arange(len(s)) for s in states])
-            wanted = np.concatenate([targets[:len(s), t] for t, s in enumerate(states)])
-            total += np.bincount(rows, self.log_probability(np.concatenate(states), wanted), len(docs))
-        out = np.empty(len(docs))
-        out[order] = total
+        out, order = np.zeros(len(docs)), sorted(range(len(docs)), key=lambda i: -len(docs[i]))
+        for first in range(0, len(order), SIDE_BY_SIDE):
+            chosen = np.array(order[first:first + SIDE_BY_SIDE])
+            lengths = np.array([len(docs[i]) for i in chosen])
+            grid = np.zeros((lengths[0] + 1, len(chosen)), "u2")  # an end mark, then the documents
+            for column, i in enumerate(chosen):
+                grid[1:len(docs[i]) + 1, column] = docs[i]
+            state = np.zeros((len(chosen), HIDDEN), "f4")
+            for start in range(0, int(lengths[0]), WINDOW):
+                live = int(np.searchsorted(-lengths, -start, "left"))
+                piece = grid[start:start + WINDOW + 1, :live]
+                states = self.run(piece[:-1], state[:live])[0]
+                state = states[-1]
+                inside = np.arange(start, start + len(piece) - 1)[:, None] < lengths[:live]
+                found = self.log_probability(states[1:][inside], piece[1:][inside])
+                out[chosen[:live]] += np.bincount(np.nonzero(inside)[1], found, live)
         return out
 
     def train(self, docs: Iterable[np.ndarray], streams: int = 64, rate: float = 0.01) -> None:
         """One pass of truncated back-propagation over parallel streams of the joined documents, with Adam updates."""
-        first = {k: np.zeros_like(v) for k, v in self.p.items()}
-        second = {k: np.zeros_like(v) for k, v in self.p.items()}
-        turn = 0
+        first, second, change, scale = (np.zeros_like(self.flat) for _ in range(4))
+        gradients, turn = self.views(change), 0
         for text in _portions(docs):
             rows = min(streams, -(-len(text) // WINDOW))
-            grid = np.resize(text, (rows, -(-len(text) // rows)))  # the start again fills the last stream
+            # The start again fills the last stream.
+            grid = np.ascontiguousarray(np.resize(text, (rows, -(-len(text) // rows))).T)
             state = np.zeros((rows, HIDDEN), "f4")
-            for start in range(0, grid.shape[1] - 1, WINDOW):
-                piece = grid[:, start:start + WINDOW + 1]
-                gradients, state = self._window(piece, state)
+            for start in range(0, len(grid) - 1, WINDOW):
+                piece = grid[start:start + WINDOW + 1]
+                state = self._window(piece, state, gradients)
                 turn += 1
-                for k, g in gradients.items():
-                    g = np.clip(g / (rows * (piece.shape[1] - 1)), -1, 1)
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.01 * (g * g - second[k])
-                    self.p[k] -= (rate * (first[k] / (1 - 0.9 ** turn))
-                                  / (np.sqrt(second[k] / (1 - 0.99 ** turn)) + 1e-6)).astype("f4")
-
-    def _window(self, piece: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
-        """Gradients of one window and the state after it."""
-        h, steps, trail = HIDDEN, piece.shape[1] - 1, []
-        for t in range(steps):
-            after, *parts = self.step(piece[:, t], state)
-            trail.append((state, *parts))
-            state = after
-        states = np.concatenate([s[0] for s in trail[1:]] + [state])
-        gradients: dict = {}
-        _, back = self.log_probability(states, piece[:, 1:].T.reshape(-1), gradients)
-        gradients |= {k: np.zeros_like(self.p[k]) for k in ("inputs", "gates", "candidate")}
-        carried, flows = np.zeros_like(state), []
-        for t in range(steps - 1, -1, -1):
-            before, update, reset, candidate = trail[t]
-            d = carried + back[t * len(state):(t + 1) * len(state)]
-            d_candidate = d * update * (1 - candidate ** 2)
-            d_reset_state = d_candidate @ self.p["candidate"].T
-            d_gates = np.concatenate([d * (candidate - before) * update * (1 - update),
-                                      d_reset_state * before * reset * (1 - reset)], 1)
-            gradients["candidate"] += (reset * before).T @ d_candidate
-            gradients["gates"] += before.T @ d_gates
-            flows.append(np.concatenate([d_gates, d_candidate], 1))
-            carried = d * (1 - update) + d_reset_state * reset + d_gates @ self.p["gates"].T
-        entries = piece[:, :steps].T[::-1].reshape(-1)
+                change /= rows * (len(piece) - 1)
+                np.clip(change, -1, 1, out=change)
+                first *= 0.9
+                second *= 0.99
+                second += np.multiply(np.multiply(change, change, out=scale), 0.01, out=scale)
+                change *= 0.1
+                first += change
+                np.sqrt(second, out=scale)
+                scale *= (1 - 0.9 ** turn) / (rate * math.sqrt(1 - 0.99 ** turn))
+                scale += 1e-6 * (1 - 0.9 ** turn) / rate
+                self.flat -= np.divide(first, scale, out=scale)
+
+    def _window(self, piece: np.ndarray, state: np.ndarray, gradients: dict) -> np.ndarray:
+        """Fill the gradients of one window and return the state after it."""
+        p, entries = self.p, piece[:-1]
+        states, gates, candidates, kept = self.run(entries, state)
+        before, update, reset = states[:-1], gates[:, 0], gates[:, 1]
+        _, back = self.log_probability(states[1:].reshape(-1, HIDDEN), piece[1:].reshape(-1), gradients)
+        back = back.reshape(before.shape)
+        # What a step's gradient is multiplied by on its way to each inner value.
+        stay = 1 - update
+        to_candidate = update * (1 - candidates * candidates)
+        to_update, to_reset = (candidates - before) * update * stay, kept * (1 - reset)
+        flows = np.empty((3, *before.shape), "f4")
+        inner, (from_update, from_reset) = p["candidate"].T.copy(), p["gates"].transpose(0, 2, 1).copy()
+        carried, one, two = np.zeros_like(state), np.empty_like(state), np.empty_like(state)
+        for t in range(len(before) - 1, -1, -1):
+            carried += back[t]
+            np.matmul(np.multiply(carried, to_candidate[t], out=flows[2, t]), inner, out=one)
+            np.multiply(carried, to_update[t], out=flows[0, t])
+            np.multiply(one, to_reset[t], out=flows[1, t])
+            carried *= stay[t]
+            one *= reset[t]
+            carried += one
+            carried += np.matmul(flows[0, t], from_update, out=one)
+            carried += np.matmul(flows[1, t], from_reset, out=two)
+        flows = flows.reshape(3, -1, HIDDEN)
+        np.matmul(before.reshape(-1, HIDDEN).T, flows[:2], out=gradients["gates"])
+        np.matmul(kept.reshape(-1, HIDDEN).T, flows[2], out=gradients["candidate"])
+        entries = entries.reshape(-1)
         order = np.argsort(entries, kind="stable")
         found, starts = np.unique(entries[order], return_index=True)
-        gradients["inputs"][found] = np.add.reduceat(np.concatenate(flows)[order], starts)
-        return gradients, state
+        gradients["inputs"][:] = 0
+        gradients["inputs"][:, found] = np.add.reduceat(flows[:, order], starts, axis=1)
+        return states[-1]
 
 
 def _portions(docs: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -183,23 +225,37 @@ def _portions(docs: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(parts)
 
 
-def tokens(text: str | None) -> list[str]:
-    """Words with A-Z lowered, then the end mark; a null text has only the end mark."""
-    return [*WORDS.findall((text or "").translate(LOWER)), END]
+def tokens(column: pa.Array) -> Iterator[list[bytes]]:
+    """Each text's words in UTF-8 with A-Z lowered, then the end mark; a null text has only the end mark."""
+    for text in column.cast(pa.binary()):
+        # Of bytes, these methods change and split at ASCII characters alone.
+        yield [*(text.as_py() or b"").lower().split(), END]
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` and its count ``c`` over all texts of ``docs``, end marks included."""
-    lowered = F.translate(F.coalesce(F.col("text"), F.lit("")), CAPITALS, CAPITALS.lower())
-    words = F.concat(F.filter(F.split(lowered, r"[\x20\x09-\x0D]+"), lambda x: x != ""), F.array(F.lit(END)))
-    return docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("c"))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[bytes] = Counter()
 
+        def counted() -> pa.RecordBatch:
+            words = pa.array(counts.keys(), pa.binary()).cast(pa.string())
+            return pa.RecordBatch.from_arrays([words, pa.array(counts.values(), pa.int64())], names=["word", "c"])
 
-def _fit(docs: DataFrame, entries: dict[str, int], n_tokens: int) -> GatedModel:
-    """Train on all documents, which hold ``n_tokens``; weights are averaged over the tasks after each pass."""
-    other = CLASSES * CLASS_SIZE - 1
-    texts = docs.select("text").coalesce(max(1, n_tokens // TASK_TOKENS))
-    model = GatedModel()
+        for batch in batches:
+            for words in tokens(batch.column("text")):
+                counts.update(words)
+                if len(counts) > COUNTED_WORDS:
+                    yield counted()
+                    counts.clear()
+        yield counted()
+
+    return docs.select("text").mapInArrow(count, "word string, c bigint").groupBy("word").agg(F.sum("c").alias("c"))
+
+
+def _fit(docs: DataFrame, n_tokens: int) -> GatedModel:
+    """Train on the ``entries`` of all documents, ``n_tokens`` in all; weights are averaged over the tasks after each pass."""
+    texts = docs.select("entries").coalesce(max(1, n_tokens // TASK_TOKENS))
+    weights = GatedModel().flat
 
     def average(table: pa.Table) -> pa.Table:
         weights = np.frombuffer(b"".join(table.column("weights").to_pylist()), "<f4").reshape(table.num_rows, -1)
@@ -210,20 +266,19 @@ def _fit(docs: DataFrame, entries: dict[str, int], n_tokens: int) -> GatedModel:
         rate = 0.01 * (1 - 0.9 * turn / (PASSES - 1))
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, size = GatedModel(), 0
-            own.p = {k: v.copy() for k, v in model.p.items()}
+            own, size = GatedModel(flat=weights), 0
 
             def read() -> Iterator[np.ndarray]:
                 nonlocal size
                 for batch in batches:
-                    for text in batch.column("text"):
-                        doc = np.array([0] + [entries.get(w, other) for w in tokens(text.as_py())][:-1], "i8")
+                    for entries in batch.column("entries"):
+                        doc = np.roll(np.frombuffer(entries.as_py(), "<u2"), 1)  # each text follows an end mark
                         size += len(doc)
                         yield doc
 
             own.train(read(), rate=rate)
             if size:
-                flat = np.concatenate([v.ravel() for v in own.p.values()]).astype("<f4")
+                flat = own.flat.astype("<f4")
                 pieces = [flat[at:at + PIECE].tobytes() for at in range(0, len(flat), PIECE)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(len(pieces)), pa.int32()), pa.array([size] * len(pieces), pa.int64()),
@@ -232,11 +287,8 @@ def _fit(docs: DataFrame, entries: dict[str, int], n_tokens: int) -> GatedModel:
         learned = texts.mapInArrow(learn, "piece int, size bigint, weights binary")
         rows = sorted(learned.groupBy("piece").applyInArrow(average, "piece int, weights binary").collect())
         if rows:
-            flat, at = np.frombuffer(b"".join(bytes(row["weights"]) for row in rows), "<f4"), 0
-            for k, v in model.p.items():
-                model.p[k] = flat[at:at + v.size].reshape(v.shape)
-                at += v.size
-    return model
+            weights = np.frombuffer(b"".join(bytes(row["weights"]) for row in rows), "<f4")
+    return GatedModel(flat=weights)
 
 
 def score_documents(docs: DataFrame, training: Column, listed: int = LISTED_WORDS) -> DataFrame:
@@ -252,44 +304,55 @@ def score_documents(docs: DataFrame, training: Column, listed: int = LISTED_WORD
     counts = work.store(word_counts(docs.filter(training)), "counts")
     n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     frequent = counts.orderBy(F.desc("c"), "word").limit(listed).toPandas()
-    frequent = frequent.sort_values("word", key=lambda w: w != END, kind="stable")  # the end mark is entry 0
+    frequent = frequent.sort_values("word", key=lambda w: w != END.decode(), kind="stable")  # the end mark is entry 0
     other = CLASSES * CLASS_SIZE - 1
-    place = {w: i for i, w in enumerate(frequent["word"])}  # the first ``other`` places are the model's entries
-    model = _fit(docs.filter(training), {w: i for w, i in place.items() if i < other}, n)
+    place = {w.encode(): i for i, w in enumerate(frequent["word"])}  # the first ``other`` places are the model's entries
     logs = np.log10(frequent["c"].to_numpy("f8") + SMOOTHING)
     # Words outside of the vocabulary, an unseen one included, share the probability of "other".
     n_other, v_other = n - int(frequent["c"][:other].sum()), v - min(len(place), other)
     share, whole = (np.log10(x + SMOOTHING * (y + 1)) for x, y in ((n_other, v_other), (n, v)))
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 2_000):
+                part, rows = batch.slice(at, 2_000), []
+                for words in tokens(part.column("text")):
+                    places = np.fromiter(map(place.get, words, repeat(-1)), "i8", len(words))
+                    inside = (places >= 0) & (places < other)
+                    listed_sum, inside_sum = logs[places[places >= 0]].sum(), logs[places[inside]].sum()
+                    rows.append((len(words), listed_sum, -inside_sum - (len(words) - inside.sum()) * share,
+                                 np.where(inside, places, other).astype("<u2").tobytes(),
+                                 [words[i] for i in np.flatnonzero(places < 0)]))
+                *columns, rare = zip(*rows)
+                types = pa.int64(), pa.float64(), pa.float64(), pa.binary()
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row"), part.column("doc_id"), part.column("learned"), *map(pa.array, columns, types),
+                     pa.array(rare, pa.list_(pa.binary())).cast(pa.list_(pa.string()))],
+                    names=["row", "doc_id", "learned", "n_tokens", "listed_sum", "shared", "entries", "rare"])
+
+    parts = work.store(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
+                                   F.coalesce(training, F.lit(False)).alias("learned"), "text").mapInArrow(
+        find, "row bigint, doc_id bigint, learned boolean, n_tokens bigint, listed_sum double, shared double, entries binary, "
+              "rare array<string>"), "parts")
+    model = _fit(parts.filter("learned"), n)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 2_000):
                 part = batch.slice(at, 2_000)
-                docs, rows = [], []
-                for text in part.column("text"):
-                    words = tokens(text.as_py())
-                    places = [place.get(w, -1) for w in words]
-                    rare = [w for w, i in zip(words, places) if i < 0]
-                    at_place = np.array(places, "i8")
-                    inside = (at_place >= 0) & (at_place < other)
-                    docs.append(np.where(inside, at_place, other))
-                    rows.append((len(words), logs[at_place[at_place >= 0]].sum(), logs[at_place[inside]].sum(), rare))
-                size, listed_sum, inside, rare = zip(*rows)
-                outside = np.array([(d == other).sum() for d in docs])
-                gated = model.score(docs) / np.log(10) - outside * share - np.array(inside)
+                scores = model.score([np.frombuffer(x.as_py(), "<u2") for x in part.column("entries")]) / np.log(10)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), part.column("doc_id"), pa.array(size, pa.int64()), pa.array(listed_sum, pa.float64()),
-                     pa.array(gated), pa.array(rare, pa.list_(pa.string()))],
-                    names=["row", "doc_id", "n_tokens", "listed_sum", "gated", "rare"])
+                    [*(part.column(k) for k in ("row", "doc_id", "n_tokens", "listed_sum")),
+                     pa.array(scores + part.column("shared").to_numpy())],
+                    names=["row", "doc_id", "n_tokens", "listed_sum", "gated"])
 
-    parts = work.store(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"),
-                                   "text").mapInArrow(
-        score, "row bigint, doc_id bigint, n_tokens bigint, listed_sum double, gated double, rare array<string>"), "parts")
+    scored = work.store(parts.select("row", "doc_id", "n_tokens", "listed_sum", "shared", "entries").mapInArrow(
+        score, "row bigint, doc_id bigint, n_tokens bigint, listed_sum double, gated double"), "scores")
     rare = (parts.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")
             .groupBy("row").agg(F.sum(F.log10(F.coalesce("c", F.lit(0)) + SMOOTHING)).alias("rare_sum"),
                                 F.sum(F.col("c").isNull().cast("bigint")).alias("unknown")))
     total = F.col("listed_sum") + F.coalesce("rare_sum", F.lit(0.0))
-    return parts.drop("rare").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_tokens") - F.coalesce("unknown", F.lit(0))).alias("n_known"),
         F.lit(n).cast("bigint").alias("train_tokens"), (total - F.col("n_tokens") * float(whole)).alias("base_score"),
         (total + F.col("gated")).alias("score"))

@@ -223,6 +223,33 @@ def test_language_model_handles_odd_rows(docs, empty):
     assert language_model.score_documents(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_splits_texts_twice_and_counts_as_plain_python_does(spark, docs):
+    """Once to count words and once to place them, however many passes the training takes."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def watched(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    seen = docs.select("doc_id", "text").mapInArrow(watched, "doc_id long, text string")
+    rows = language_model.score_documents(seen, F.col("doc_id") % 3 != 0, listed=20).collect()
+    assert reads.value == 2 * len(odd_rows())
+
+    def tokens(text):
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        return [*re.findall(r"[^\x20\x09-\x0D]+", lowered), None]
+
+    counts = Counter(t for i, text, *_ in odd_rows() if i is not None and i % 3 for t in tokens(text))
+    n, v = sum(counts.values()), len(counts)
+    expected = sorted((len(found), sum(t in counts for t in found), n,
+                       sum(np.log10((counts[t] + 0.1) / (n + 0.1 * (v + 1))) for t in found))
+                      for found in (tokens(row[1]) for row in odd_rows()))
+    got = sorted((r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in rows)
+    assert [x[:3] for x in got] == [x[:3] for x in expected]
+    assert [x[3] for x in got] == pytest.approx([x[3] for x in expected])
+
+
 def test_language_model_learns_from_every_document(spark):
     """Only the 300 texts with the largest hashes say "left right"; the model must know what follows all the same."""
     from pyspark.sql import functions as F
