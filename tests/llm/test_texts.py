@@ -83,6 +83,15 @@ def test_plain_words_go_straight_to_the_model(name, monkeypatch):
     assert own.encode(text) == np.array(want, "<u4").tobytes()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_accented_words_go_straight_to_the_model(name):
+    path = vocabulary_path(name)
+    library, own = Tokenizer.from_file(path), ChunkEncoder(path, max_chunks=6)
+    text = "Größe déjà ÉTÉ straße Ñandú ÿ þing Größe Øre " + " ".join(f"x{chr(c)}y" for c in range(0xC0, 0x100) if chr(c) not in "×÷")
+    want, own._library = library.encode(text, add_special_tokens=False).ids, None
+    assert own.encode(text) == np.array(want, "<u4").tobytes()
+
+
 def test_packed_pieces_cover_every_document(docs, empty):
     path = vocabulary_path("byte_bpe_50k.json")
     rows = packing.pack_documents(docs, path, end_id=2, capacity=64).collect()
