@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components, merged
 from .storage import Workspace
-from .worker_cache import cached
+from .worker_cache import cached, release
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -255,6 +255,7 @@ def _split(buckets: DataFrame, groups: DataFrame) -> DataFrame:
 def _by_bucket(rows: DataFrame, work, schema: str) -> DataFrame:
     """What ``work(bucket)`` returns for the rows of each ``key`` and ``chunk``: a table, or None for nothing."""
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()  # buckets need no word hashes
         rest: pa.Table | None = None
         for batch in itertools.chain(batches, [None]):
             parts = [x for x in (rest, None if batch is None else pa.Table.from_batches([batch])) if x is not None]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from .encoding import encoder
 from .storage import Workspace
+from .worker_cache import release
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, deal bigint"
 
@@ -114,6 +115,7 @@ def _pack_groups(pieces: DataFrame, groups: int, turn: int, capacity: int) -> Da
               + ", sequence_id bigint, offset bigint, gap bigint, free bigint")
 
     def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        release()  # all texts are encoded by now
         rows = rows.select(names).sort_by([("length", "descending"), ("deal", "ascending")])
         lengths = rows.column("length").to_numpy()
         sequence, offset, room = best_fit_decreasing(lengths, capacity)

@@ -1,10 +1,12 @@
 """Text operators on small made-up rows: nulls, empty and long texts, ties, repeats and empty tables."""
 
+import gc
 import hashlib
 import os
 import random
 import re
 import tracemalloc
+import weakref
 import zlib
 from collections import Counter
 
@@ -370,6 +372,17 @@ def test_a_worker_keeps_one_cache():
     assert made == ["a", "b", "a"] and len(worker_cache._KEPT) == 1
 
 
+def test_a_replaced_encoder_is_freed_at_once():
+    path = vocabulary_path("byte_bpe_50k.json")
+    old = weakref.ref(worker_cache.cached(("old",), lambda: ChunkEncoder(path)))
+    gc.disable()  # a collection by chance would hide one that is kept
+    try:
+        worker_cache.cached(("new",), list)
+        assert old() is None
+    finally:
+        gc.enable()
+
+
 def test_page_text(spark):
     # Invented pages of one site with a template line, comments and broken markup.
     page = ("<title>t</title><nav><a>Menu</a></nav><div class='ad'>Buy</div><article><h1>Head {0}</h1><p>a &amp; <b>b</b>"
